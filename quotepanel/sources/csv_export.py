@@ -10,6 +10,7 @@ value; names therefore come back byte for byte.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotepanel import schemas
 
@@ -20,7 +21,6 @@ _OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -28,9 +28,16 @@ _OPTIONS = {
 
 def write_prices_csv(prices: DataFrame, target_dir: str) -> None:
     (prices.select(*schemas.PRICES.fieldNames())
-     .write.mode("overwrite").options(**_OPTIONS).csv(target_dir))
+     .write.mode("overwrite").options(**_OPTIONS).option("emptyValue", '""').csv(target_dir))
 
 
 def read_prices_csv(spark: SparkSession, target_dir: str) -> DataFrame:
-    return (spark.read.schema(schemas.PRICES).options(**_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST").csv(target_dir))
+    """Read the export back with the declared schema.
+
+    The CSV reader returns NULL for an empty field whether or not it was
+    quoted.  A price history never holds a NULL name, so a NULL name read
+    back is the empty string that was written.
+    """
+    raw = (spark.read.schema(schemas.PRICES).options(**_OPTIONS)
+           .option("multiLine", "true").option("mode", "FAILFAST").csv(target_dir))
+    return raw.withColumn("name", F.coalesce(F.col("name"), F.lit("")))
