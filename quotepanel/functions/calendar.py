@@ -41,5 +41,6 @@ def ticks(spark: SparkSession, job: str, date_from: _dt.date, date_to: _dt.date,
     stop = _dt.datetime(date_to.year, date_to.month, date_to.day, 23, 59, 59, tzinfo=UTC)
     if start > stop:
         return spark.createDataFrame([], "job STRING, tick TIMESTAMP")
-    seq = F.sequence(F.lit(start), F.lit(stop), F.expr(f"INTERVAL {spec['step_days']} DAYS"))
+    # Exact durations in hours, so no session time zone's daylight rules shift a tick.
+    seq = F.sequence(F.lit(start), F.lit(stop), F.expr(f"INTERVAL {24 * spec['step_days']} HOURS"))
     return spark.range(1).select(F.lit(job).alias("job"), F.explode(seq).alias("tick"))

@@ -270,6 +270,26 @@ def _multi_horizon() -> str:
     return "WITH " + ", ".join(parts) + f" SELECT CAST(horizon_days AS INTEGER) AS horizon_days, * EXCLUDE (horizon_days) FROM ({union})"
 
 
+def _turnover_sql() -> str:
+    return (f"WITH {TICK_BOARDS_CTES}, {_ticks_runs_ctes()}, "
+            "steps AS (SELECT job, tick AS as_of, lag(tick) OVER (PARTITION BY job ORDER BY tick) AS prev_as_of FROM cal), "
+            "cur AS (SELECT b.job, b.caption, b.as_of, b.figi, b.rank, s.prev_as_of FROM tick_boards b JOIN steps s USING (job, as_of)), "
+            "nxt AS (SELECT b.job, b.caption, b.as_of AS prev_as_of, b.figi, b.rank, s.as_of FROM tick_boards b "
+            "JOIN steps s ON s.job = b.job AND s.prev_as_of = b.as_of) "
+            "SELECT job, caption, timezone('UTC', as_of) AS as_of, figi, 'entered' AS change, rank FROM cur c "
+            "WHERE prev_as_of IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tick_boards p WHERE p.job = c.job "
+            "AND p.caption = c.caption AND p.as_of = c.prev_as_of AND p.figi = c.figi) "
+            "UNION ALL SELECT job, caption, timezone('UTC', as_of) AS as_of, figi, 'left' AS change, rank FROM nxt n "
+            "WHERE NOT EXISTS (SELECT 1 FROM tick_boards q WHERE q.job = n.job AND q.caption = n.caption "
+            "AND q.as_of = n.as_of AND q.figi = n.figi)")
+
+
+def _catch_up_sql() -> str:
+    return (f"WITH {TICK_BOARDS_CTES}, {_ticks_runs_ctes()}, "
+            "missed AS (SELECT job, tick FROM outcome WHERE coalesce(ok, 0) = 0) "
+            f"SELECT {TICK_COLS} FROM tick_boards b WHERE EXISTS (SELECT 1 FROM missed m WHERE m.job = b.job AND m.tick = b.as_of)")
+
+
 STATEMENTS: dict[str, str] = {
     "price_history": f"WITH {prices_ctes('etf', D.ETF_AS_OF, D.ETF_DAYS)} SELECT * FROM prices",
     "explode_series": f"WITH {prices_ctes('etf', D.ETF_AS_OF, D.ETF_DAYS)} SELECT * FROM prices",
@@ -309,6 +329,8 @@ STATEMENTS: dict[str, str] = {
     "board_membership_history": (f"WITH {TICK_BOARDS_CTES} SELECT job, caption, figi, count(*) AS appearances, "
                                  "timezone('UTC', min(as_of)) AS first_as_of, timezone('UTC', max(as_of)) AS last_as_of, "
                                  "CAST(min(rank) AS INTEGER) AS best_rank FROM tick_boards GROUP BY job, caption, figi"),
+    "board_turnover": _turnover_sql(),
+    "catch_up_reports": _catch_up_sql(),
     "missed_report_ticks": (f"WITH {_ticks_runs_ctes()} SELECT job, timezone('UTC', tick) AS scheduled_for, "
                             "CAST(coalesce(runs, 0) AS BIGINT) AS runs, last_status FROM outcome WHERE coalesce(ok, 0) = 0"),
     "run_health": (f"WITH {_ticks_runs_ctes()} SELECT job, strftime(timezone('UTC', tick), '%Y-%m') AS month, count(*) AS ticks, "
