@@ -30,20 +30,19 @@ def per_candle_time(candles: DataFrame) -> DataFrame:
 
 
 def windowed_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag, keys) -> DataFrame:
-    """Trusted closes per window: (keys..., name, figi, currency, closed, dt).
+    """Trusted closes per window: (keys..., figi, closed, dt) of the universe's figis.
 
     ``tag`` maps the per-time candles to rows with the window ``keys`` added
-    (one row per window holding the candle).
+    (one row per window holding the candle).  Names are not carried here; they
+    join the per-window statistics, which are far fewer rows.
     """
     keys = list(keys)
-    uni = universe(instruments, kind)
-    wanted = candles.join(uni.select("figi"), "figi", "left_semi")
+    figis = universe(instruments, kind).select("figi")
+    wanted = candles.join(figis, "figi", "left_semi")
     tagged = tag(per_candle_time(wanted)).repartition(*keys, "figi")
     latest = Window.partitionBy(*keys, "figi", "dt").orderBy(F.col("fetched_at").desc(), F.col("load_id").desc())
-    per_day = (tagged.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
-               .select(*keys, "figi", "dt", F.col("c").alias("closed")))
-    return per_day.join(uni, "figi").select(
-        *keys, "name", "figi", "currency", "closed", "dt")
+    return (tagged.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
+            .select(*keys, "figi", "dt", F.col("c").alias("closed")))
 
 
 def multi_day(prices: DataFrame, keys) -> DataFrame:
@@ -51,10 +50,11 @@ def multi_day(prices: DataFrame, keys) -> DataFrame:
     return prices.withColumn("_n", n).where(F.col("_n") > 1).drop("_n")
 
 
-def windowed_stats(prices: DataFrame, keys) -> DataFrame:
-    """period_stats per (window, figi), after the more-than-one-day test."""
+def windowed_stats(closes: DataFrame, keys, instruments: DataFrame, kind: str) -> DataFrame:
+    """period_stats per (window, figi), after the more-than-one-day test, with names joined last."""
     keys = list(keys)
-    return series_stats(multi_day(prices, keys), [*keys, "figi"])
+    stats = series_stats(multi_day(closes, keys), [*keys, "figi"], carry=())
+    return stats.join(universe(instruments, kind), "figi")
 
 
 def sliding_ticks(duration_days: int, slide: str, offset: str, date_from: _dt.date, date_to: _dt.date):

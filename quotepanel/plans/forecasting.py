@@ -124,7 +124,7 @@ def forecast_all_instruments_job(spark: SparkSession, source_dir: str, kind: str
     series = _prices(spark, source_dir, kind, as_of, days).select(
         "figi", F.col("dt").alias("ds"), F.col("closed").alias("y"))
     models = forecast.fit_models(series)
-    last = series.where(F.col("y").isNotNull()).groupBy("figi").agg(F.max("ds").alias("last")) \
+    last = series.groupBy("figi").agg(F.max("ds").alias("last")) \
         .withColumn("h", F.lit(int(horizon)))
     frame = forecast.future_days(last.join(models.select("figi"), "figi", "left_semi"), "h")
     out = forecast.predict(frame, models).select(*schemas.FORECAST.fieldNames())

@@ -170,7 +170,7 @@ def multi_horizon_stats_job(spark: SparkSession, source_dir: str, kind: str = "e
     period = history.candles_in_period(candles, date_from, date_to)
     closes = windows.windowed_closes(instruments, period, kind, windows.horizon_tags(as_of, horizons),
                                      ["horizon_days"])
-    stats = windows.windowed_stats(closes, ["horizon_days"])
+    stats = windows.windowed_stats(closes, ["horizon_days"], instruments, kind)
     return stats.select(F.col("horizon_days").cast("int"), *returns.STAT_COLUMNS)
 
 

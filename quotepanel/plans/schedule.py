@@ -40,6 +40,13 @@ def scheduled_stats(instruments: DataFrame, candles: DataFrame, kind: str,
     """
     _, spec = JOBS[kind]
     tag = windows.sliding_ticks(spec["window_days"], spec["slide"], spec["offset"], date_from, date_to)
+    span = calendar.tick_list(date_from, date_to, spec)
+    if not span:
+        candles = candles.where(F.lit(False))
+    else:
+        # Only candles inside some tick's window can matter; the bounds reach the scan.
+        earliest = span[0] - _dt.timedelta(days=spec["window_days"])
+        candles = candles.where((F.col("time") >= F.lit(earliest)) & (F.col("time") < F.lit(span[-1])))
     if only_ticks is not None:
         base_tag = tag
 
@@ -47,7 +54,7 @@ def scheduled_stats(instruments: DataFrame, candles: DataFrame, kind: str,
             return base_tag(df).join(F.broadcast(only_ticks.select(F.col("tick").alias("window_end"))),
                                      "window_end", "left_semi")
     closes = windows.windowed_closes(instruments, candles, kind, tag, ["window_start", "window_end"])
-    return windows.windowed_stats(closes, ["window_start", "window_end"]).select(*WINDOW_COLUMNS)
+    return windows.windowed_stats(closes, ["window_start", "window_end"], instruments, kind).select(*WINDOW_COLUMNS)
 
 
 def scheduled_etf_stats_job(spark: SparkSession, source_dir: str, date_from: _dt.date = D.SPAN_FROM,

@@ -105,15 +105,13 @@ def _window_stats_for(spark: SparkSession, per_time_path: str, instruments: Data
     def retag(df: DataFrame) -> DataFrame:
         return tag(df).join(touched, ["window_start", "window_end", "figi"], "left_semi")
 
-    uni = universe(instruments, kind)
     tagged = retag(stored).repartition("window_start", "window_end", "figi")
     from pyspark.sql.window import Window
     latest = Window.partitionBy("window_start", "window_end", "figi", "dt").orderBy(
         F.col("fetched_at").desc(), F.col("load_id").desc())
-    per_day = (tagged.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
-               .select("window_start", "window_end", "figi", "dt", F.col("c").alias("closed")))
-    closes = per_day.join(uni, "figi").select("window_start", "window_end", "name", "figi", "currency", "closed", "dt")
-    stats = windows.windowed_stats(closes, ["window_start", "window_end"])
+    closes = (tagged.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
+              .select("window_start", "window_end", "figi", "dt", F.col("c").alias("closed")))
+    stats = windows.windowed_stats(closes, ["window_start", "window_end"], instruments, kind)
     return stats.select(F.lit(kind).alias("kind"), "window_start", "window_end", *returns.STAT_COLUMNS)
 
 

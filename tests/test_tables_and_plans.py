@@ -77,3 +77,14 @@ def test_period_filter_reaches_the_scan_and_no_python_runs(spark):
     assert "ReadSchema: struct<figi:string,resolution:string,time:timestamp,c:double,load_id:bigint,fetched_at:timestamp>" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert python_node not in plan
+
+
+def test_catch_up_runs_once(spark):
+    from quotepanel.plans import schedule
+    source = data_dir("sf0.001")
+    target = tempfile.mkdtemp(prefix="catch-up-test-")
+    first = sorted(map(tuple, schedule.catch_up_reports_job(spark, source, report_dir=target).collect()), key=str)
+    files = sorted(p for p in __import__("glob").glob(f"{target}/boards/**/*.parquet", recursive=True))
+    second = sorted(map(tuple, schedule.catch_up_reports_job(spark, source, report_dir=target).collect()), key=str)
+    assert first == second and len(first) > 0
+    assert files == sorted(p for p in __import__("glob").glob(f"{target}/boards/**/*.parquet", recursive=True))
