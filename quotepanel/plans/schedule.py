@@ -85,6 +85,22 @@ def tick_boards(instruments: DataFrame, candles: DataFrame, date_from: _dt.date
                            scheduled_stats(instruments, candles, "stock", date_from, date_to))
 
 
+def materialized_tick_boards(spark: SparkSession, instruments: DataFrame, candles: DataFrame,
+                             date_from: _dt.date = D.SPAN_FROM, date_to: _dt.date = D.SPAN_TO) -> DataFrame:
+    """Tick boards computed once and checkpointed to the shared checkpoint folder.
+
+    The per-tick statistics are checkpointed first, so the board branches
+    read them instead of recomputing them; the boards themselves (at most a
+    few dozen rows per tick) are checkpointed so callers that read them
+    several times, or write and return them, do not recompute the plan.
+    """
+    from quotepanel.session import checkpoint_root
+    checkpoint_root(spark)
+    etf = scheduled_stats(instruments, candles, "etf", date_from, date_to).checkpoint(eager=True)
+    stock = scheduled_stats(instruments, candles, "stock", date_from, date_to).checkpoint(eager=True)
+    return boards_of_ticks(etf, stock).checkpoint(eager=True)
+
+
 def publish_tick_boards(spark: SparkSession, boards: DataFrame, report_dir: str) -> None:
     """Write boards into (job, tick_date) partitions, replacing only those."""
     sinks.write_partitions(boards.withColumn("tick_date", utc_date("as_of")), report_dir, ["job", "tick_date"])
@@ -97,16 +113,20 @@ def read_tick_boards(spark: SparkSession, report_dir: str) -> DataFrame:
 
 def tick_boards_job(spark: SparkSession, source_dir: str, date_from: _dt.date = D.SPAN_FROM,
                     date_to: _dt.date = D.SPAN_TO, report_dir: str | None = None) -> DataFrame:
-    """Every scheduled report of the span, written partitioned by tick date."""
-    boards = tick_boards(tables.instruments(spark, source_dir), tables.candles(spark, source_dir),
-                         date_from, date_to)
+    """Every scheduled report of the span, written partitioned by tick date.
+
+    Returns the rows written (from their checkpoint, not by listing the
+    thousands of tick partitions again).
+    """
+    boards = materialized_tick_boards(spark, tables.instruments(spark, source_dir),
+                                      tables.candles(spark, source_dir), date_from, date_to)
     target = report_dir or scratch_dir(spark, "tick-boards")
     publish_tick_boards(spark, boards, target)
-    return read_tick_boards(spark, target)
+    return boards
 
 
 def _tick_boards_for_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tick_boards(tables.instruments(spark, source_dir), tables.candles(spark, source_dir))
+    return materialized_tick_boards(spark, tables.instruments(spark, source_dir), tables.candles(spark, source_dir))
 
 
 def board_membership_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,8 +146,8 @@ def calendars(spark: SparkSession, date_from: _dt.date, date_to: _dt.date) -> Da
 def board_turnover_job(spark: SparkSession, source_dir: str, date_from: _dt.date = D.SPAN_FROM,
                        date_to: _dt.date = D.SPAN_TO) -> DataFrame:
     """Instruments entering and leaving each board from one tick to the next."""
-    boards = tick_boards(tables.instruments(spark, source_dir), tables.candles(spark, source_dir),
-                         date_from, date_to).select("job", "caption", "as_of", "figi", "rank")
+    boards = materialized_tick_boards(spark, tables.instruments(spark, source_dir), tables.candles(spark, source_dir),
+                                      date_from, date_to).select("job", "caption", "as_of", "figi", "rank")
     cal = calendars(spark, date_from, date_to)
     order = Window.partitionBy("job").orderBy("tick")
     steps = cal.select("job", F.col("tick").alias("as_of"), F.lag("tick").over(order).alias("prev_as_of"),
