@@ -37,14 +37,17 @@ def build_session(app_name: str = "quotepanel", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when the cluster
-    names none (a local run or a test) is a fresh folder under the system
-    temporary directory created and registered.
+    Reads ``spark.checkpoint.dir`` from the session.  Only a local run (a
+    ``local`` master, as in tests) that names none gets a fresh folder under
+    the system temporary directory; on a cluster a machine-local folder would
+    not survive the loss of an executor, so a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="quotepanel-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
