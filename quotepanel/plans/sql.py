@@ -290,6 +290,42 @@ def _catch_up_sql() -> str:
             f"SELECT {TICK_COLS} FROM tick_boards b WHERE EXISTS (SELECT 1 FROM missed m WHERE m.job = b.job AND m.tick = b.as_of)")
 
 
+def _steps() -> dict[str, str]:
+    hist = prices_ctes('etf', D.ETF_AS_OF, D.ETF_DAYS)
+    date_from = D.ETF_AS_OF - _dt.timedelta(days=D.ETF_DAYS)
+    trim = D.ETF_AS_OF.date() - _dt.timedelta(days=D.SCREEN_TRIM_DAYS)
+    nan_c = "CASE WHEN isnan(c) THEN NULL ELSE c END"
+    return {
+        "instruments_scan": "SELECT * FROM instruments WHERE lower(trim(kind)) = 'etf'",
+        "candles_scan": (f"SELECT figi, resolution, timezone('UTC', time) AS time, o, h, l, c, v, load_id, "
+                         f"timezone('UTC', fetched_at) AS fetched_at FROM candles WHERE resolution = 'day' "
+                         f"AND time >= {ts(date_from)} AND time < {ts(D.ETF_AS_OF)}"),
+        "asset_projection": "SELECT name, figi, lower(trim(currency)) AS currency FROM instruments",
+        "drop_incomplete": ("SELECT name, figi, lower(trim(currency)) AS currency FROM instruments "
+                            "WHERE name IS NOT NULL AND figi IS NOT NULL AND currency IS NOT NULL"),
+        "close_projection": f"SELECT figi, {UTC_DT.format('time')} AS dt, {nan_c} AS closed FROM candles WHERE resolution = 'day'",
+        "min_history_filter": f"WITH {hist} SELECT * FROM prices",
+        "currency_filter": _etf(f"SELECT {STAT_COLS} FROM stats WHERE currency = 'usd'"),
+        "trailing_days_filter": (f"WITH {prices_ctes('etf', D.ETF_AS_OF, D.SCREEN_YEAR_DAYS)} "
+                                 f"SELECT * FROM prices WHERE dt >= {day(trim)}"),
+        "distinct_figi": f"WITH {hist} SELECT DISTINCT figi FROM prices",
+        "volatility": _etf(f"SELECT figi, {STD} AS std_incr_rate FROM rated GROUP BY figi"),
+        "total_growth": _etf(f"SELECT figi, {PROD} AS total_incr FROM rated GROUP BY figi"),
+        "observation_count": f"WITH {hist} SELECT figi, count(dt) AS count FROM prices GROUP BY figi",
+        "asset_stats": _etf(f"SELECT {STAT_COLS} FROM stats"),
+        "incr_rate": _etf("SELECT figi, dt, closed, r AS incr_rate FROM rated"),
+        "total_incr_per_row": _etf("SELECT figi, dt, CASE WHEN isnan(product(r) OVER (PARTITION BY figi)) THEN NULL "
+                                   "ELSE product(r) OVER (PARTITION BY figi) END AS total_incr FROM rated"),
+        "month_label": f"WITH {trusted_cte()} SELECT figi, dt, strftime(dt, '%Y-%m') AS month FROM best",
+        "scheduled_stats": (f"WITH {ETF_WINDOWS}, {STOCK_WINDOWS} "
+                            f"SELECT 'etf' AS kind, timezone('UTC', window_end - INTERVAL {D.ETF_DAYS} DAY) AS window_start, "
+                            f"timezone('UTC', window_end) AS window_end, {STAT_COLS} FROM stats UNION ALL "
+                            f"SELECT 'stock', timezone('UTC', window_end - INTERVAL {D.STOCK_DAYS} DAY), "
+                            f"timezone('UTC', window_end), {STAT_COLS} FROM sstats"),
+        "report_sink": etf_report_sql(),
+    }
+
+
 STATEMENTS: dict[str, str] = {
     "price_history": f"WITH {prices_ctes('etf', D.ETF_AS_OF, D.ETF_DAYS)} SELECT * FROM prices",
     "explode_series": f"WITH {prices_ctes('etf', D.ETF_AS_OF, D.ETF_DAYS)} SELECT * FROM prices",
@@ -397,3 +433,4 @@ STATEMENTS: dict[str, str] = {
                   "SELECT figi, origin, count(*) AS n, CASE WHEN count(*) >= 2 THEN regr_slope(closed, CAST(dt - origin AS DOUBLE)) END AS slope, "
                   "CASE WHEN count(*) >= 2 THEN regr_intercept(closed, CAST(dt - origin AS DOUBLE)) END AS intercept FROM o GROUP BY figi, origin"),
 }
+STATEMENTS.update(_steps())
