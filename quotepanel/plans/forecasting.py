@@ -130,7 +130,7 @@ def forecast_all_instruments_job(spark: SparkSession, source_dir: str, kind: str
     out = forecast.predict(frame, models).select(*schemas.FORECAST.fieldNames())
     target = forecast_dir or scratch_dir(spark, "forecasts")
     as_of_date = as_of.astimezone(D.UTC).date()
-    sinks.write_partitions(out.withColumn("as_of_date", F.lit(as_of_date)), target, ["as_of_date"])
+    sinks.write_partitions(out.withColumn("as_of_date", F.lit(as_of_date)), target, ["as_of_date"], ["figi", "ds"])
     stored = sinks.read_back(spark, target, schemas.with_field(schemas.FORECAST, "as_of_date", "date"))
     return stored.where(F.col("as_of_date") == F.lit(as_of_date)).select(*schemas.FORECAST.fieldNames())
 

@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_partitions(df: DataFrame, path: str, partition_by) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by, cluster_by=()) -> None:
     """Replace exactly the partitions present in ``df``.
 
-    Rows are first clustered by the partition columns, so each partition is
-    written by one task as one file instead of one file per task.  The
-    cluster count is fixed to the shuffle partition count: left to AQE, a
+    Rows are range-partitioned on the partition columns and then
+    ``cluster_by``, so each task writes one contiguous slice: a small
+    partition lands in one file, and a large one (a busy month of candles)
+    is split across tasks by the secondary key instead of piling into one.
+    The task count is fixed to the shuffle partition count; left to AQE, a
     small result collapses into one task that writes every file in turn.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(n, *partition_by).write.mode("overwrite")
+    keys = [*partition_by, *cluster_by]
+    (df.repartitionByRange(n, *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))

@@ -76,12 +76,13 @@ def _merge_per_time(spark: SparkSession, path: str, batch: DataFrame) -> DataFra
     """
     staged = windows.per_candle_time(batch).withColumn("month", F.date_format("dt", "yyyy-MM"))
     if not table_exists(spark, path):
-        replace_partitions(spark, path, staged, ["month"])
+        replace_partitions(spark, path, staged, ["month"], ["figi", "time"])
         return staged
     touched = staged.select("month").distinct()
     current = (spark.read.schema(PER_TIME_DDL).parquet(path).join(F.broadcast(touched), "month", "left_semi"))
     merged = ingest.latest_delivery(current.unionByName(staged), ["figi", "time"], ["dt", "c", "month"])
-    replace_partitions(spark, path, merged.select(*[c.split()[0] for c in PER_TIME_DDL.split(", ")]), ["month"])
+    replace_partitions(spark, path, merged.select(*[c.split()[0] for c in PER_TIME_DDL.split(", ")]), ["month"],
+                       ["figi", "time"])
     return staged
 
 

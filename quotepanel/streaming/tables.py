@@ -28,17 +28,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def replace_rows(spark: SparkSession, path: str, updates: DataFrame, keys, partition_by, schema) -> None:
     """Upsert: rows of ``updates`` replace stored rows with the same keys."""
     checkpoint_root(spark)
+    cluster = [k for k in keys if k not in partition_by]
     if not table_exists(spark, path):
-        sinks.write_partitions(updates.checkpoint(eager=True), path, partition_by)
+        sinks.write_partitions(updates.checkpoint(eager=True), path, partition_by, cluster)
         return
     touched = updates.select(*partition_by).distinct()
     current = sinks.read_back(spark, path, schema).join(F.broadcast(touched), list(partition_by), "left_semi")
     kept = current.join(updates.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(updates.select(*current.columns))
-    sinks.write_partitions(merged.checkpoint(eager=True), path, partition_by)
+    sinks.write_partitions(merged.checkpoint(eager=True), path, partition_by, cluster)
 
 
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_by) -> None:
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_by, cluster_by=()) -> None:
     """Overwrite the partitions present in ``rows`` with exactly those rows."""
     checkpoint_root(spark)
-    sinks.write_partitions(rows.checkpoint(eager=True), path, partition_by)
+    sinks.write_partitions(rows.checkpoint(eager=True), path, partition_by, cluster_by)
