@@ -29,13 +29,14 @@ def candles_in_period(candles: DataFrame, date_from, date_to) -> DataFrame:
 def universe_closes(instruments: DataFrame, candles: DataFrame, kind: str) -> DataFrame:
     """Trusted day closes of one universe: (name, figi, currency, closed, dt).
 
-    The figi semi-join runs before the de-duplication, so only the universe's
-    candles are shuffled; names join in after it, on one row per instrument-day.
+    Deliveries are de-duplicated first: the map-side partial aggregate cuts a
+    hot instrument to one row per day and task before anything is shuffled,
+    whichever join the listing gets.  The listing then joins one row per
+    instrument-day (a broadcast when AQE measures it small, a sort-merge join
+    otherwise).
     """
     uni = universe(instruments, kind)
-    wanted = candles.join(uni.select("figi"), "figi", "left_semi")
-    closes = trusted_day_closes(wanted)
-    return closes.join(uni, "figi").select(*PRICE_COLUMNS)
+    return trusted_day_closes(candles).join(uni, "figi").select(*PRICE_COLUMNS)
 
 
 def keep_multi_day(prices: DataFrame, keys=("figi",)) -> DataFrame:
@@ -73,8 +74,9 @@ def asset_series(instruments: DataFrame, candles: DataFrame, kind: str,
     """
     uni = universe(instruments, kind)
     date_from, date_to = period_bounds(as_of, days)
-    period = candles_in_period(candles, date_from, date_to).join(uni.select("figi"), "figi", "left_semi")
-    points = (trusted_day_closes(period)
+    closes = (trusted_day_closes(candles_in_period(candles, date_from, date_to))
+              .join(uni.select("figi"), "figi", "left_semi"))
+    points = (closes
               .groupBy("figi")
               .agg(F.array_sort(F.collect_list(
                   F.struct(F.col("dt").alias("dttm"), F.col("closed").alias("value")))).alias("closed")))

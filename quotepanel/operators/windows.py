@@ -38,8 +38,9 @@ def windowed_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag,
     """
     keys = list(keys)
     figis = universe(instruments, kind).select("figi")
-    wanted = candles.join(figis, "figi", "left_semi")
-    tagged = tag(per_candle_time(wanted)).repartition(*keys, "figi")
+    # De-duplicate per candle time (combined map-side) before joining the listing.
+    wanted = per_candle_time(candles).join(figis, "figi", "left_semi")
+    tagged = tag(wanted).repartition(*keys, "figi")
     latest = Window.partitionBy(*keys, "figi", "dt").orderBy(F.col("fetched_at").desc(), F.col("load_id").desc())
     return (tagged.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
             .select(*keys, "figi", "dt", F.col("c").alias("closed")))
