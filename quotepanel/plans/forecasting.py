@@ -6,7 +6,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quotepanel import schemas
 from quotepanel.operators import forecast, history, split, universe

@@ -7,7 +7,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotepanel import schemas
 from quotepanel.operators import history, ranking, returns
 from quotepanel.plans import defaults as D
 from quotepanel.session import scratch_dir
@@ -182,7 +181,3 @@ def prices_csv_export_job(spark: SparkSession, source_dir: str, kind: str = "etf
     target = target_dir or scratch_dir(spark, "prices-csv")
     csv_export.write_prices_csv(prices(spark, source_dir, kind, as_of, days), target)
     return csv_export.read_prices_csv(spark, target)
-
-
-def stats_schema():
-    return schemas.STATS

@@ -99,8 +99,7 @@ def _window_stats_for(spark: SparkSession, per_time_path: str, instruments: Data
     tag = windows.sliding_ticks(spec["window_days"], spec["slide"], spec["offset"], date_from, date_to)
     figis = touched.select("figi").distinct()
     stored = spark.read.schema(PER_TIME_DDL).parquet(per_time_path).join(figis, "figi", "left_semi")
-    span_from = touched.agg(F.min("window_start")).first()[0]
-    span_to = touched.agg(F.max("window_end")).first()[0]
+    span_from, span_to = touched.agg(F.min("window_start"), F.max("window_end")).first()
     stored = stored.where((F.col("time") >= F.lit(span_from)) & (F.col("time") < F.lit(span_to)))
 
     def retag(df: DataFrame) -> DataFrame:
