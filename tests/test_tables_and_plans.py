@@ -88,3 +88,21 @@ def test_catch_up_runs_once(spark):
     second = sorted(map(tuple, schedule.catch_up_reports_job(spark, source, report_dir=target).collect()), key=str)
     assert first == second and len(first) > 0
     assert files == sorted(p for p in __import__("glob").glob(f"{target}/boards/**/*.parquet", recursive=True))
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_boards_keep_top_rows_before_the_shuffle(spark):
+    plan = _plan(panel.top_growth_job(spark, data_dir("sf0.01")))
+    limit_at = [i for i, line in enumerate(plan.splitlines()) if "WindowGroupLimit" in line and "Partial" in line]
+    assert limit_at, "the rank filter should become a per-task top-k"
+
+
+def test_all_tick_windows_take_two_shuffles(spark):
+    from quotepanel.plans import schedule
+    plan = _plan(schedule.scheduled_etf_stats_job(spark, data_dir("sf0.01")))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2, shuffles
+    assert "GreaterThanOrEqual(time," in plan and "ReadSchema: struct<figi:string,resolution:string" in plan
