@@ -91,6 +91,7 @@ class Board:
 
 def screening_boards(pool: int, k: int) -> list[Board]:
     """The three screens: calm gainers, volatile gainers, top gainers."""
+    # Board titles as the reports print them, in report order.
     return [
         Board(f"Min std {pool}, max incr", k, pool, True),
         Board(f"Max std {pool}, max incr", k, pool, False),

@@ -34,5 +34,6 @@ BACKFILL_TO = dt.datetime(2025, 1, 1, tzinfo=UTC)
 # Split between an earlier and a later load of the feed.
 LOAD_CUTOFF = dt.datetime(2022, 7, 1, tzinfo=UTC)
 
+# Job names as the scheduler log records them.
 ETF_JOB = "etf_stats_job"
 STOCK_JOB = "stocks_stats_job"
