@@ -146,11 +146,20 @@ def holdout_rows(spark: SparkSession, source_dir: str, as_of: _dt.datetime = D.S
 
 
 def stock_forecast_holdout_job(spark: SparkSession, source_dir: str, as_of: _dt.datetime = D.STOCK_AS_OF,
-                               days: int = D.FORECAST_DAYS, n: int = 80, share: float = SHARE) -> DataFrame:
-    """Forecast study: fit on the train days of the first n stocks, predict train and held-out days."""
+                               days: int = D.FORECAST_DAYS, n: int = 80, share: float = SHARE,
+                               models_dir: str | None = None) -> DataFrame:
+    """Forecast study: fit on the train days of the first n stocks, predict train and held-out days.
+
+    The fitted models are kept as a table of rows (figi, origin, span,
+    coefficients, residual deviation, band offsets); predictions read the
+    stored models, so each instrument is fitted exactly once.
+    """
     rows = holdout_rows(spark, source_dir, as_of, days, n, share)
     models = forecast.fit_models(rows.where(F.col("split") == "train").select("figi", "ds", "y"))
-    out = forecast.predict(rows, models)
+    target = models_dir or scratch_dir(spark, "forecast-models")
+    sinks.write_table(models, target)
+    stored = spark.read.schema(forecast.MODEL_DDL).parquet(target)
+    out = forecast.predict(rows, stored)
     return out.select("figi", "ds", "split", "y", "yhat", "yhat_lower", "yhat_upper")
 
 
