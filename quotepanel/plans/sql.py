@@ -323,6 +323,21 @@ def _steps() -> dict[str, str]:
                             f"SELECT 'stock', timezone('UTC', window_end - INTERVAL {D.STOCK_DAYS} DAY), "
                             f"timezone('UTC', window_end), {STAT_COLS} FROM sstats"),
         "report_sink": etf_report_sql(),
+        "figi_filter": (f"WITH {hist}, top AS (SELECT figi FROM prices GROUP BY figi ORDER BY count(*) DESC, figi LIMIT 1) "
+                        "SELECT p.* FROM prices p JOIN top USING (figi)"),
+        "forecast_input": (f"WITH {prices_ctes('stock', D.STOCK_AS_OF, D.FORECAST_DAYS)}, "
+                           "top AS (SELECT figi FROM prices GROUP BY figi ORDER BY count(*) DESC, figi LIMIT 1) "
+                           "SELECT dt AS ds, closed AS y FROM prices JOIN top USING (figi)"),
+        "lookback_period": (f"SELECT run_id, timezone('UTC', scheduled_for) AS as_of, "
+                            f"timezone('UTC', scheduled_for - INTERVAL {D.ETF_DAYS} DAY) AS date_from, "
+                            f"{UTC_DT.format(f'scheduled_for - INTERVAL {D.ETF_DAYS} DAY')} AS day_from, "
+                            f"{UTC_DT.format('scheduled_for')} AS day_to FROM job_runs WHERE job = 'etf_stats_job'"),
+        "report_captions": (f"WITH r AS ({etf_report_sql()}), "
+                            "labels AS (SELECT * FROM (VALUES (1, 'RUB Min std 20, max incr'), (2, 'RUB Max std 20, max incr'), "
+                            "(3, 'RUB Max incr'), (4, 'USD Min std 20, max incr'), (5, 'USD Max std 20, max incr'), "
+                            "(6, 'USD Max incr')) t(board_no, caption)) "
+                            "SELECT CAST(l.board_no AS INTEGER) AS board_no, l.caption, count(r.rank) AS rows FROM labels l "
+                            "LEFT JOIN r USING (board_no) GROUP BY l.board_no, l.caption"),
     }
 
 

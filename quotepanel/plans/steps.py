@@ -69,7 +69,7 @@ def figi_filter_job(spark: SparkSession, source_dir: str, figi: str | None = Non
     if figi is None:
         top = (panel.groupBy("figi").agg(F.count(F.lit(1)).alias("n"))
                .orderBy(F.col("n").desc(), F.col("figi")).limit(1))
-        return panel.join(top.select("figi"), "figi", "left_semi")
+        return panel.join(top.select("figi"), "figi", "left_semi").select(*history.PRICE_COLUMNS)
     return panel.where(F.col("figi") == figi)
 
 
