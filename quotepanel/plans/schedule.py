@@ -103,7 +103,8 @@ def materialized_tick_boards(spark: SparkSession, instruments: DataFrame, candle
 
 def publish_tick_boards(spark: SparkSession, boards: DataFrame, report_dir: str) -> None:
     """Write boards into (job, tick_date) partitions, replacing only those."""
-    sinks.write_partitions(boards.withColumn("tick_date", utc_date("as_of")), report_dir, ["job", "tick_date"])
+    sinks.write_partitions(boards.withColumn("tick_date", utc_date("as_of")), report_dir, ["job", "tick_date"],
+                           cluster_by=["board_no", "rank"])
 
 
 def read_tick_boards(spark: SparkSession, report_dir: str) -> DataFrame:

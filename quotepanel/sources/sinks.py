@@ -10,19 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_partitions(df: DataFrame, path: str, partition_by, cluster_by=()) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by, cluster_by=None) -> None:
     """Replace exactly the partitions present in ``df``.
 
-    Rows are range-partitioned on the partition columns and then
-    ``cluster_by``, so each task writes one contiguous slice: a small
-    partition lands in one file, and a large one (a busy month of candles)
-    is split across tasks by the secondary key instead of piling into one.
-    The task count is fixed to the shuffle partition count; left to AQE, a
-    small result collapses into one task that writes every file in turn.
+    With ``cluster_by`` (for tables of many or large partitions), rows are
+    first range-partitioned on the partition columns and then those keys, so
+    each task writes one contiguous slice: a small partition lands in one
+    file, and a large one (a busy month of candles) is split across tasks
+    instead of piling into one.  The task count is the shuffle partition
+    count; left to AQE, a small result would collapse into one task that
+    writes every file in turn.  Without it (a report of one date) the rows
+    are written as they are.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*partition_by, *cluster_by]
-    (df.repartitionByRange(n, *keys).write.mode("overwrite")
+    out = df
+    if cluster_by is not None:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = df.repartitionByRange(n, *partition_by, *cluster_by)
+    (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))

@@ -161,7 +161,7 @@ def _rebuild_boards(spark: SparkSession, stats_dir: str, boards_dir: str, kind:
     layout = etf_layout() if kind == "etf" else stock_layout()
     boards = build_boards(stats.withColumnRenamed("window_end", "as_of"), layout, ["as_of"])
     rows = boards.select(F.lit(JOB_OF[kind]).alias("job"), *boards.columns).withColumn("tick_date", utc_date("as_of"))
-    replace_partitions(spark, boards_dir, rows, ["job", "tick_date"])
+    replace_partitions(spark, boards_dir, rows, ["job", "tick_date"], ["board_no", "rank"])
 
 
 def read_stream_boards(spark: SparkSession, boards_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def read_stream_boards(spark: SparkSession, boards_dir: str) -> DataFrame:
 
 def watermarked_window_stats(spark: SparkSession, stream_dir: str, instruments: DataFrame, kind: str,
                              out_dir: str, checkpoint_dir: str, delay: str = "1 day",
-                             max_files_per_trigger: int = 1) -> None:
+                             max_files_per_trigger: int = 1, state_partitions: int | None = None) -> None:
     """Window statistics with an event-time watermark, in append mode.
 
     A window's state is its deliveries (bounded by its days and their
@@ -195,9 +195,19 @@ def watermarked_window_stats(spark: SparkSession, stream_dir: str, instruments:
     stats = with_closes_stats(days.where(F.size("closes") > 1), "closes")
     out = stats.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "figi",
                        "std_incr_rate", "total_incr", "count")
-    query = (out.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint_dir).option("path", out_dir)
-             .trigger(availableNow=True).start())
+    writer = (out.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint_dir).option("path", out_dir)
+              .trigger(availableNow=True))
+    # The state store's partition count is fixed when the query first starts
+    # (a restart reads it back from the checkpoint); size it to the cluster's
+    # cores rather than to the session's shuffle setting, for this query only.
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
 
 

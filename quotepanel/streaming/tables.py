@@ -39,7 +39,7 @@ def replace_rows(spark: SparkSession, path: str, updates: DataFrame, keys, parti
     sinks.write_partitions(merged.checkpoint(eager=True), path, partition_by, cluster)
 
 
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_by, cluster_by=()) -> None:
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_by, cluster_by) -> None:
     """Overwrite the partitions present in ``rows`` with exactly those rows."""
     checkpoint_root(spark)
     sinks.write_partitions(rows.checkpoint(eager=True), path, partition_by, cluster_by)
