@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_partitions(df: DataFrame, path: str, partition_by, cluster_by=None) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by, cluster_by=None, tasks: int | None = None) -> None:
     """Replace exactly the partitions present in ``df``.
 
     With ``cluster_by`` (for tables of many or large partitions), rows are
@@ -19,12 +19,12 @@ def write_partitions(df: DataFrame, path: str, partition_by, cluster_by=None) ->
     file, and a large one (a busy month of candles) is split across tasks
     instead of piling into one.  The task count is the shuffle partition
     count; left to AQE, a small result would collapse into one task that
-    writes every file in turn.  Without it (a report of one date) the rows
-    are written as they are.
+    writes every file in turn.  ``tasks`` overrides that count.  Without
+    ``cluster_by`` (a report of one date) the rows are written as they are.
     """
     out = df
     if cluster_by is not None:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         out = df.repartitionByRange(n, *partition_by, *cluster_by)
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

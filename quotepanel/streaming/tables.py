@@ -17,6 +17,21 @@ from quotepanel.session import checkpoint_root
 from quotepanel.sources import sinks
 
 
+ROWS_PER_TASK = 1_000_000
+PARTITIONS_PER_TASK = 64
+
+
+def write_tasks(spark: SparkSession, rows: DataFrame, partition_by) -> int:
+    """Tasks for writing materialised rows: enough for their size and partition count.
+
+    ``rows`` is a checkpoint, so counting it reads files, not the plan.
+    """
+    n_rows, n_parts = rows.agg(F.count(F.lit(1)), F.countDistinct(*partition_by)).first()
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(-(-n_rows // ROWS_PER_TASK), -(-n_parts // PARTITIONS_PER_TASK), 1)
+    return min(cap, wanted)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,16 +45,18 @@ def replace_rows(spark: SparkSession, path: str, updates: DataFrame, keys, parti
     checkpoint_root(spark)
     cluster = [k for k in keys if k not in partition_by]
     if not table_exists(spark, path):
-        sinks.write_partitions(updates.checkpoint(eager=True), path, partition_by, cluster)
+        staged = updates.checkpoint(eager=True)
+        sinks.write_partitions(staged, path, partition_by, cluster, write_tasks(spark, staged, partition_by))
         return
     touched = updates.select(*partition_by).distinct()
     current = sinks.read_back(spark, path, schema).join(F.broadcast(touched), list(partition_by), "left_semi")
     kept = current.join(updates.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns))
-    sinks.write_partitions(merged.checkpoint(eager=True), path, partition_by, cluster)
+    merged = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
+    sinks.write_partitions(merged, path, partition_by, cluster, write_tasks(spark, merged, partition_by))
 
 
 def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_by, cluster_by) -> None:
     """Overwrite the partitions present in ``rows`` with exactly those rows."""
     checkpoint_root(spark)
-    sinks.write_partitions(rows.checkpoint(eager=True), path, partition_by, cluster_by)
+    staged = rows.checkpoint(eager=True)
+    sinks.write_partitions(staged, path, partition_by, cluster_by, write_tasks(spark, staged, partition_by))
