@@ -154,7 +154,10 @@ def stock_forecast_holdout_job(spark: SparkSession, source_dir: str, as_of: _dt.
     coefficients, residual deviation, band offsets); predictions read the
     stored models, so each instrument is fitted exactly once.
     """
-    rows = holdout_rows(spark, source_dir, as_of, days, n, share)
+    from quotepanel.session import checkpoint_root
+    checkpoint_root(spark)
+    # The study's rows (at most n series) feed both the fit and the prediction; materialise them once.
+    rows = holdout_rows(spark, source_dir, as_of, days, n, share).checkpoint(eager=True)
     models = forecast.fit_models(rows.where(F.col("split") == "train").select("figi", "ds", "y"))
     target = models_dir or scratch_dir(spark, "forecast-models")
     sinks.write_table(models, target)
