@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +26,7 @@ def build_session(app_name: str = "quotepanel", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -37,31 +38,28 @@ def build_session(app_name: str = "quotepanel", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only a local run (a
-    ``local`` master, as in tests) that names none gets a fresh folder under
-    the system temporary directory; on a cluster a machine-local folder would
-    not survive the loss of an executor, so a missing setting is an error.
+    Reads ``spark.checkpoint.dir`` from the session, or the folder already set
+    on its context.  Only a local run (a ``local`` master, as in tests) that
+    names none gets a fresh folder under the system temporary directory; on a
+    cluster a machine-local folder would not survive the loss of an executor,
+    so a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = configured or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="quotepanel-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the shared checkpoint root."""
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    local = root[len("file:"):] if root.startswith("file:") else root
-    os.makedirs(local, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+    """A new, unique path below the shared checkpoint root.
+
+    Only the path is made up here; Spark creates the folder when it writes,
+    on whichever file system the root resolves to.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
