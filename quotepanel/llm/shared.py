@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotepanel.session import scratch_dir
 
@@ -48,3 +51,25 @@ def words_of(text: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case, every other character unchanged."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def python_columns(df: DataFrame, source: str, added: str, compute: Callable, keep_source: bool = False) -> DataFrame:
+    """``df`` with the columns ``added`` (DDL) that ``compute`` derives from the texts of ``source``.
+
+    ``compute`` gets the texts of one Arrow batch as a list (a null stays
+    None) and returns one list or Arrow array per added column.  The other
+    columns pass through; those with an added name are replaced.
+    """
+    types = T.StructType.fromDDL(added)
+    kept = [c for c in df.columns if c not in types.names and (keep_source or c != source)]
+    df = df.select(*kept, F.col(source).alias("__source"))
+    schema = T.StructType([*df.schema.fields[:-1], *types.fields])
+    arrow = to_arrow_schema(types)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = compute(batch.column(len(kept)).to_pylist())
+            made = [x if isinstance(x, pa.Array) else pa.array(x, f.type) for x, f in zip(made, arrow)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names=schema.names)
+
+    return df.mapInArrow(run, schema)
