@@ -66,8 +66,9 @@ def findings_of(text: Column) -> Column:
     return F.sort_array(F.concat(*found)).cast(FINDINGS)
 
 
-def scan(docs: DataFrame, text: str = "text", ledger: str | None = None, rule_version: int = RULE_VERSION) -> DataFrame:
-    """``docs`` without its text, with ``blob`` and ``findings``; see ``findings_of``.
+def scan(docs: DataFrame, text: str = "text", ledger: str | None = None, rule_version: int = RULE_VERSION,
+         keep_text: bool = False) -> DataFrame:
+    """``docs`` with ``blob`` and ``findings`` (see ``findings_of``), without its text unless ``keep_text`` is set.
 
     ``ledger`` is a folder that later runs share: blobs it holds for this
     rule version aren't scanned again, and the new ones are appended to it.
@@ -85,11 +86,26 @@ def scan(docs: DataFrame, text: str = "text", ledger: str | None = None, rule_ve
     found = (spark.read.schema(LEDGER).parquet(path)
              .where((F.col("rule_version") == rule_version) & (F.size("findings") > 0))
              .dropDuplicates(["blob"]).select(F.col("blob").alias("_blob"), F.col("findings").alias("_findings")))
-    paths = docs.withColumn("blob", F.unhex(F.sha2(text_of(text), 256))).drop(text, "findings")
+    paths = docs.withColumn("blob", F.unhex(F.sha2(text_of(text), 256))).drop("findings")
+    paths = paths if keep_text else paths.drop(text)
     return (paths.join(stored(found, "secret-findings"), F.col("blob") == F.col("_blob"), "left")
             .withColumn("findings", F.coalesce("_findings", F.array().cast(FINDINGS))).drop("_blob", "_findings"))
 
 
+def redact(docs: DataFrame, text: str = "text", ledger: str | None = None, mark: str = "[REDACTED]") -> DataFrame:
+    """``docs`` with ``mark`` in place of every finding; those that overlap or meet get one. Other texts stay as they are."""
+    def cut(findings: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+        walk = F.aggregate(findings, start, lambda a, x: F.struct(
+            F.greatest(a["at"], x["end"]).alias("at"),
+            F.when((x["start"] > a["at"]) | (F.size(a["out"]) == 0), F.concat(a["out"], F.array(
+                F.substring(F.col(text), a["at"] + 1, x["start"] - a["at"]), F.lit(mark)))).otherwise(a["out"]).alias("out")))
+        return let(walk, lambda w: F.concat(F.array_join(w["out"], ""), F.substring(F.col(text), w["at"] + 1, F.length(text))))
+
+    found = scan(docs, text, ledger, keep_text=True)
+    return found.withColumn(text, F.when(F.size("findings") > 0, cut(F.col("findings"))).otherwise(F.col(text))).select(*docs.columns)
+
+
 def _listed(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 

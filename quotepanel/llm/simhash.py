@@ -125,14 +125,34 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without its text, with ``fingerprint`` and ``component_id``, the smallest id of the group."""
+    """``docs`` without its text, with its fingerprint and group.
+
+    ``group`` is the group's smallest fingerprint, ``component_id`` its
+    smallest id (null if all are).
+    """
     marked = stored(fingerprints(docs, text, shingle_words), "fingerprints")
     prints = stored(marked.groupBy("fingerprint").agg(F.min(id).alias("_first")), "distinct-fingerprints")
     groups = connected_components(links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     grouped = stored(prints.join(groups, "fingerprint", "left")
-                     .select("fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_root")), "fingerprint-groups")
-    least = grouped.groupBy("_root").agg(F.min("_first").alias("component_id"))
-    return marked.drop("component_id").join(grouped.join(least, "_root").select("fingerprint", "component_id"), "fingerprint")
+                     .select("fingerprint", "_first", F.coalesce("component", "fingerprint").alias("group")), "fingerprint-groups")
+    least = grouped.groupBy("group").agg(F.min("_first").alias("component_id"))
+    return marked.drop("group", "component_id").join(
+        grouped.join(least, "group").select("fingerprint", "group", "component_id"), "fingerprint")
+
+
+def first_of_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
+                    max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the smallest id, nulls last.
+
+    Between different texts with this id the one with the smaller content
+    hash stays; of equal rows any one.
+    """
+    content = F.xxhash64(text)
+    found = near_duplicates(docs.select(id, text, content.alias("_content")), text, id, shingle_words, max_bits)
+    first = found.groupBy("group").agg(F.min(F.struct(F.col(id).isNull(), F.col(id).alias("_id"), "_content")).alias("_kept"))
+    first = stored(first.select("_kept._id", "_kept._content"), "group-firsts")
+    same = F.col(id).eqNullSafe(F.col("_id")) & (content == F.col("_content"))
+    return docs.join(first, same).dropDuplicates(["_id", "_content"]).select(*docs.columns)
 
 
 def near_duplicate_job(spark: SparkSession, source_dir: str) -> DataFrame:
