@@ -53,23 +53,24 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def python_columns(df: DataFrame, source: str, added: str, compute: Callable, keep_source: bool = False) -> DataFrame:
-    """``df`` with the columns ``added`` (DDL) that ``compute`` derives from the texts of ``source``.
+def python_columns(df: DataFrame, source: str | tuple[str, ...], added: str, compute: Callable, keep_source: bool = False) -> DataFrame:
+    """``df`` with the columns ``added`` (DDL) that ``compute`` derives from those in ``source``.
 
-    ``compute`` gets the texts of one Arrow batch as a list (a null stays
-    None) and returns one list or Arrow array per added column.  The other
-    columns pass through; those with an added name are replaced.
+    ``compute`` gets one list of values per source column for each Arrow batch
+    (a null stays None) and returns one list or Arrow array per added column.
+    The other columns pass through; those with an added name are replaced.
     """
+    sources = [source] if isinstance(source, str) else list(source)
     types = T.StructType.fromDDL(added)
-    kept = [c for c in df.columns if c not in types.names and (keep_source or c != source)]
-    df = df.select(*kept, F.col(source).alias("__source"))
-    schema = T.StructType([*df.schema.fields[:-1], *types.fields])
+    kept = [c for c in df.columns if c not in types.names and (keep_source or c not in sources)]
+    df = df.select(*kept, *(F.col(c).alias(f"__source{i}") for i, c in enumerate(sources)))
+    schema = T.StructType([*df.schema.fields[:len(kept)], *types.fields])
     arrow = to_arrow_schema(types)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(batch.column(len(kept)).to_pylist())
+            made = compute(*(column.to_pylist() for column in batch.columns[len(kept):]))
             made = [x if isinstance(x, pa.Array) else pa.array(x, f.type) for x, f in zip(made, arrow)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *made], names=schema.names)
 
     return df.mapInArrow(run, schema)
