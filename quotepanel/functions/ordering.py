@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quotepanel.session import checkpoint_root
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_no",
                       partitions: int | None = None) -> DataFrame:
@@ -20,7 +22,10 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_no",
     ``order`` must be a total order (end it with a key) for stable numbers.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = df.repartitionByRange(int(n), *order).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    # The range bounds come from a sample, which may differ between two runs of
+    # the plan; both the counts and the numbers must come from one dealing.
+    ranged = df.repartitionByRange(int(n), *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))

@@ -89,15 +89,15 @@ def _ridge_fit(pdf: pd.DataFrame) -> pd.DataFrame:
 def fit_models(train: DataFrame) -> DataFrame:
     """One model row per figi from (figi, ds, y) rows; NULL closes and short series are skipped.
 
+    The origin and the span are those of all train days, with a close or not.
     Origin, span and count come from windows over the figi partitioning, and
     the grouped fit reuses that partitioning, so the rows are shuffled once.
     """
-    rows = train.where(F.col("y").isNotNull())
     whole = Window.partitionBy("figi")
-    prepared = (rows.withColumn("origin", F.min("ds").over(whole))
+    prepared = (train.withColumn("origin", F.min("ds").over(whole))
                 .withColumn("span_days", F.datediff(F.max("ds").over(whole), F.min("ds").over(whole)))
-                .withColumn("_n", F.count(F.lit(1)).over(whole))
-                .where(F.col("_n") >= MIN_ROWS))
+                .withColumn("_n", F.count("y").over(whole))
+                .where((F.col("_n") >= MIN_ROWS) & F.col("y").isNotNull()))
     designed = with_design(prepared).select("figi", "origin", "span_days", "x", "y")
     return designed.groupBy("figi").applyInPandas(_ridge_fit, MODEL_DDL)
 

@@ -25,7 +25,8 @@ def split_by_date_job(spark: SparkSession, source_dir: str, split_dt: _dt.date |
                       test_share: float | None = None, kind: str = "stock",
                       as_of: _dt.datetime = D.STOCK_AS_OF, days: int = D.FORECAST_DAYS) -> DataFrame:
     """Label each day train (on or before the split date) or test."""
-    split_dt = split_dt or (as_of.astimezone(D.UTC).date() - _dt.timedelta(days=days // 5))
+    if split_dt is None and test_share is None:
+        split_dt = as_of.astimezone(D.UTC).date() - _dt.timedelta(days=days // 5)
     out = split.split_series(_prices(spark, source_dir, kind, as_of, days), split_dt, test_share)
     return out.select("figi", "dt", "closed", "split")
 
@@ -48,14 +49,21 @@ def trend_fit_job(spark: SparkSession, source_dir: str, share: float = SHARE, ki
     return forecast.trend_lines(_train(spark, source_dir, share, kind, as_of, days))
 
 
+def _stored_models(spark: SparkSession, train: DataFrame, models_dir: str | None = None) -> DataFrame:
+    """Models fitted once and kept as a table, however often a job reads them."""
+    target = models_dir or scratch_dir(spark, "forecast-models")
+    sinks.write_table(forecast.fit_models(train), target)
+    return spark.read.schema(forecast.MODEL_DDL).parquet(target)
+
+
 def _models(spark, source_dir, share, kind, as_of, days) -> DataFrame:
-    return forecast.fit_models(_train(spark, source_dir, share, kind, as_of, days))
+    return _stored_models(spark, _train(spark, source_dir, share, kind, as_of, days))
 
 
 def forecast_fit_job(spark: SparkSession, source_dir: str, share: float = SHARE, kind: str = "stock",
                      as_of: _dt.datetime = D.STOCK_AS_OF, days: int = D.FORECAST_DAYS) -> DataFrame:
     """Trend-plus-seasonality model per instrument, kept as rows."""
-    return _models(spark, source_dir, share, kind, as_of, days).select(
+    return forecast.fit_models(_train(spark, source_dir, share, kind, as_of, days)).select(
         "figi", "origin", "span_days", "n_train", "coef", "sigma")
 
 
@@ -73,7 +81,8 @@ def future_frame_job(spark: SparkSession, source_dir: str, share: float = SHARE,
                      as_of: _dt.datetime = D.STOCK_AS_OF, days: int = D.FORECAST_DAYS) -> DataFrame:
     """Training days plus as many calendar days as each instrument has test rows."""
     rows = split_by_share_job(spark, source_dir, share, kind, as_of, days)
-    return _future_frame(rows, _models(spark, source_dir, share, kind, as_of, days))
+    closes = rows.where(F.col("split") == "train").groupBy("figi").agg(F.count("closed").alias("n"))
+    return _future_frame(rows, closes.where(F.col("n") >= forecast.MIN_ROWS))
 
 
 def _predictions(spark, source_dir, share, kind, as_of, days, mode="full") -> DataFrame:
@@ -122,16 +131,16 @@ def forecast_all_instruments_job(spark: SparkSession, source_dir: str, kind: str
     """Every instrument forecast for the next h calendar days from its whole history."""
     series = _prices(spark, source_dir, kind, as_of, days).select(
         "figi", F.col("dt").alias("ds"), F.col("closed").alias("y"))
-    models = forecast.fit_models(series)
+    models = _stored_models(spark, series)
     last = series.groupBy("figi").agg(F.max("ds").alias("last")) \
         .withColumn("h", F.lit(int(horizon)))
     frame = forecast.future_days(last.join(models.select("figi"), "figi", "left_semi"), "h")
     out = forecast.predict(frame, models).select(*schemas.FORECAST.fieldNames())
     target = forecast_dir or scratch_dir(spark, "forecasts")
     as_of_date = as_of.astimezone(D.UTC).date()
-    sinks.write_partitions(out.withColumn("as_of_date", F.lit(as_of_date)), target, ["as_of_date"], ["figi", "ds"])
-    stored = sinks.read_back(spark, target, schemas.with_field(schemas.FORECAST, "as_of_date", "date"))
-    return stored.where(F.col("as_of_date") == F.lit(as_of_date)).select(*schemas.FORECAST.fieldNames())
+    sinks.write_partition(out, target, {"kind": kind, "as_of_date": as_of_date})
+    stored = sinks.read_back(spark, target, schemas.with_field(schemas.with_field(schemas.FORECAST, "kind", "string"), "as_of_date", "date"))
+    return stored.where((F.col("kind") == kind) & (F.col("as_of_date") == F.lit(as_of_date))).select(*schemas.FORECAST.fieldNames())
 
 
 def holdout_rows(spark: SparkSession, source_dir: str, as_of: _dt.datetime = D.STOCK_AS_OF,
@@ -139,8 +148,8 @@ def holdout_rows(spark: SparkSession, source_dir: str, as_of: _dt.datetime = D.S
     """Non-null closes of the first n stocks, labelled train or test."""
     inst = tables.instruments(spark, source_dir)
     first = universe.universe_limit(inst, "stock", n).select("figi")
-    prices = history.price_history(inst, tables.candles(spark, source_dir), "stock", as_of, days)
-    rows = prices.join(F.broadcast(first), "figi", "left_semi").where(F.col("closed").isNotNull())
+    candles = tables.candles(spark, source_dir).join(first, "figi", "left_semi")
+    rows = history.price_history(inst, candles, "stock", as_of, days).where(F.col("closed").isNotNull())
     return split.split_by_share(rows, share).select(
         "figi", F.col("dt").alias("ds"), "split", F.col("closed").alias("y"))
 
@@ -158,11 +167,8 @@ def stock_forecast_holdout_job(spark: SparkSession, source_dir: str, as_of: _dt.
     checkpoint_root(spark)
     # The study's rows (at most n series) feed both the fit and the prediction; materialise them once.
     rows = holdout_rows(spark, source_dir, as_of, days, n, share).checkpoint(eager=True)
-    models = forecast.fit_models(rows.where(F.col("split") == "train").select("figi", "ds", "y"))
-    target = models_dir or scratch_dir(spark, "forecast-models")
-    sinks.write_table(models, target)
-    stored = spark.read.schema(forecast.MODEL_DDL).parquet(target)
-    out = forecast.predict(rows, stored)
+    models = _stored_models(spark, rows.where(F.col("split") == "train").select("figi", "ds", "y"), models_dir)
+    out = forecast.predict(rows, models)
     return out.select("figi", "ds", "split", "y", "yhat", "yhat_lower", "yhat_upper")
 
 
@@ -170,7 +176,11 @@ def forecast_holdout_error_job(spark: SparkSession, source_dir: str, as_of: _dt.
                                days: int = D.FORECAST_DAYS, n: int = 80, share: float = SHARE) -> DataFrame:
     """Hold-out mean absolute error of the full model against the trend-only line."""
     study = stock_forecast_holdout_job(spark, source_dir, as_of, days, n, share)
-    lines = trend_fit_job(spark, source_dir, share, "stock", as_of, days)
+    inst = tables.instruments(spark, source_dir)
+    first = universe.universe_limit(inst, "stock", n).select("figi")
+    prices = history.price_history(inst, tables.candles(spark, source_dir).join(first, "figi", "left_semi"), "stock", as_of, days)
+    train = split.split_series(prices, None, share).where(F.col("split") == "train")
+    lines = forecast.trend_lines(train.select("figi", F.col("dt").alias("ds"), F.col("closed").alias("y")))
     test = study.where((F.col("split") == "test") & F.col("y").isNotNull()).join(lines, "figi", "left")
     t = F.datediff("ds", "origin").cast("double")
     line = F.col("intercept") + F.col("slope") * t

@@ -101,7 +101,7 @@ def screen_report(instruments: DataFrame, candles: DataFrame, as_of: _dt.datetim
 
 def publish_report(spark: SparkSession, report: DataFrame, report_dir: str, date_to: _dt.date) -> DataFrame:
     """Write a report into its date_to partition and return that partition as stored."""
-    sinks.write_partitions(report, report_dir, ["date_to"])
+    sinks.write_partition(report, report_dir, {"date_to": date_to})
     stored = sinks.read_back(spark, report_dir, schemas.REPORT)
     return stored.where(F.col("date_to") == F.lit(date_to)).select(*schemas.REPORT.fieldNames())
 

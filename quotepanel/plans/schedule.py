@@ -21,6 +21,7 @@ from quotepanel.operators import returns, windows
 from quotepanel.plans import defaults as D
 from quotepanel.plans.reports import build_boards, etf_layout, stock_layout
 from quotepanel.session import scratch_dir
+from quotepanel.streaming.tables import table_exists
 from quotepanel.sources import sinks, tables
 
 WINDOW_COLUMNS = ("window_start", "window_end", *returns.STAT_COLUMNS)
@@ -123,6 +124,10 @@ def tick_boards_job(spark: SparkSession, source_dir: str, date_from: _dt.date =
                                       tables.candles(spark, source_dir), date_from, date_to)
     target = report_dir or scratch_dir(spark, "tick-boards")
     publish_tick_boards(spark, boards, target)
+    if report_dir:  # ticks of the span that had boards before and have none now
+        stored = sinks.read_back(spark, target, schemas.with_field(schemas.TICK_REPORT, "tick_date", "date"))
+        span = stored.where(F.col("tick_date").between(F.lit(date_from), F.lit(date_to)))
+        sinks.empty_stale_partitions(boards.withColumn("tick_date", utc_date("as_of")), target, ["job", "tick_date"], span)
     return boards
 
 
@@ -241,14 +246,10 @@ def catch_up_reports_job(spark: SparkSession, source_dir: str, date_from: _dt.da
 
 
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except Exception:  # the folder does not exist before the first run
-        return spark.createDataFrame([], ddl)
+    """A stored table, or no rows before its first write; any other trouble with it is an error."""
+    return spark.read.schema(ddl).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], ddl)
 
 
 def _read_tick_boards_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return read_tick_boards(spark, path)
-    except Exception:  # nothing was ever missed
-        return spark.createDataFrame([], schemas.TICK_REPORT)
+    """Stored boards, or none if no tick was ever missed; any other trouble with them is an error."""
+    return read_tick_boards(spark, path) if table_exists(spark, path) else spark.createDataFrame([], schemas.TICK_REPORT)

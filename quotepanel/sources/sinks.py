@@ -32,6 +32,27 @@ def write_partitions(df: DataFrame, path: str, partition_by, cluster_by=None, ta
      .parquet(path))
 
 
+def write_partition(df: DataFrame, path: str, partition: dict) -> None:
+    """Replace one partition, also where ``df`` has no rows.
+
+    ``partition`` names the partition columns in order with their values;
+    ``df`` may hold these columns or not.
+    """
+    folder = "/".join(f"{name}={value}" for name, value in partition.items())
+    df.drop(*partition).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
+def empty_stale_partitions(written: DataFrame, path: str, partition_by, stored: DataFrame) -> None:
+    """Empty the partitions of ``stored`` that a rebuild with the rows ``written`` no longer has.
+
+    Dynamic overwrite leaves them alone.  ``stored`` holds the part of the
+    table that was rebuilt, with its partition columns.
+    """
+    old = stored.select(*partition_by).distinct().join(written.select(*partition_by).distinct(), list(partition_by), "left_anti")
+    for row in old.collect():
+        write_partition(stored.limit(0), path, row.asDict())
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole (unpartitioned) table."""
     df.write.mode("overwrite").parquet(path)
