@@ -204,7 +204,8 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], tuple[np.ndarray,
 
     found = python_columns(keyed.drop("_id"), "_text", f"anchors {ANCHORS}", find)
     found = stored(found.select("_a", "_b", F.inline("anchors")), "anchors")
-    again = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # Read back as a table, so that both sides of the join are dealt out for it and Spark can split a very common gram.
+    again = stored(found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "repeated-grams")
     hits = found.join(again, "gram").groupBy("_a", "_b").agg(F.collect_set(F.struct("gram", "at", "first", "last")).alias("anchors"))
 
     def cut(texts: list[str], places: list[list[dict]]) -> list:
