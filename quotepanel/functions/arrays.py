@@ -1,9 +1,8 @@
 """Series statistics over short arrays of points, for streaming aggregates.
 
-A stream cannot use ``lag``, so a window's deliveries are collected into an
-array (bounded by the window's days and redeliveries), reduced to the latest
-delivery per day, and the ratios, deviation and product are folded with
-higher-order functions, all JVM-side.  Each intermediate array is its own
+A stream cannot use ``lag``, so a window's closes are collected into an array
+(one per day of the window), and the ratios, deviation and product are folded
+with higher-order functions, all JVM-side.  Each intermediate array is its own
 column: a lambda that referred to an expression instead would re-evaluate it
 for every element.
 """
@@ -16,17 +15,6 @@ from pyspark.sql import functions as F
 from quotepanel.functions.columns import INF, incr_ratio, null_if_nan
 
 
-def with_latest_per_day(df: DataFrame, points: str, out: str) -> DataFrame:
-    """``out``: per dt, the point with the latest (fetched_at, load_id), sorted by dt.
-
-    ``points`` holds structs (dt, neg_fetched, neg_load, c) whose negated
-    fields make an ascending sort put the latest delivery of a day first.
-    """
-    df = df.withColumn("_sorted", F.array_sort(points))
-    first_of_day = F.filter("_sorted", lambda p, i: (i == 0) | (p["dt"] != F.element_at(F.col("_sorted"), i)["dt"]))
-    return df.withColumn(out, first_of_day).drop("_sorted")
-
-
 def with_closes_stats(df: DataFrame, closes: str) -> DataFrame:
     """Add std_incr_rate, total_incr and count of a date-ordered array of closes."""
     df = df.withColumn("_ratios", F.transform(closes, lambda c, i: F.when(i == 0, F.lit(1.0)).otherwise(

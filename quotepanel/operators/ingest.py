@@ -42,11 +42,15 @@ def latest_delivery(rows: DataFrame, keys, payload) -> DataFrame:
     return picked.select(*keys, *[F.col("_best")[c].alias(c) for c in ["fetched_at", "load_id", *carried]])
 
 
+def latest_days(day_candles: DataFrame) -> DataFrame:
+    """The latest delivery of every (figi, UTC date), as rows of the clean daily table."""
+    payload = [c for c in CLEAN_COLUMNS if c not in ("figi", "dt")]
+    return latest_delivery(day_candles, ["figi", "dt"], payload).select(*CLEAN_COLUMNS)
+
+
 def trusted_day_candles(candles: DataFrame) -> DataFrame:
     """One trusted day candle per (figi, UTC date): the clean daily table."""
-    picked = latest_delivery(day_rows(candles), ["figi", "dt"],
-                             ["time", "o", "h", "l", "c", "v", "fetched_at", "load_id"])
-    return picked.select(*CLEAN_COLUMNS)
+    return latest_days(day_rows(candles))
 
 
 def trusted_day_closes(candles: DataFrame) -> DataFrame:
@@ -65,9 +69,7 @@ def upsert_daily(existing: DataFrame, batch: DataFrame) -> DataFrame:
     order, gives the same table, because the result is the latest delivery
     over the union.
     """
-    staged = trusted_day_candles(batch).select(*CLEAN_COLUMNS)
-    return latest_delivery(existing.select(*CLEAN_COLUMNS).unionByName(staged), ["figi", "dt"],
-                           ["time", "o", "h", "l", "c", "v", "fetched_at", "load_id"]).select(*CLEAN_COLUMNS)
+    return latest_days(existing.select(*CLEAN_COLUMNS).unionByName(trusted_day_candles(batch)))
 
 
 def distinct_days(day_candles: DataFrame) -> DataFrame:

@@ -40,9 +40,13 @@ def windowed_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag,
     figis = universe(instruments, kind).select("figi")
     # De-duplicate per candle time (combined map-side) before joining the listing.
     wanted = per_candle_time(candles).join(figis, "figi", "left_semi")
-    tagged = tag(wanted).repartition(*keys, "figi")
+    return latest_per_window_day(tag(wanted), keys)
+
+
+def latest_per_window_day(tagged: DataFrame, keys) -> DataFrame:
+    """(keys..., figi, dt, closed): each day of a window once, by the latest delivery the window holds."""
     latest = Window.partitionBy(*keys, "figi", "dt").orderBy(F.col("fetched_at").desc(), F.col("load_id").desc())
-    return (tagged.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
+    return (tagged.repartition(*keys, "figi").withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
             .select(*keys, "figi", "dt", F.col("c").alias("closed")))
 
 

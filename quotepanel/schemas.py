@@ -75,6 +75,16 @@ TICK_REPORT = _schema(
     ("total_incr", DoubleType()), ("count", LongType()),
 )
 
+CANDLES_BY_TIME = _schema(
+    ("figi", StringType()), ("time", TimestampType()), ("dt", DateType()),
+    ("c", DoubleType()), ("fetched_at", TimestampType()), ("load_id", LongType()),
+)
+
+WINDOW_STATS = _schema(
+    ("kind", StringType()), ("window_start", TimestampType()), ("window_end", TimestampType()),
+    *((field.name, field.dataType) for field in STATS.fields),
+)
+
 FORECAST = _schema(
     ("figi", StringType()), ("ds", DateType()), ("yhat", DoubleType()),
     ("yhat_lower", DoubleType()), ("yhat_upper", DoubleType()),

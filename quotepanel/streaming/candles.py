@@ -1,42 +1,40 @@
 """Streaming jobs: the clean daily table and per-window statistics kept current.
 
 The candle stream is read with the declared schema in arrival order.  Every
-micro-batch is merged into tables by rules that do not depend on batch
-boundaries (the latest delivery of a day wins), so any batch sizes, a replay
-of a batch, or a stop and restart from the checkpoint give the same final
-tables, and late rows, however late, still land.
+micro-batch adds its rows to tables that are read by rules which do not
+depend on batch boundaries (the latest delivery of a day wins), so any batch
+sizes, a replay of a batch, or a stop and restart from the checkpoint give the
+same final tables, and late rows, however late, still land.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotepanel import schemas
 from quotepanel.functions import calendar
-from quotepanel.functions.arrays import with_closes_stats, with_latest_per_day
-from quotepanel.functions.columns import utc_date
+from quotepanel.functions.arrays import with_closes_stats
+from quotepanel.functions.columns import nan_to_null, utc_date
 from quotepanel.operators import ingest, returns, windows
 from quotepanel.operators.universe import universe
 from quotepanel.plans import defaults as D
-from quotepanel.plans.feed import read_daily_table, upsert_into_daily_table, write_daily_table
 from quotepanel.plans.reports import build_boards, etf_layout, stock_layout
-from quotepanel.streaming.tables import replace_partitions, replace_rows, table_exists
-from quotepanel.sources import sinks
+from quotepanel.streaming import tables
 
-WINDOW_STATS_DDL = ("kind STRING, window_start TIMESTAMP, window_end TIMESTAMP, figi STRING, name STRING, "
-                    "currency STRING, std_incr_rate DOUBLE, total_incr DOUBLE, count BIGINT, window_month STRING")
-WINDOW_COLUMNS = ("kind", "window_start", "window_end", *returns.STAT_COLUMNS)
 SPECS = {"etf": calendar.ETF_TICK, "stock": calendar.STOCK_TICK}
 JOB_OF = {"etf": D.ETF_JOB, "stock": D.STOCK_JOB}
+BATCH_BYTES = 64 * 1024 ** 3  # new files that one micro-batch takes on
+WINDOW = ["window_start", "window_end"]
 
 
-def candle_stream(spark: SparkSession, stream_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw deliveries as a stream, declared schema, a bounded number of files per batch."""
+def candle_stream(spark: SparkSession, stream_dir: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Raw deliveries as a stream, declared schema, a bounded amount of new files per batch."""
     return (spark.readStream.schema(schemas.CANDLES)
-            .option("maxFilesPerTrigger", int(max_files_per_trigger))
+            .option("maxBytesPerTrigger", max_bytes_per_trigger)
             .parquet(stream_dir).select(*schemas.CANDLES.fieldNames()))
 
 
@@ -50,149 +48,134 @@ def _run(stream: DataFrame, handler, checkpoint_dir: str) -> None:
 # ---- clean daily table ----------------------------------------------------------------
 
 def ingest_stream(spark: SparkSession, stream_dir: str, table_dir: str, checkpoint_dir: str,
-                  max_files_per_trigger: int = 1) -> None:
+                  max_bytes_per_trigger: int = BATCH_BYTES, compact_every: int = tables.COMPACT_EVERY) -> None:
     """Keep the clean daily table current from the candle stream (runs until caught up)."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not table_exists(spark, table_dir):
-            write_daily_table(ingest.trusted_day_candles(batch).checkpoint(eager=True), table_dir)
-        else:
-            upsert_into_daily_table(spark, table_dir, batch)
-    _run(candle_stream(spark, stream_dir, max_files_per_trigger), merge, checkpoint_dir)
+        tables.add_batch(ingest.trusted_day_candles(batch), table_dir, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            tables.compact(spark, table_dir, schemas.DAILY_CANDLES, batch_id, ingest.latest_days, ["dt", "figi"])
+    _run(candle_stream(spark, stream_dir, max_bytes_per_trigger), merge, checkpoint_dir)
 
 
 def read_clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_daily_table(spark, table_dir)
+    """The clean daily table that ``ingest_stream`` keeps."""
+    return ingest.latest_days(tables.read_rows(spark, table_dir, schemas.DAILY_CANDLES))
 
 
 # ---- window statistics revised by late rows ---------------------------------------------
 
-PER_TIME_DDL = "figi STRING, time TIMESTAMP, dt DATE, c DOUBLE, fetched_at TIMESTAMP, load_id BIGINT, month STRING"
+def _latest_by_time(rows: DataFrame) -> DataFrame:
+    return ingest.latest_delivery(rows, ["figi", "time"], ["dt", "c"])
 
 
-def _merge_per_time(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """Fold a batch into the per-candle-time table (latest delivery per figi and time).
+def _newest_stats(rows: DataFrame) -> DataFrame:
+    return tables.newest(rows, ["kind", "window_end", "figi"])
 
-    Returns the batch reduced to one row per (figi, time).
-    """
-    staged = windows.per_candle_time(batch).withColumn("month", F.date_format("dt", "yyyy-MM"))
-    if not table_exists(spark, path):
-        replace_partitions(spark, path, staged, ["month"], ["figi", "time"])
-        return staged
-    touched = staged.select("month").distinct()
-    current = (spark.read.schema(PER_TIME_DDL).parquet(path).join(F.broadcast(touched), "month", "left_semi"))
-    merged = ingest.latest_delivery(current.unionByName(staged), ["figi", "time"], ["dt", "c", "month"])
-    replace_partitions(spark, path, merged.select(*[c.split()[0] for c in PER_TIME_DDL.split(", ")]), ["month"],
-                       ["figi", "time"])
-    return staged
-
-
-def _touched_windows(staged: DataFrame, kind: str, date_from: _dt.date, date_to: _dt.date) -> DataFrame:
-    spec = SPECS[kind]
-    tag = windows.sliding_ticks(spec["window_days"], spec["slide"], spec["offset"], date_from, date_to)
-    return tag(staged.select("figi", "time")).select("window_start", "window_end", "figi").distinct()
 
+def _newest_boards(rows: DataFrame) -> DataFrame:
+    return tables.newest(rows, ["job", "as_of"])
 
-def _window_stats_for(spark: SparkSession, per_time_path: str, instruments: DataFrame, kind: str,
-                      touched: DataFrame, date_from: _dt.date, date_to: _dt.date) -> DataFrame:
-    """Statistics of the touched (window, figi) pairs, recomputed from the stored candles."""
+
+def _revised_stats(arrived: DataFrame, stored: DataFrame, instruments: DataFrame, kind: str,
+                   date_from: _dt.date, date_to: _dt.date) -> DataFrame:
+    """Statistics of every (window, figi) that the arrived candles touch, from the stored candles."""
     spec = SPECS[kind]
     tag = windows.sliding_ticks(spec["window_days"], spec["slide"], spec["offset"], date_from, date_to)
-    figis = touched.select("figi").distinct()
-    stored = spark.read.schema(PER_TIME_DDL).parquet(per_time_path).join(figis, "figi", "left_semi")
-    span_from, span_to = touched.agg(F.min("window_start"), F.max("window_end")).first()
-    stored = stored.where((F.col("time") >= F.lit(span_from)) & (F.col("time") < F.lit(span_to)))
-
-    def retag(df: DataFrame) -> DataFrame:
-        return tag(df).join(touched, ["window_start", "window_end", "figi"], "left_semi")
-
-    tagged = retag(stored).repartition("window_start", "window_end", "figi")
-    from pyspark.sql.window import Window
-    latest = Window.partitionBy("window_start", "window_end", "figi", "dt").orderBy(
-        F.col("fetched_at").desc(), F.col("load_id").desc())
-    closes = (tagged.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
-              .select("window_start", "window_end", "figi", "dt", F.col("c").alias("closed")))
-    stats = windows.windowed_stats(closes, ["window_start", "window_end"], instruments, kind)
-    return stats.select(F.lit(kind).alias("kind"), "window_start", "window_end", *returns.STAT_COLUMNS)
+    ours = arrived.select("figi", "time").join(universe(instruments, kind).select("figi"), "figi", "left_semi")
+    touched = tag(ours).select(*WINDOW, "figi").distinct()
+    reach = F.expr(f"INTERVAL {24 * spec['window_days']} HOURS")
+    span = ours.agg((F.min("time") - reach).alias("_from"), (F.max("time") + reach).alias("_to")).first()
+    near = stored.where((F.col("time") >= F.lit(span["_from"])) & (F.col("time") <= F.lit(span["_to"])))
+    candles = _latest_by_time(near.join(ours.select("figi").distinct(), "figi", "left_semi"))
+    closes = windows.latest_per_window_day(tag(candles).join(touched, [*WINDOW, "figi"], "left_semi"), WINDOW)
+    stats = windows.windowed_stats(closes, WINDOW, instruments, kind)
+    return stats.select(F.lit(kind).alias("kind"), *WINDOW, *returns.STAT_COLUMNS)
+
+
+def _revised_boards(ticks: DataFrame, stats: DataFrame, kind: str) -> DataFrame:
+    """The boards of some ticks from their stored statistics.
+
+    Each tick also gets a row without a board, so that a tick whose boards
+    have become empty replaces its old ones too.
+    """
+    theirs = stats.where(F.col("kind") == kind).join(ticks.where(F.col("kind") == kind), "window_end", "left_semi")
+    boards = build_boards(theirs.withColumnRenamed("window_end", "as_of"),
+                          etf_layout() if kind == "etf" else stock_layout(), ["as_of"])
+    rows = boards.unionByName(ticks.where(F.col("kind") == kind).select(F.col("window_end").alias("as_of")),
+                              allowMissingColumns=True)
+    return rows.select(F.lit(JOB_OF[kind]).alias("job"), *schemas.TICK_REPORT.fieldNames()[1:])
 
 
 def window_stats_stream(spark: SparkSession, stream_dir: str, instruments: DataFrame, out_dir: str,
                         checkpoint_dir: str, boards_dir: str | None = None, date_from: _dt.date = D.SPAN_FROM,
-                        date_to: _dt.date = D.SPAN_TO, max_files_per_trigger: int = 1) -> None:
+                        date_to: _dt.date = D.SPAN_TO, max_bytes_per_trigger: int = BATCH_BYTES,
+                        compact_every: int = tables.COMPACT_EVERY) -> None:
     """Keep ETF and stock window statistics (and optionally the tick boards) current.
 
-    Per micro-batch: fold the batch into the per-candle-time table, find the
-    (window, figi) pairs whose candles it touched, recompute exactly those
-    from the stored candles, and upsert them.  With ``boards_dir``, the boards
-    of every revised tick are rebuilt from its stored statistics and replace
-    that tick's partition.
+    Per micro-batch: store its candles, find the (window, figi) pairs that
+    they touch, and recompute exactly those from all stored candles.  With
+    ``boards_dir``, the boards of every revised tick are rebuilt from its
+    stored statistics and replace that tick's boards.
     """
-    per_time = f"{out_dir}/_candles_by_time"
-    stats_dir = f"{out_dir}/stats"
-    inst = instruments.cache()
+    by_time, stats_dir = f"{out_dir}/candles_by_time", f"{out_dir}/stats"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = _merge_per_time(spark, per_time, batch).cache()
-        for kind in ("etf", "stock"):
-            touched = _touched_windows(staged.join(universe(inst, kind).select("figi"), "figi", "left_semi"),
-                                       kind, date_from, date_to).cache()
-            if touched.limit(1).count() == 0:
-                touched.unpersist()
-                continue
-            fresh = _window_stats_for(spark, per_time, inst, kind, touched, date_from, date_to)
-            fresh = fresh.withColumn("window_month", F.date_format(utc_date("window_end"), "yyyy-MM"))
-            replace_rows(spark, stats_dir, fresh, ["kind", "window_end", "figi"], ["kind", "window_month"],
-                         WINDOW_STATS_DDL)
-            if boards_dir:
-                _rebuild_boards(spark, stats_dir, boards_dir, kind, touched)
-            touched.unpersist()
-        staged.unpersist()
-
-    _run(candle_stream(spark, stream_dir, max_files_per_trigger), handle, checkpoint_dir)
+        tables.add_batch(windows.per_candle_time(batch), by_time, batch_id)
+        arrived = tables.read_batch(spark, by_time, schemas.CANDLES_BY_TIME, batch_id)
+        stored = tables.read_rows(spark, by_time, schemas.CANDLES_BY_TIME)
+        revised = [_revised_stats(arrived, stored, instruments, kind, date_from, date_to) for kind in SPECS]
+        tables.add_batch(reduce(DataFrame.unionByName, revised), stats_dir, batch_id)
+        kept = [(by_time, schemas.CANDLES_BY_TIME, _latest_by_time, ["time", "figi"]),
+                (stats_dir, schemas.WINDOW_STATS, _newest_stats, ["window_end", "figi"])]
+        if boards_dir:
+            ticks = tables.read_batch(spark, stats_dir, schemas.WINDOW_STATS, batch_id).select("kind", "window_end").distinct()
+            stats = _newest_stats(tables.read_rows(spark, stats_dir, schemas.WINDOW_STATS))
+            boards = [_revised_boards(ticks, stats, kind) for kind in SPECS]
+            tables.add_batch(reduce(DataFrame.unionByName, boards), boards_dir, batch_id)
+            kept.append((boards_dir, schemas.TICK_REPORT, _newest_boards, ["as_of", "job"]))
+        if (batch_id + 1) % compact_every == 0:
+            for path, schema, pick, cluster_by in kept:
+                tables.compact(spark, path, schema, batch_id, pick, cluster_by)
+
+    _run(candle_stream(spark, stream_dir, max_bytes_per_trigger), handle, checkpoint_dir)
 
 
 def read_window_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(WINDOW_STATS_DDL).parquet(f"{out_dir}/stats").select(*WINDOW_COLUMNS)
-
-
-def _rebuild_boards(spark: SparkSession, stats_dir: str, boards_dir: str, kind: str, touched: DataFrame) -> None:
-    ticks = touched.select("window_end").distinct()
-    stats = (spark.read.schema(WINDOW_STATS_DDL).parquet(stats_dir)
-             .where(F.col("kind") == kind).join(F.broadcast(ticks), "window_end", "left_semi"))
-    layout = etf_layout() if kind == "etf" else stock_layout()
-    boards = build_boards(stats.withColumnRenamed("window_end", "as_of"), layout, ["as_of"])
-    rows = boards.select(F.lit(JOB_OF[kind]).alias("job"), *boards.columns).withColumn("tick_date", utc_date("as_of"))
-    replace_partitions(spark, boards_dir, rows, ["job", "tick_date"], ["board_no", "rank"])
+    """The window statistics that ``window_stats_stream`` keeps."""
+    stored = tables.read_rows(spark, f"{out_dir}/stats", schemas.WINDOW_STATS)
+    return _newest_stats(stored).select(*schemas.WINDOW_STATS.fieldNames())
 
 
 def read_stream_boards(spark: SparkSession, boards_dir: str) -> DataFrame:
-    schema = schemas.with_field(schemas.TICK_REPORT, "tick_date", "date")
-    return sinks.read_back(spark, boards_dir, schema).select(*schemas.TICK_REPORT.fieldNames())
+    """The boards that ``window_stats_stream`` keeps, each tick as last rebuilt."""
+    stored = tables.read_rows(spark, boards_dir, schemas.TICK_REPORT)
+    return _newest_boards(stored).where(F.col("board_no").isNotNull()).select(*schemas.TICK_REPORT.fieldNames())
 
 
 # ---- watermarked windows: emitted once, late rows dropped ---------------------------------
 
 def watermarked_window_stats(spark: SparkSession, stream_dir: str, instruments: DataFrame, kind: str,
                              out_dir: str, checkpoint_dir: str, delay: str = "1 day",
-                             max_files_per_trigger: int = 1, state_partitions: int | None = None) -> None:
+                             max_bytes_per_trigger: int = BATCH_BYTES, state_partitions: int | None = None) -> None:
     """Window statistics with an event-time watermark, in append mode.
 
-    A window's state is its deliveries (bounded by its days and their
-    redeliveries); it is emitted once, when the watermark passes the window's
+    A window's state is one delivery per day, the latest, however often the
+    feed repeats it.  The window is emitted once, when the watermark passes its
     end, and dropped.  Candles arriving behind the watermark are discarded.
     """
     spec = SPECS[kind]
     uni = universe(instruments, kind)
-    rows = (candle_stream(spark, stream_dir, max_files_per_trigger)
+    rows = (candle_stream(spark, stream_dir, max_bytes_per_trigger)
             .where(F.col("resolution") == "day")
             .join(uni.select("figi"), "figi", "left_semi")
-            .withColumn("c", F.when(F.isnan("c"), F.lit(None).cast("double")).otherwise(F.col("c")))
+            .withColumn("c", nan_to_null("c"))
             .withWatermark("time", delay))
     w = F.window("time", f"{spec['window_days']} days", spec["slide"], spec["offset"])
-    point = F.struct(utc_date("time").alias("dt"), (-F.unix_micros("fetched_at")).alias("neg_fetched"),
-                     (-F.col("load_id")).alias("neg_load"), F.col("c").alias("c"))
-    agg = rows.groupBy(w.alias("w"), "figi").agg(F.collect_list(point).alias("points"))
-    days = with_latest_per_day(agg, "points", "days").withColumn("closes", F.transform("days", lambda p: p["c"]))
-    stats = with_closes_stats(days.where(F.size("closes") > 1), "closes")
+    latest = F.max(F.struct("fetched_at", "load_id", "c"))["c"]
+    days = rows.groupBy(w.alias("w"), "figi", utc_date("time").alias("dt")).agg(latest.alias("c"))
+    series = days.groupBy("w", "figi").agg(F.array_sort(F.collect_list(F.struct("dt", "c"))).alias("days"))
+    closes = series.withColumn("closes", F.transform("days", lambda p: p["c"]))
+    stats = with_closes_stats(closes.where(F.size("closes") > 1), "closes")
     out = stats.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "figi",
                        "std_incr_rate", "total_incr", "count")
     writer = (out.writeStream.format("parquet").outputMode("append")

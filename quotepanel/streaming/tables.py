@@ -1,62 +1,83 @@
-"""Partitioned Parquet tables updated by micro-batches.
-
-Each update reads only the partitions a batch touches, merges, checkpoints
-the merged rows to the shared checkpoint folder (so the write never reads
-what it replaces) and overwrites exactly those partitions.  Merges are
-idempotent, so a micro-batch replayed after a failure changes nothing.
+"""Tables that micro-batches keep current without touching what is stored.
+
+Every micro-batch adds one folder of its own, ``batches/batch=N``, and readers
+pick the newest row of each key.  A replay after a failure writes the same
+folder again with the same rows, so a stop at any point loses nothing.
+``compact`` writes what readers pick into a new folder, ``versions/upto=N``;
+readers then take that version and the batches after it.  Nothing is removed:
+a reader may still be on an older version, and how long to keep those is the
+owner's choice.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quotepanel.session import checkpoint_root
-from quotepanel.sources import sinks
+from quotepanel import schemas
 
+COMPACT_EVERY = 100  # micro-batches
 
-ROWS_PER_TASK = 1_000_000
-PARTITIONS_PER_TASK = 64
 
+def _folder(spark: SparkSession, path: str):
+    """The file system and the path object of a folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
-def write_tasks(spark: SparkSession, rows: DataFrame, partition_by) -> int:
-    """Tasks for writing materialised rows: enough for their size and partition count.
 
-    ``rows`` is a checkpoint, so counting it reads files, not the plan.
-    """
-    n_rows, n_parts = rows.agg(F.count(F.lit(1)), F.countDistinct(*partition_by)).first()
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(-(-n_rows // ROWS_PER_TASK), -(-n_parts // PARTITIONS_PER_TASK), 1)
-    return min(cap, wanted)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, folder = _folder(spark, path)
+    return fs.exists(folder) and len(fs.listStatus(folder)) > 0
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
-
-
-def replace_rows(spark: SparkSession, path: str, updates: DataFrame, keys, partition_by, schema) -> None:
-    """Upsert: rows of ``updates`` replace stored rows with the same keys."""
-    checkpoint_root(spark)
-    cluster = [k for k in keys if k not in partition_by]
-    if not table_exists(spark, path):
-        staged = updates.checkpoint(eager=True)
-        sinks.write_partitions(staged, path, partition_by, cluster, write_tasks(spark, staged, partition_by))
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The last batch that a finished version covers, -1 without one."""
+    fs, folder = _folder(spark, f"{path}/versions")
+    if not fs.exists(folder):
+        return -1
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    finished = [name for name in names if fs.exists(_folder(spark, f"{path}/versions/{name}/_SUCCESS")[1])]
+    return max((int(name.removeprefix("upto=")) for name in finished), default=-1)
+
+
+def add_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store the rows of one micro-batch; again for the same batch changes nothing."""
+    rows.write.mode("overwrite").parquet(f"{path}/batches/batch={batch_id}")
+
+
+def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows that one micro-batch stored."""
+    return spark.read.schema(schema).parquet(f"{path}/batches/batch={batch_id}")
+
+
+def read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All stored rows with the ``batch`` that brought them: the newest version and the batches after it."""
+    numbered = schemas.with_field(schema, "batch", "bigint")
+    if not table_exists(spark, f"{path}/batches"):
+        return spark.createDataFrame([], numbered)
+    upto = newest_version(spark, path)
+    recent = spark.read.schema(numbered).parquet(f"{path}/batches").where(F.col("batch") > upto)
+    if upto < 0:
+        return recent
+    return spark.read.schema(numbered).parquet(f"{path}/versions/upto={upto}").unionByName(recent)
+
+
+def compact(spark: SparkSession, path: str, schema: StructType, batch_id: int,
+            pick: Callable[[DataFrame], DataFrame], cluster_by) -> None:
+    """Write the rows that ``pick`` keeps as a new version, once ``batch_id`` is the last batch stored.
+
+    Rows are laid out by ``cluster_by``, so that scans of a range skip files.
+    """
+    if newest_version(spark, path) >= batch_id:  # a replay of a batch that was compacted before
         return
-    touched = updates.select(*partition_by).distinct()
-    current = sinks.read_back(spark, path, schema).join(F.broadcast(touched), list(partition_by), "left_semi")
-    kept = current.join(updates.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
-    sinks.write_partitions(merged, path, partition_by, cluster, write_tasks(spark, merged, partition_by))
-
-
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_by, cluster_by) -> None:
-    """Overwrite the partitions present in ``rows`` with exactly those rows."""
-    checkpoint_root(spark)
-    staged = rows.checkpoint(eager=True)
-    sinks.write_partitions(staged, path, partition_by, cluster_by, write_tasks(spark, staged, partition_by))
+    kept = pick(read_rows(spark, path, schema)).select(*schema.fieldNames(), F.lit(batch_id).cast("long").alias("batch"))
+    kept.repartitionByRange(*cluster_by).write.mode("overwrite").parquet(f"{path}/versions/upto={batch_id}")
+
+
+def newest(rows: DataFrame, keys) -> DataFrame:
+    """The rows that the last batch to write a key brought for it."""
+    last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return rows.join(last, [*keys, "batch"], "left_semi")
