@@ -21,13 +21,18 @@ PRICE_COLUMNS = ("o", "h", "l", "c")
 CLEAN_COLUMNS = ("figi", "dt", "time", "o", "h", "l", "c", "v", "load_id", "fetched_at")
 
 
-def day_rows(candles: DataFrame) -> DataFrame:
-    """Day-resolution deliveries with their UTC date and NaN prices as NULL."""
-    out = candles.where(F.col("resolution") == DAY)
+def rows_of_resolution(candles: DataFrame, resolution: str) -> DataFrame:
+    """Deliveries of one resolution with NaN prices as NULL."""
+    out = candles.where(F.col("resolution") == resolution)
     for c in PRICE_COLUMNS:
         if c in out.columns:
             out = out.withColumn(c, nan_to_null(c))
-    return out.withColumn("dt", utc_date("time"))
+    return out
+
+
+def day_rows(candles: DataFrame) -> DataFrame:
+    """Day-resolution deliveries with their UTC date and NaN prices as NULL."""
+    return rows_of_resolution(candles, DAY).withColumn("dt", utc_date("time"))
 
 
 def latest_delivery(rows: DataFrame, keys, payload) -> DataFrame:
@@ -76,3 +81,39 @@ def distinct_days(day_candles: DataFrame) -> DataFrame:
     """(figi, days) where days counts the distinct UTC dates of its day candles."""
     return (day_candles.select("figi", "dt").distinct()
             .groupBy("figi").agg(F.count(F.lit(1)).alias("days")))
+
+
+def with_faults(daily: DataFrame) -> DataFrame:
+    """Add ``reasons``: why a clean daily candle cannot be right, in alphabetical order; empty for a sound one."""
+    o, h, l, c, v = (F.col(name) for name in (*PRICE_COLUMNS, "v"))
+    faults = {
+        "bad volume": v.isNull() | (v < 0),
+        "missing price": o.isNull() | h.isNull() | l.isNull() | c.isNull(),
+        "outside range": (o > h) | (o < l) | (c > h) | (c < l) | (l > h),
+        "price not positive": F.least(o, h, l, c) <= 0,
+    }
+    return daily.withColumn("reasons", F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in faults.items()])))
+
+
+def _instant(day) -> F.Column:
+    """The first instant of a date in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
+
+
+def rollup(candles: DataFrame) -> DataFrame:
+    """Hourly candles from trusted minute candles, weekly and monthly ones from trusted day candles.
+
+    Trusted candles are labelled with their periods and combined map-side, so
+    an instrument sends one row per period and task across the network.
+    """
+    values = [*PRICE_COLUMNS, "v"]
+    minutes = latest_delivery(rows_of_resolution(candles, "1min"), ["figi", "time"], values)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("time") / 3600) * 3600)
+    hourly = minutes.select("figi", "time", *values, F.lit("hour").alias("period"), hour.alias("period_start"))
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), _instant(F.trunc("dt", p)).alias("period_start")) for p in ("week", "month")])
+    daily = trusted_day_candles(candles).select("figi", "time", *values, F.inline(periods))
+    first = F.min_by("o", F.when(F.col("o").isNotNull(), F.col("time")))
+    last = F.max_by("c", F.when(F.col("c").isNotNull(), F.col("time")))
+    return hourly.unionByName(daily).groupBy("figi", "period", "period_start").agg(
+        first.alias("o"), F.max("h").alias("h"), F.min("l").alias("l"), last.alias("c"),
+        F.sum("v").alias("v"), F.count(F.lit(1)).alias("candles"))

@@ -68,3 +68,26 @@ def cumulative_growth(prices: DataFrame) -> DataFrame:
     rated = with_incr_rate(prices)
     w = Window.partitionBy("figi").orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rated.select("figi", "dt", "closed", "incr_rate", null_if_nan(F.product("incr_rate").over(w)).alias("cum_incr"))
+
+
+def max_drawdown(prices: DataFrame) -> DataFrame:
+    """The deepest fall of every figi from an earlier high, with its peak, trough and recovery days.
+
+    Only finite closes above 0 count.  Drawdowns are compared rounded to 9
+    places, ties go to the earliest day; a figi that never fell has 0 and no
+    dates.  All steps share one partitioning by figi.
+    """
+    so_far = Window.partitionBy("figi").orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    high = F.max("closed").over(so_far)
+    falls = (prices.where((F.col("closed") > 0) & (F.col("closed") < F.lit(INF))).withColumn("high", high)
+             .withColumn("peak_dt", F.max(F.when(F.col("closed") == F.col("high"), F.col("dt"))).over(so_far))
+             .withColumn("fall", 1 - F.col("closed") / F.col("high")))
+    deepest = F.max(F.struct(F.round("fall", 9).alias("rounded"), (-F.unix_date("dt")).alias("_earliest"),
+                             "fall", "peak_dt", F.col("dt").alias("trough_dt"), "high")).over(Window.partitionBy("figi"))
+    recovered = (F.col("dt") > F.col("worst.trough_dt")) & (F.col("closed") >= F.col("worst.high"))
+    found = falls.withColumn("worst", deepest).groupBy("figi", "name", "currency").agg(
+        F.first("worst").alias("worst"), F.min(F.when(recovered, F.col("dt"))).alias("recovered_dt"))
+    fell = F.col("worst.rounded") > 0
+    return found.select("figi", "name", "currency", F.when(fell, F.col("worst.fall")).otherwise(0.0).alias("max_drawdown"),
+                        *[F.when(fell, F.col(c)).alias(c.removeprefix("worst."))
+                          for c in ("worst.peak_dt", "worst.trough_dt", "recovered_dt")])

@@ -43,6 +43,21 @@ def windowed_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag,
     return latest_per_window_day(tag(wanted), keys)
 
 
+def known_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag, keys) -> DataFrame:
+    """``windowed_closes`` from only the deliveries that had arrived before each window's end.
+
+    A delivery of a candle stands from its arrival until the next one's, so
+    each window still gets one delivery per candle, however often it came.
+    """
+    figis = universe(instruments, kind).select("figi")
+    rows = day_rows(candles).select("figi", "time", "dt", "c", "fetched_at", "load_id").join(figis, "figi", "left_semi")
+    arrivals = Window.partitionBy("figi", "time").orderBy("fetched_at", "load_id", "c")
+    tagged = tag(rows.distinct().withColumn("_replaced", F.lead("fetched_at").over(arrivals)))
+    standing = (F.col("fetched_at") < F.col("window_end")) & (
+        F.col("_replaced").isNull() | (F.col("_replaced") >= F.col("window_end")))
+    return latest_per_window_day(tagged.where(standing), keys)
+
+
 def latest_per_window_day(tagged: DataFrame, keys) -> DataFrame:
     """(keys..., figi, dt, closed): each day of a window once, by the latest delivery the window holds."""
     latest = Window.partitionBy(*keys, "figi", "dt").orderBy(F.col("fetched_at").desc(), F.col("load_id").desc())

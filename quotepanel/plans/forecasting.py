@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quotepanel import schemas
 from quotepanel.operators import forecast, history, split, universe
@@ -188,3 +189,31 @@ def forecast_holdout_error_job(spark: SparkSession, source_dir: str, as_of: _dt.
         F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae_full"),
         F.avg(F.abs(F.col("y") - line)).alias("mae_trend")).withColumn(
         "full_beats_trend", F.col("mae_full") < F.col("mae_trend"))
+
+
+def forecast_cross_validation_job(spark: SparkSession, source_dir: str, kind: str = "stock",
+                                  as_of: _dt.datetime = D.STOCK_AS_OF, days: int = D.FORECAST_DAYS,
+                                  initial: int = 730, period: int = 180, horizon: int = 90) -> DataFrame:
+    """Every instrument refitted at several past cutoffs, with predictions for the days that followed each."""
+    series = _prices(spark, source_dir, kind, as_of, days).where(F.col("closed").isNotNull()).select(
+        "figi", F.col("dt").alias("ds"), F.col("closed").alias("y"))
+    return cross_validate(spark, series, initial, period, horizon)
+
+
+def cross_validate(spark: SparkSession, series: DataFrame, initial: int, period: int, horizon: int) -> DataFrame:
+    """Predictions of (figi, ds, y) rows from models that saw only the days up to a cutoff.
+
+    Cutoffs run back from ``horizon`` days before a series' end, ``period``
+    days apart, while ``initial`` days precede them.  Each (figi, cutoff) is
+    fitted as a series of its own.
+    """
+    whole = Window.partitionBy("figi")
+    room = F.datediff(F.max("ds").over(whole), F.min("ds").over(whole)) - F.lit(horizon + initial)
+    steps = F.when(room >= 0, F.sequence(F.lit(0), F.greatest(F.floor(room / period), F.lit(0)).cast("int")))
+    dealt = (series.withColumn("_last", F.max("ds").over(whole)).withColumn("_steps", steps).withColumn("_step", F.explode("_steps"))
+             .withColumn("cutoff", F.date_sub("_last", F.lit(horizon) + F.col("_step") * period))
+             .where(F.col("ds") <= F.date_add("cutoff", horizon))
+             .select(F.concat_ws(" ", "cutoff", "figi").alias("figi"), "cutoff", F.col("figi").alias("_figi"), "ds", "y"))
+    models = _stored_models(spark, dealt.where(F.col("ds") <= F.col("cutoff")).select("figi", "ds", "y"))
+    return forecast.predict(dealt.where(F.col("ds") > F.col("cutoff")), models).select(
+        F.col("_figi").alias("figi"), "cutoff", "ds", "y", "yhat", "yhat_lower", "yhat_upper")

@@ -181,3 +181,9 @@ def prices_csv_export_job(spark: SparkSession, source_dir: str, kind: str = "etf
     target = target_dir or scratch_dir(spark, "prices-csv")
     csv_export.write_prices_csv(prices(spark, source_dir, kind, as_of, days), target)
     return csv_export.read_prices_csv(spark, target)
+
+
+def max_drawdown_job(spark: SparkSession, source_dir: str, kind: str = "etf") -> DataFrame:
+    """Worst loss an investor could have sat through in each instrument, over its whole history."""
+    return returns.max_drawdown(history.universe_closes(
+        tables.instruments(spark, source_dir), tables.candles(spark, source_dir), kind))

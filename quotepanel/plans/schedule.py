@@ -34,27 +34,28 @@ JOBS = {
 
 def scheduled_stats(instruments: DataFrame, candles: DataFrame, kind: str,
                     date_from: _dt.date = D.SPAN_FROM, date_to: _dt.date = D.SPAN_TO,
-                    only_ticks: DataFrame | None = None) -> DataFrame:
+                    only_ticks: DataFrame | None = None, closes_of=windows.windowed_closes) -> DataFrame:
     """period_stats of every tick of a job's calendar, keyed by its window.
 
-    ``only_ticks`` (a column ``tick``) restricts the work to some ticks.
+    ``only_ticks`` (a column ``tick``) restricts the work to some ticks;
+    ``closes_of`` picks the deliveries that a window sees.
     """
     _, spec = JOBS[kind]
     tag = windows.sliding_ticks(spec["window_days"], spec["slide"], spec["offset"], date_from, date_to)
     span = calendar.tick_list(date_from, date_to, spec)
-    if not span:
-        candles = candles.where(F.lit(False))
-    else:
-        # Only candles inside some tick's window can matter; the bounds reach the scan.
-        earliest = span[0] - _dt.timedelta(days=spec["window_days"])
-        candles = candles.where((F.col("time") >= F.lit(earliest)) & (F.col("time") < F.lit(span[-1])))
     if only_ticks is not None:
-        base_tag = tag
+        wanted = F.broadcast(only_ticks.select(F.col("tick").alias("window_end")))
+        every_tick, ends = tag, only_ticks.agg(F.min("tick"), F.max("tick")).first()
+        span = [] if ends[0] is None else [end.astimezone(D.UTC) for end in ends]
 
         def tag(df):
-            return base_tag(df).join(F.broadcast(only_ticks.select(F.col("tick").alias("window_end"))),
-                                     "window_end", "left_semi")
-    closes = windows.windowed_closes(instruments, candles, kind, tag, ["window_start", "window_end"])
+            return every_tick(df).join(wanted, "window_end", "left_semi")
+    if span:  # only candles inside some tick's window can matter; the bounds reach the scan
+        earliest = span[0] - _dt.timedelta(days=spec["window_days"])
+        candles = candles.where((F.col("time") >= F.lit(earliest)) & (F.col("time") < F.lit(span[-1])))
+    else:
+        candles = candles.where(F.lit(False))
+    closes = closes_of(instruments, candles, kind, tag, ["window_start", "window_end"])
     return windows.windowed_stats(closes, ["window_start", "window_end"], instruments, kind).select(*WINDOW_COLUMNS)
 
 

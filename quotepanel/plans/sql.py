@@ -449,3 +449,61 @@ STATEMENTS: dict[str, str] = {
                   "CASE WHEN count(*) >= 2 THEN regr_intercept(closed, CAST(dt - origin AS DOUBLE)) END AS intercept FROM o GROUP BY figi, origin"),
 }
 STATEMENTS.update(_steps())
+
+
+VALUES = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in "ohlc")
+
+STATEMENTS["candle_quarantine"] = f"""
+WITH {trusted_cte()},
+broken AS (
+    SELECT figi, dt, load_id, 'bad volume' AS reason FROM best WHERE v IS NULL OR v < 0
+    UNION ALL SELECT figi, dt, load_id, 'missing price' FROM best WHERE o IS NULL OR h IS NULL OR l IS NULL OR c IS NULL
+    UNION ALL SELECT figi, dt, load_id, 'outside range' FROM best WHERE o > h OR c > h OR o < l OR c < l OR l > h
+    UNION ALL SELECT figi, dt, load_id, 'price not positive' FROM best WHERE o <= 0 OR h <= 0 OR l <= 0 OR c <= 0)
+SELECT figi, dt, load_id, list(reason ORDER BY reason) AS reasons FROM broken GROUP BY figi, dt, load_id
+"""
+
+STATEMENTS["candle_rollup"] = f"""
+WITH {trusted_cte()},
+minutes AS (
+    SELECT figi, time, {VALUES}, v FROM candles WHERE resolution = '1min'
+    QUALIFY row_number() OVER (PARTITION BY figi, time ORDER BY fetched_at DESC, load_id DESC) = 1),
+labelled AS (
+    SELECT figi, 'hour' AS period, date_trunc('hour', timezone('UTC', time)) AS period_start, time, o, h, l, c, v FROM minutes
+    UNION ALL SELECT figi, 'week', CAST(date_trunc('week', dt) AS TIMESTAMP), time, o, h, l, c, v FROM best
+    UNION ALL SELECT figi, 'month', CAST(date_trunc('month', dt) AS TIMESTAMP), time, o, h, l, c, v FROM best)
+SELECT figi, period, period_start, arg_min(o, time) FILTER (WHERE o IS NOT NULL) AS o, max(h) AS h, min(l) AS l,
+    arg_max(c, time) FILTER (WHERE c IS NOT NULL) AS c, CAST(sum(v) AS BIGINT) AS v, count(*) AS candles
+FROM labelled GROUP BY figi, period, period_start
+"""
+
+STATEMENTS["max_drawdown"] = f"""
+WITH {universe_cte('etf')}, {trusted_cte()},
+p AS (SELECT figi, name, currency, dt, c FROM best JOIN uni USING (figi) WHERE c > 0 AND c < {INF}),
+d AS (SELECT *, max(c) OVER (PARTITION BY figi ORDER BY dt) AS high FROM p),
+trough AS (
+    SELECT figi, name, currency, dt AS trough_dt, high, 1 - c / high AS fall FROM d
+    QUALIFY row_number() OVER (PARTITION BY figi ORDER BY round(1 - c / high, 9) DESC, dt) = 1)
+SELECT figi, name, currency, CASE WHEN round(fall, 9) > 0 THEN fall ELSE 0 END AS max_drawdown,
+    CASE WHEN round(fall, 9) > 0 THEN (SELECT max(dt) FROM p WHERE p.figi = t.figi AND p.dt < t.trough_dt AND p.c = t.high) END AS peak_dt,
+    CASE WHEN round(fall, 9) > 0 THEN trough_dt END AS trough_dt,
+    CASE WHEN round(fall, 9) > 0 THEN (SELECT min(dt) FROM p WHERE p.figi = t.figi AND p.dt > t.trough_dt AND p.c >= t.high) END AS recovered_dt
+FROM trough t
+"""
+
+STATEMENTS["board_backtest"] = f"""
+WITH {TICK_BOARDS_CTES}, {trusted_cte(name="whole")},
+price AS (SELECT figi, time, c AS price FROM whole WHERE c > 0 AND c < {INF}),
+listed AS (
+    SELECT 'etf_stats_job' AS job, figi, currency, window_end AS as_of, window_end + INTERVAL 7 DAY AS until FROM stats
+    UNION ALL SELECT 'stocks_stats_job', figi, currency, window_end, window_end + INTERVAL 1 DAY FROM sstats),
+bought AS (SELECT listed.*, price.price AS paid FROM listed ASOF LEFT JOIN price ON listed.figi = price.figi AND listed.as_of > price.time),
+growth AS (SELECT bought.*, price.price / paid AS growth FROM bought ASOF LEFT JOIN price ON bought.figi = price.figi AND bought.until > price.time),
+market AS (SELECT job, as_of, currency, avg(growth) AS market_growth FROM growth GROUP BY ALL),
+board AS (
+    SELECT b.job, b.caption, b.as_of, b.currency, count(g.growth) AS members, avg(g.growth) AS board_growth
+    FROM tick_boards b LEFT JOIN growth g ON b.job = g.job AND b.as_of = g.as_of AND b.figi = g.figi GROUP BY ALL)
+SELECT job, caption, timezone('UTC', as_of) AS as_of, members, board_growth, market_growth,
+    product(coalesce(board_growth, 1)) OVER (PARTITION BY job, caption ORDER BY as_of) AS value
+FROM board LEFT JOIN market USING (job, as_of, currency)
+"""

@@ -83,9 +83,9 @@ def _revised_stats(arrived: DataFrame, stored: DataFrame, instruments: DataFrame
     tag = windows.sliding_ticks(spec["window_days"], spec["slide"], spec["offset"], date_from, date_to)
     ours = arrived.select("figi", "time").join(universe(instruments, kind).select("figi"), "figi", "left_semi")
     touched = tag(ours).select(*WINDOW, "figi").distinct()
-    reach = F.expr(f"INTERVAL {24 * spec['window_days']} HOURS")
-    span = ours.agg((F.min("time") - reach).alias("_from"), (F.max("time") + reach).alias("_to")).first()
-    near = stored.where((F.col("time") >= F.lit(span["_from"])) & (F.col("time") <= F.lit(span["_to"])))
+    seconds, reach = F.unix_seconds("time"), 86400 * spec["window_days"]
+    span = ours.agg(F.min(seconds) - reach, F.max(seconds) + reach + 1).first()
+    near = stored.where(F.col("time").between(*[F.timestamp_seconds(F.lit(end).cast("long")) for end in span]))
     candles = _latest_by_time(near.join(ours.select("figi").distinct(), "figi", "left_semi"))
     closes = windows.latest_per_window_day(tag(candles).join(touched, [*WINDOW, "figi"], "left_semi"), WINDOW)
     stats = windows.windowed_stats(closes, WINDOW, instruments, kind)

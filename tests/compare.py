@@ -22,6 +22,8 @@ def duck(source_dir: str, statement: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.ndarray):
+        return v.tolist()
     if isinstance(v, float):
         if math.isnan(v):
             return None
