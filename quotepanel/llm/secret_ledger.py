@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotepanel.llm.shared import let, read, stored, text_of
+from quotepanel.llm.shared import in_blocks, joined_spans, let, read, running, stored, text_of
 from quotepanel.session import scratch_dir
 from quotepanel.streaming.tables import table_exists
 
@@ -46,15 +46,14 @@ def _matches(text: Column, kind_no: int, kind: str) -> Column:
     def located(found: Column) -> Column:
         pieces = F.split(text, pattern, -1)
         measured = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-        rows = F.arrays_zip(F.slice(pieces, F.lit(1), F.size(found)).alias("gap"), found.alias("all"), measured.alias("part"))
-        walk = F.aggregate(
-            rows, F.struct(F.lit(0).alias("at"), F.array().cast(FINDINGS).alias("out")),
-            lambda a, r: let(a["at"] + F.length(r["gap"]), lambda start: F.struct(
-                (start + F.length(r["all"])).alias("at"),
-                F.when(F.length(r["part"]) < least, a["out"]).otherwise(F.concat(a["out"], F.array(F.struct(
-                    start.alias("start"), F.lit(kind_no).alias("kind_no"),
-                    (start + F.length(r["all"])).alias("end"), F.lit(kind).alias("kind"))))).alias("out"))))
-        return walk["out"]
+        rows = F.arrays_zip(F.transform(F.slice(pieces, F.lit(1), F.size(found)), F.length).alias("gap"),
+                            F.transform(found, F.length).alias("all"), F.transform(measured, F.length).alias("part"))
+        return let(rows, lambda rows: let(
+            running(F.transform(rows, lambda r: r["gap"] + r["all"]), lambda a, b: a + b), lambda ends: F.transform(
+                F.filter(F.transform(rows, lambda r, i: F.struct(r["all"].alias("all"), r["part"].alias("part"), F.get(ends, i).alias("end"))),
+                         lambda r: r["part"] >= least),
+                lambda r: F.struct((r["end"] - r["all"]).alias("start"), F.lit(kind_no).alias("kind_no"), r["end"].alias("end"),
+                                   F.lit(kind).alias("kind")))))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                lambda found: F.when(F.size(found) == 0, F.array().cast(FINDINGS)).otherwise(located(found)))
@@ -94,16 +93,22 @@ def scan(docs: DataFrame, text: str = "text", ledger: str | None = None, rule_ve
 
 def redact(docs: DataFrame, text: str = "text", ledger: str | None = None, mark: str = "[REDACTED]") -> DataFrame:
     """``docs`` with ``mark`` in place of every finding; those that overlap or meet get one. Other texts stay as they are."""
-    def cut(findings: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-        walk = F.aggregate(findings, start, lambda a, x: F.struct(
-            F.greatest(a["at"], x["end"]).alias("at"),
-            F.when((x["start"] > a["at"]) | (F.size(a["out"]) == 0), F.concat(a["out"], F.array(
-                F.substring(F.col(text), a["at"] + 1, x["start"] - a["at"]), F.lit(mark)))).otherwise(a["out"]).alias("out")))
-        return let(walk, lambda w: F.concat(F.array_join(w["out"], ""), F.substring(F.col(text), w["at"] + 1, F.length(text))))
+    def without(body: Column, gaps: Column) -> Column:
+        """The text of the gaps, each with a mark behind it; places are looked up in a short part of the text at a time."""
+        def part(block: Column) -> Column:
+            first, last = F.get(block, 0)["start"], F.get(block, F.size(block) - 1)["end"]
+            return let(F.substring(body, first + 1, last - first), lambda own: F.array_join(F.transform(
+                block, lambda g: F.concat(F.substring(own, g["start"] - first + 1, g["end"] - g["start"]), F.lit(mark))), ""))
+        return F.array_join(F.transform(in_blocks(gaps), part), "")
+
+    def cut(spans: Column) -> Column:
+        gaps = F.transform(spans, lambda x, i: F.struct(
+            F.coalesce(F.get(spans, i - 1)["end"], F.lit(0)).alias("start"), x["start"].alias("end")))
+        rest = F.get(spans, F.size(spans) - 1)["end"]
+        return F.concat(without(F.col(text), gaps), F.substring(F.col(text), rest + 1, F.length(text)))
 
     found = scan(docs, text, ledger, keep_text=True)
-    return found.withColumn(text, F.when(F.size("findings") > 0, cut(F.col("findings"))).otherwise(F.col(text))).select(*docs.columns)
+    return found.withColumn(text, F.when(F.size("findings") > 0, let(joined_spans(F.col("findings")), cut)).otherwise(F.col(text))).select(*docs.columns)
 
 
 def _listed(findings: Column) -> Column:

@@ -14,6 +14,8 @@ from quotepanel.session import scratch_dir
 
 #: ASCII white space, as a Java character class: blank, tab, line feed, vertical tab, form feed, return.
 SPACES = "[ \\t\\n\\x0B\\f\\r]"
+#: Array elements that ``running`` and its users handle together.
+BLOCK = 256
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -38,6 +40,42 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def in_blocks(values: Column) -> Column:
+    """An array as an array of arrays of ``BLOCK`` elements; the last may be shorter, the only one of no elements is empty."""
+    return let(values, lambda v: F.transform(F.sequence(F.lit(0), F.greatest(F.size(v) - 1, F.lit(0)), F.lit(BLOCK)),
+                                             lambda at: F.slice(v, at + 1, F.lit(BLOCK))))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of the integers ``values``, what ``combine`` makes of all up to it (running sums, running maxima).
+
+    An array that grows by one element is copied each time, so each block is
+    worked out on its own and long arrays don't take quadratic time.
+    """
+    def after(before: Column, x: Column) -> Column:
+        return F.coalesce(combine(before, x), x)
+
+    def short(block: Column) -> Column:
+        return F.aggregate(block, F.array().cast("array<int>"),
+                           lambda out, x: F.concat(out, F.array(after(F.get(out, F.size(out) - 1), x))))
+
+    return let(F.transform(in_blocks(values), short), lambda blocks: let(
+        short(F.transform(blocks, lambda b: F.get(b, F.size(b) - 1))), lambda ends: F.flatten(
+            F.transform(blocks, lambda b, i: let(F.get(ends, i - 1), lambda before: F.transform(b, lambda x: after(before, x)))))))
+
+
+def joined_spans(spans: Column) -> Column:
+    """Spans (start, end) in order, joined where they overlap or meet."""
+    def joined(own: Column, ends: Column) -> Column:
+        firsts = F.filter(F.transform(own, lambda x, i: F.struct(x["start"].alias("start"), i.alias("i"))),
+                          lambda x: (x["i"] == 0) | (x["start"] > F.get(ends, x["i"] - 1)))
+        return let(firsts, lambda f: F.transform(f, lambda x, n: F.struct(
+            x["start"].alias("start"), F.get(ends, F.coalesce(F.get(f, n + 1)["i"], F.size(ends)) - 1).alias("end"))))
+
+    ordered = F.sort_array(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))))
+    return let(ordered, lambda own: let(running(F.transform(own, lambda x: x["end"]), F.greatest), lambda ends: joined(own, ends)))
+
+
 def text_of(column: str = "text") -> Column:
     """The text column as a string; a null counts as empty."""
     return F.coalesce(F.col(column), F.lit(""))
