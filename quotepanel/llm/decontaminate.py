@@ -5,9 +5,10 @@ automaton.  Each document's words stream through it; the automaton keeps the
 longest item passage that ends at the current word.  Where that reaches the
 window length (or a whole item that is shorter), the words it spans are hit.
 
-Items are taken in shards of ``SHARD_CHARS`` characters: each shard's automaton is
-all that the driver and a task hold at a time, and a document passes through
-one after another, so the benchmark may be of any size.
+Items are taken in shards of ``SHARD_CHARS`` characters, one pass over the texts
+for each.  A shard's automaton is all that the driver and a task hold at a
+time, and what a pass finds is stored before the next one, so the benchmark
+may be of any size.
 
 Null texts and items have no words and match nothing; repeated items each
 count under their own id, null ids are left out of the lists; repeated rows
@@ -16,13 +17,14 @@ each get their result; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotepanel.llm.shared import python_columns, read
+from quotepanel.llm.shared import joined_spans, python_columns, read, stored
 
 WINDOW = 13
 #: A document is contaminated if at least one word in so many is hit.
@@ -140,14 +142,16 @@ def _shards(items: DataFrame, id: str, text: str):
         yield [(row.id, words_of(row.text)) for row in rows]
 
 
-def _joined(spans: Column) -> Column:
-    """Spans in order, joined where they meet."""
-    return F.aggregate(F.sort_array(spans), F.array().cast(SPANS), lambda out, s: F.when(
-        (F.size(out) > 0) & (s["start"] <= F.get(out, F.size(out) - 1)["end"]),
-        F.concat(F.slice(out, F.lit(1), F.size(out) - 1), F.array(F.struct(
-            F.get(out, F.size(out) - 1)["start"].alias("start"),
-            F.greatest(F.get(out, F.size(out) - 1)["end"], s["end"]).alias("end")))))
-        .otherwise(F.concat(out, F.array(s))))
+def _search(texts: DataFrame, shard: list[tuple[str | None, list[bytes]]], text: str, window: int) -> DataFrame:
+    """``texts`` with n_words, hit_spans and item_ids from the items of one shard."""
+    automaton = texts.sparkSession.sparkContext.broadcast(ItemAutomaton(shard, window))
+
+    def compute(found):
+        rows = [(words, *automaton.value.match(words)) for words in map(words_of, found)]
+        return ([len(words) for words, _, _ in rows], [[{"start": a, "end": b} for a, b in spans] for _, spans, _ in rows],
+                [[x for x in names if x is not None] for _, _, names in rows])
+
+    return python_columns(texts, text, f"n_words long, hit_spans {SPANS}, item_ids array<string>", compute, keep_source=True)
 
 
 def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
@@ -158,22 +162,23 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     exclusive; ``item_ids`` the items, as sorted strings.  The text stays
     only if ``keep_text`` is set.
     """
-    context, made = docs.sparkSession.sparkContext, []
-    for no, shard in enumerate(_shards(items, item_id, item_text)):
-        automaton = context.broadcast(ItemAutomaton(shard, window))
-
-        def compute(texts, automaton=automaton):
-            rows = [(words, *automaton.value.match(words)) for words in map(words_of, texts)]
-            return ([len(words) for words, _, _ in rows], [[{"start": a, "end": b} for a, b in spans] for _, spans, _ in rows],
-                    [[x for x in found if x is not None] for _, _, found in rows])
-
-        made.append((f"_spans{no}", f"_items{no}"))
-        docs = python_columns(docs, text, f"n_words long, {made[-1][0]} {SPANS}, {made[-1][1]} array<string>", compute, keep_source=True)
-    spans, found = (F.flatten(F.array(*x)) if len(x) > 1 else F.col(x[0]) for x in zip(*made))
-    docs = docs if keep_text else docs.drop(text)
-    out = docs.withColumns({"hit_spans": _joined(spans) if len(made) > 1 else spans, "item_ids": F.sort_array(F.array_distinct(found))})
+    shards = _shards(items, item_id, item_text)
+    out = _search(docs, next(shards), text, window)
+    key = [F.xxhash64(F.lit(no), text).alias(f"_text{no}") for no in (0, 1)]
+    others = [stored(_search(docs.select(text), shard, text, window).where(F.size("hit_spans") > 0)
+                     .select(*key, F.col("hit_spans").alias("_spans"), F.col("item_ids").alias("_items"))
+                     .dropDuplicates(["_text0", "_text1"]), "benchmark-passages")
+              for shard in shards]
+    if others:
+        more = reduce(DataFrame.unionByName, others).groupBy("_text0", "_text1").agg(
+            F.flatten(F.collect_list("_spans")).alias("_spans"), F.flatten(F.collect_list("_items")).alias("_items"))
+        out = out.select("*", *key).join(more, ["_text0", "_text1"], "left").withColumns({
+            "hit_spans": F.when(F.col("_spans").isNull(), F.col("hit_spans")).otherwise(joined_spans(F.concat("hit_spans", "_spans"))),
+            "item_ids": F.concat("item_ids", F.coalesce("_items", F.array().cast("array<string>")))})
+        out = out.drop("_text0", "_text1", "_spans", "_items")
+    out = (out if keep_text else out.drop(text)).withColumn("item_ids", F.sort_array(F.array_distinct("item_ids")))
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    out = out.drop(*(x for pair in made for x in pair)).withColumn("n_hit", n_hit)
+    out = out.withColumn("n_hit", n_hit)
     return out.withColumn("contaminated", (F.col("n_hit") > 0) & (MAX_CLEAN_WORDS_PER_HIT * F.col("n_hit") >= F.col("n_words")))
 
 
