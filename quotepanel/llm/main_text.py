@@ -2,8 +2,9 @@
 
 A page becomes a tree of elements with blocks of text.  Parts that are never
 main text (menus, headers, footers, forms, scripts, reader comments and the
-like, told by tag, role or class name) are left out with all they hold.  The
-other blocks give points for their length and their commas, less for text
+like, told by tag, role or class name) are left out with all they hold.  Class
+names also describe layouts ("has-sidebar"), so a name never excludes an element
+that holds the page's article or most of its text.  The other blocks give points for their length and their commas, less for text
 inside links, to the elements around them, half as many with each level.
 The element with the most points holds the main text, together with those
 siblings that read like text or head it.
@@ -37,6 +38,10 @@ LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search d
 LEFT_OUT_NAMES = frozenset("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                            "disqus footer header masthead menu modal nav navbar navigation newsletter notice notification popup promo promoted related "
                            "replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Those of reader comments, which can be articles themselves and longer than the main text.
+COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+#: Reader comments follow more characters of text than this; what such a name stands on before them is a layout.
+LINE = 60
 #: Elements that class names can't exclude.
 WHOLE = frozenset(("html", "body", "main", "article"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
@@ -50,25 +55,87 @@ MAX_LINKED = 0.5
 
 
 class Page(HTMLParser):
-    """The elements of a page and its blocks of text, in page order."""
+    """The elements of a page and its pieces of text, in page order."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.out = ["#page"], [-1], [False]
         self.open, self.count = [0], Counter()
+        self.named: dict[int, tuple[int, bool]] = {}  # elements with a listed name: (pieces before it, named for comments)
+        self.pieces: list[tuple[int, str, bool]] = []  # (element, text, in a link)
+        self.ends: list[tuple[int, int]] = []  # (element, pieces up to its end) of each block
         self.blocks: list[tuple[int, str, int]] = []  # (element, text, characters in links)
-        self.parts: list[str] = []
-        self.linked = 0
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
+        if len(self.pieces) > (self.ends[-1][1] if self.ends else 0):
             at = self.open[-1]
             while self.tags[at] in INLINE:
                 at = self.parents[at]
-            self.blocks.append((at, text, min(self.linked, len(text))))
-        self.parts.clear()
-        self.linked = 0
+            self.ends.append((at, len(self.pieces)))
+
+    def finish(self) -> None:
+        """Close the page and make the blocks from all pieces that aren't left out."""
+        self.close()
+        self.end_block()
+        if self.named:
+            self._leave_out_named()
+        start = 0
+        for at, end in self.ends:
+            pieces = [x for x in self.pieces[start:end] if not self.out[x[0]]]
+            text = " ".join("".join(data for _, data, _ in pieces).split())
+            if text:
+                self.blocks.append((at, text, min(sum(len(data) for _, data, linked in pieces if linked), len(text))))
+            start = end
+
+    def _leave_out_named(self) -> None:
+        """Leave out the elements with a listed name, outer ones first, but not those around the main text.
+
+        Such an element stays if it holds a main element, an article longer
+        than the text ahead of it, or most of the text of a page that marks no
+        main text elsewhere.  Reader comments after the text always go.
+        """
+        count = len(self.tags)
+        comments = {at for at, (_, named) in self.named.items() if named}
+        text, article = [0] * count, [0] * count  # unlinked characters, and those of the longest article inside
+        main, title = [False] * count, [False] * count
+        for at, data, linked in self.pieces:
+            text[at] += 0 if linked else len(data.strip())
+        plain = text[:]  # without what is in reader comments
+        for at in range(count - 1, 0, -1):
+            up, tag = self.parents[at], self.tags[at]
+            if main[at] or title[at]:
+                comments.discard(at)
+            text[up] += text[at]
+            plain[up] += 0 if at in comments else plain[at]
+            article[up] = max(article[up], article[at], text[at] if tag == "article" else 0)
+            main[up] |= main[at] or tag == "main" and text[at] > 0
+            title[up] |= title[at] or tag == "h1" and text[at] > 0
+        inside = [""] * count  # the nearest main or article element
+        below_name = [False] * count
+        marked = False
+        for at in range(1, count):
+            up, tag = self.parents[at], self.tags[at]
+            inside[at] = tag if tag in ("main", "article") else inside[up]
+            below_name[at] = below_name[up] or at in self.named
+            marked |= inside[at] == tag and text[at] > 0 and not below_name[at]
+        total, ahead, seen = plain[0], 0, 0
+        for at in range(1, count):
+            up = self.parents[at]
+            self.out[at] |= self.out[up]
+            if self.out[at] or at not in self.named:
+                continue
+            before = self.named[at][0]
+            ahead += sum(len(data.strip()) for x, data, linked in self.pieces[seen:before]
+                         if not linked and not self.out[x] and self.tags[x] not in HEADINGS)
+            seen = before
+            late = ahead > LINE
+            most = 2 * text[at] > total + (text[at] if at in comments else 0) and not (late if inside[up] else marked)
+            own_article = article[at] > ahead and inside[up] != "article"
+            if main[at] or (most or own_article) and not (late and at in comments):
+                total += plain[at] if at in comments else 0
+                marked |= main[at] or own_article
+            else:
+                self.out[at] = True
 
     def _close_to(self, depth: int) -> None:
         for at in self.open[depth:]:
@@ -89,7 +156,7 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
-            self.parts.append(" ")
+            self.pieces.append((self.open[-1], " ", False))
         if tag in VOID:
             if tag == "hr":
                 self.end_block()
@@ -101,7 +168,9 @@ class Page(HTMLParser):
                 self._close(*CLOSES[tag])
         given = dict(attrs)
         names = re.split(r"[^a-z0-9]+", f"{given.get('class') or ''} {given.get('id') or ''}".lower())
-        out = tag in LEFT_OUT or (given.get("role") or "").lower() in LEFT_OUT_ROLES or tag not in WHOLE and not LEFT_OUT_NAMES.isdisjoint(names)
+        out = tag in LEFT_OUT or (given.get("role") or "").lower() in LEFT_OUT_ROLES
+        if tag not in WHOLE and not LEFT_OUT_NAMES.isdisjoint(names):
+            self.named[len(self.tags)] = len(self.pieces), not COMMENT_NAMES.isdisjoint(names)
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.out.append(self.out[self.open[-1]] or out)
@@ -119,9 +188,7 @@ class Page(HTMLParser):
 
     def handle_data(self, data):
         if not self.out[self.open[-1]]:
-            self.parts.append(data)
-            if self.count["a"]:
-                self.linked += len(data)
+            self.pieces.append((self.open[-1], data, self.count["a"] > 0))
 
 
 def _points(page: Page) -> tuple[dict[int, float], dict[int, list[int]]]:
@@ -168,8 +235,7 @@ def main_text(html: str | None) -> str:
     """The main text, one line per block; white space inside a block is one blank."""
     page = Page()
     page.feed(html or "")
-    page.close()
-    page.end_block()
+    page.finish()
     if not page.blocks:
         return ""
     kept = _main_elements(page)

@@ -26,6 +26,28 @@ def test_clutter_goes_and_the_text_stays():
     assert mt.main_text(f"<body>{CLUTTER}<h1>Title</h1><div>{body('div')}</div>{AFTER}</body>") == "Title\n" + wanted
 
 
+def test_layout_names_keep_the_text_they_hold():
+    wanted = "\n".join(TEXT).replace("\xa0", " ")
+    side = "<div class='sidebar'><p>Elsewhere, today, a short teaser.</p></div>"
+    for name in ("content-sidebar-wrap", "page has-sidebar", "with-comments"):
+        for tag in ("article", "main", "section"):
+            page = f"<body>{CLUTTER}<div class='{name}'><div id='no-banner'>{body(tag)}</div>{side}</div>{AFTER}</body>"
+            assert mt.main_text(page) == wanted, (name, tag)
+    assert mt.main_text(f"<body><div class='has-sidebar'>{body('article')}</div><div class='notice'>{'A long legal text, without end. ' * 30}</div>") == wanted
+
+
+def test_named_parts_stay_out_beside_the_text():
+    """Made-up reader comments and teasers, some longer than the text and articles themselves."""
+    wanted = "\n".join(TEXT).replace("\xa0", " ")
+    remarks = "<article class='comment'><p>I, for one, agree with all of this, and more.</p></article>" * 40
+    teaser = "<div class='related'><article><p>Another story, in short.</p></article></div>"
+    assert mt.main_text(f"<main>{body('div')}{teaser}<div id='comments'>{remarks}</div></main>") == wanted
+    assert mt.main_text(f"<div class='has-sidebar'>{body('div')}{teaser}<div id='comments'>{remarks}</div></div>") == wanted
+    assert mt.main_text(f"<article>{body('div')}{teaser}</article>") == wanted
+    assert mt.main_text(f"<div class='ad'>{'Buy, buy, buy! ' * 30}</div>{body('article')}") == wanted
+    assert mt.main_text("<p>Some words <span class='ad'>buy this</span> and others, to the end.</p>") == "Some words and others, to the end."
+
+
 def test_odd_pages():
     assert [mt.main_text(x) for x in (None, "", "   ", "<p></p>", "<nav>a</nav>", "plain &eacute; text", "<p>a</b></i></div>b")] == [
         "", "", "", "", "", "plain é text", "a\nb"]
