@@ -4,6 +4,7 @@ The benchmark's items, as lower-case words, go into one generalised suffix
 automaton.  Each document's words stream through it; the automaton keeps the
 longest item passage that ends at the current word.  Where that reaches the
 window length (or a whole item that is shorter), the words it spans are hit.
+``cut_passages`` removes hit passages over given limits from the texts.
 
 Items are taken in shards of ``SHARD_CHARS`` characters, one pass over the texts
 for each.  A shard's automaton is all that the driver and a task hold at a
@@ -17,6 +18,7 @@ each get their result; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from itertools import repeat
 
@@ -182,6 +184,32 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     return out.withColumn("contaminated", (F.col("n_hit") > 0) & (MAX_CLEAN_WORDS_PER_HIT * F.col("n_hit") >= F.col("n_words")))
 
 
+def cut_passages(found: DataFrame, max_words: int, max_share: float, text: str = "text") -> DataFrame:
+    """``found`` (from ``find_passages`` with ``keep_text``) without the passages over a limit in its texts, and with ``n_cut``, the words removed.
+
+    A passage goes if it has more than ``max_words`` words; all of a text's
+    passages go if they cover more than ``max_share`` of its words.  What stands
+    around them stays as it is, and a null text stays null.  The other columns,
+    ``hit_spans`` too, still describe the text before.
+    """
+    def cut(texts, spans, hits, totals):
+        out, removed = [], []
+        for t, own, n_hit, n_words in zip(texts, spans, hits, totals):
+            gone = own if n_hit > max_share * n_words else [x for x in own if x["end"] - x["start"] > max_words]
+            if gone:
+                body, kept, at = t.encode(), [], 0
+                places = [m.span() for m in re.finditer(rb"[^ ]+", body.translate(FOLD))]
+                for x in gone:
+                    kept.append(body[at:places[x["start"]][0]])
+                    at = places[x["end"] - 1][1]
+                t = b"".join([*kept, body[at:]]).decode()
+            out.append(t)
+            removed.append(sum(x["end"] - x["start"] for x in gone))
+        return out, removed
+
+    return python_columns(found, (text, "hit_spans", "n_hit", "n_words"), f"`{text}` string, n_cut long", cut, keep_source=True).select(*found.columns, "n_cut")
+
+
 def contamination_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document stands in the benchmark, and which items it comes from."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")

@@ -55,6 +55,19 @@ def test_several_shards_give_the_same(spark, monkeypatch):
     check(spark, *cases())
 
 
+def test_passages_over_a_limit_are_cut(spark):
+    """Made-up words: a passage of 20, one of 13, and texts that they cover to different degrees."""
+    long, short = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("l", 20), ("s", 13)))
+    rest = "Größe, " * 100
+    texts = [f"{rest}({long.upper()}) — and {short}!", f"{rest}{short}.", f"A {short}, b.", short, "none here", "", None]
+    found = dc.find_passages(documents(spark, texts), spark.createDataFrame([(1, long), (2, short)], "item_id long, text string"), keep_text=True)
+    got = {r.doc_id: r for r in dc.cut_passages(found, max_words=15, max_share=0.5).collect()}
+    assert [(got[i].text, got[i].n_cut) for i in range(len(texts))] == [
+        (f"{rest}() — and {short}!", 20), (texts[1], 0), ("A , b.", 13), ("", 13), ("none here", 0), ("", 0), (None, 0)]
+    got = {r.doc_id: r.text for r in dc.cut_passages(found, max_words=0, max_share=1.0).collect()}
+    assert [got[0], got[1]] == [f"{rest}() — and !", f"{rest}."]
+
+
 def test_the_sample(spark):
     docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").orderBy("doc_id").collect()
     items = spark.read.parquet(data_dir("sf0.001") + "/benchmark.parquet").collect()
