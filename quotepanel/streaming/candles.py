@@ -48,12 +48,10 @@ def _run(stream: DataFrame, handler, checkpoint_dir: str) -> None:
 # ---- clean daily table ----------------------------------------------------------------
 
 def ingest_stream(spark: SparkSession, stream_dir: str, table_dir: str, checkpoint_dir: str,
-                  max_bytes_per_trigger: int = BATCH_BYTES, compact_every: int = tables.COMPACT_EVERY) -> None:
+                  max_bytes_per_trigger: int = BATCH_BYTES) -> None:
     """Keep the clean daily table current from the candle stream (runs until caught up)."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         tables.add_batch(ingest.trusted_day_candles(batch), table_dir, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            tables.compact(spark, table_dir, schemas.DAILY_CANDLES, batch_id, ingest.latest_days, ["dt", "figi"])
     _run(candle_stream(spark, stream_dir, max_bytes_per_trigger), merge, checkpoint_dir)
 
 
@@ -62,6 +60,11 @@ def read_clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return ingest.latest_days(tables.read_rows(spark, table_dir, schemas.DAILY_CANDLES))
 
 
+def write_clean_table(spark: SparkSession, table_dir: str, target: str) -> None:
+    """Store the clean daily table as it stands now as a plain Parquet table in the new folder ``target``."""
+    tables.write_plain(read_clean_table(spark, table_dir), target, ["dt", "figi"])
+
+
 # ---- window statistics revised by late rows ---------------------------------------------
 
 def _latest_by_time(rows: DataFrame) -> DataFrame:
@@ -108,8 +111,7 @@ def _revised_boards(ticks: DataFrame, stats: DataFrame, kind: str) -> DataFrame:
 
 def window_stats_stream(spark: SparkSession, stream_dir: str, instruments: DataFrame, out_dir: str,
                         checkpoint_dir: str, boards_dir: str | None = None, date_from: _dt.date = D.SPAN_FROM,
-                        date_to: _dt.date = D.SPAN_TO, max_bytes_per_trigger: int = BATCH_BYTES,
-                        compact_every: int = tables.COMPACT_EVERY) -> None:
+                        date_to: _dt.date = D.SPAN_TO, max_bytes_per_trigger: int = BATCH_BYTES) -> None:
     """Keep ETF and stock window statistics (and optionally the tick boards) current.
 
     Per micro-batch: store its candles, find the (window, figi) pairs that
@@ -125,17 +127,14 @@ def window_stats_stream(spark: SparkSession, stream_dir: str, instruments: DataF
         stored = tables.read_rows(spark, by_time, schemas.CANDLES_BY_TIME)
         revised = [_revised_stats(arrived, stored, instruments, kind, date_from, date_to) for kind in SPECS]
         tables.add_batch(reduce(DataFrame.unionByName, revised), stats_dir, batch_id)
-        kept = [(by_time, schemas.CANDLES_BY_TIME, _latest_by_time, ["time", "figi"]),
-                (stats_dir, schemas.WINDOW_STATS, _newest_stats, ["window_end", "figi"])]
         if boards_dir:
             ticks = tables.read_batch(spark, stats_dir, schemas.WINDOW_STATS, batch_id).select("kind", "window_end").distinct()
-            stats = _newest_stats(tables.read_rows(spark, stats_dir, schemas.WINDOW_STATS))
+            ends = F.unix_seconds("window_end")
+            span = ticks.agg(F.min(ends), F.max(ends)).first()
+            near = F.col("window_end").between(*[F.timestamp_seconds(F.lit(end).cast("long")) for end in span])
+            stats = _newest_stats(tables.read_rows(spark, stats_dir, schemas.WINDOW_STATS).where(near))
             boards = [_revised_boards(ticks, stats, kind) for kind in SPECS]
             tables.add_batch(reduce(DataFrame.unionByName, boards), boards_dir, batch_id)
-            kept.append((boards_dir, schemas.TICK_REPORT, _newest_boards, ["as_of", "job"]))
-        if (batch_id + 1) % compact_every == 0:
-            for path, schema, pick, cluster_by in kept:
-                tables.compact(spark, path, schema, batch_id, pick, cluster_by)
 
     _run(candle_stream(spark, stream_dir, max_bytes_per_trigger), handle, checkpoint_dir)
 
@@ -146,12 +145,22 @@ def read_window_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     return _newest_stats(stored).select(*schemas.WINDOW_STATS.fieldNames())
 
 
+def write_window_stats(spark: SparkSession, out_dir: str, target: str) -> None:
+    """Store the window statistics as they stand now as a plain Parquet table in the new folder ``target``."""
+    tables.write_plain(read_window_stats(spark, out_dir), target, ["window_end", "figi"])
+
+
 def read_stream_boards(spark: SparkSession, boards_dir: str) -> DataFrame:
     """The boards that ``window_stats_stream`` keeps, each tick as last rebuilt."""
     stored = tables.read_rows(spark, boards_dir, schemas.TICK_REPORT)
     return _newest_boards(stored).where(F.col("board_no").isNotNull()).select(*schemas.TICK_REPORT.fieldNames())
 
 
+def write_stream_boards(spark: SparkSession, boards_dir: str, target: str) -> None:
+    """Store the boards as they stand now as a plain Parquet table in the new folder ``target``."""
+    tables.write_plain(read_stream_boards(spark, boards_dir), target, ["as_of", "job"])
+
+
 # ---- watermarked windows: emitted once, late rows dropped ---------------------------------
 
 def watermarked_window_stats(spark: SparkSession, stream_dir: str, instruments: DataFrame, kind: str,

@@ -3,46 +3,24 @@
 Every micro-batch adds one folder of its own, ``batches/batch=N``, and readers
 pick the newest row of each key.  A replay after a failure writes the same
 folder again with the same rows, so a stop at any point loses nothing.
-``compact`` writes what readers pick into a new folder, ``versions/upto=N``;
-readers then take that version and the batches after it.  Nothing is removed:
-a reader may still be on an older version, and how long to keep those is the
-owner's choice.
+``write_plain`` stores what readers pick as a plain table for other uses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotepanel import schemas
 
-COMPACT_EVERY = 100  # micro-batches
-
-
-def _folder(spark: SparkSession, path: str):
-    """The file system and the path object of a folder."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, folder = _folder(spark, path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(folder) and len(fs.listStatus(folder)) > 0
 
 
-def newest_version(spark: SparkSession, path: str) -> int:
-    """The last batch that a finished version covers, -1 without one."""
-    fs, folder = _folder(spark, f"{path}/versions")
-    if not fs.exists(folder):
-        return -1
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    finished = [name for name in names if fs.exists(_folder(spark, f"{path}/versions/{name}/_SUCCESS")[1])]
-    return max((int(name.removeprefix("upto=")) for name in finished), default=-1)
-
-
 def add_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Store the rows of one micro-batch; again for the same batch changes nothing."""
     rows.write.mode("overwrite").parquet(f"{path}/batches/batch={batch_id}")
@@ -54,27 +32,19 @@ def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int
 
 
 def read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All stored rows with the ``batch`` that brought them: the newest version and the batches after it."""
+    """All stored rows with the ``batch`` that brought them."""
     numbered = schemas.with_field(schema, "batch", "bigint")
     if not table_exists(spark, f"{path}/batches"):
         return spark.createDataFrame([], numbered)
-    upto = newest_version(spark, path)
-    recent = spark.read.schema(numbered).parquet(f"{path}/batches").where(F.col("batch") > upto)
-    if upto < 0:
-        return recent
-    return spark.read.schema(numbered).parquet(f"{path}/versions/upto={upto}").unionByName(recent)
+    return spark.read.schema(numbered).parquet(f"{path}/batches")
 
 
-def compact(spark: SparkSession, path: str, schema: StructType, batch_id: int,
-            pick: Callable[[DataFrame], DataFrame], cluster_by) -> None:
-    """Write the rows that ``pick`` keeps as a new version, once ``batch_id`` is the last batch stored.
+def write_plain(rows: DataFrame, target: str, cluster_by) -> None:
+    """Write what a reader picked as an ordinary Parquet table in a new folder.
 
     Rows are laid out by ``cluster_by``, so that scans of a range skip files.
     """
-    if newest_version(spark, path) >= batch_id:  # a replay of a batch that was compacted before
-        return
-    kept = pick(read_rows(spark, path, schema)).select(*schema.fieldNames(), F.lit(batch_id).cast("long").alias("batch"))
-    kept.repartitionByRange(*cluster_by).write.mode("overwrite").parquet(f"{path}/versions/upto={batch_id}")
+    rows.repartitionByRange(*cluster_by).write.parquet(target)
 
 
 def newest(rows: DataFrame, keys) -> DataFrame:

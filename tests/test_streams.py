@@ -15,7 +15,6 @@ from quotepanel.operators import ingest
 from quotepanel.plans import schedule
 from quotepanel.session import scratch_dir
 from quotepanel.streaming import candles as streams
-from quotepanel.streaming import tables
 
 UTC = dt.timezone.utc
 START = dt.datetime(2024, 1, 1, 7, tzinfo=UTC)
@@ -69,22 +68,23 @@ def _scheduled(listing, candles, kind):
     return schedule.scheduled_stats(listing, candles, kind, **SPAN).select(F.lit(kind).alias("kind"), "*")
 
 
-@pytest.mark.parametrize("compact_every", [2, 100])
-def test_daily_table_equals_one_load_of_everything(spark, parts, compact_every):
+def test_daily_table_equals_one_load_of_everything(spark, parts):
     table, progress = scratch_dir(spark, "test-daily"), scratch_dir(spark, "test-progress")
-    _arrive(spark, parts, lambda stream: streams.ingest_stream(spark, stream, table, progress, compact_every=compact_every))
-    assert tables.newest_version(spark, table) == (3 if compact_every == 2 else -1)
-    assert _rows(streams.read_clean_table(spark, table)) == _rows(ingest.trusted_day_candles(_all(spark, parts)))
+    _arrive(spark, parts, lambda stream: streams.ingest_stream(spark, stream, table, progress))
+    expected = _rows(ingest.trusted_day_candles(_all(spark, parts)))
+    assert _rows(streams.read_clean_table(spark, table)) == expected
+    plain = f"{scratch_dir(spark, 'test-plain')}/daily"
+    streams.write_clean_table(spark, table, plain)
+    assert _rows(spark.read.parquet(plain)) == expected
 
 
-@pytest.mark.parametrize("compact_every", [2, 100])
-def test_a_batch_stopped_halfway_is_applied_again(spark, parts, compact_every):
+def test_a_batch_stopped_halfway_is_applied_again(spark, parts):
     table, progress = scratch_dir(spark, "test-stopped"), scratch_dir(spark, "test-progress")
     folders = []
 
     def run(stream):
         folders.append(stream)
-        streams.ingest_stream(spark, stream, table, progress, compact_every=compact_every)
+        streams.ingest_stream(spark, stream, table, progress)
     _arrive(spark, parts, run)
     # As after a stop while the last batch replaced its folder: no rows there, and the batch not marked as done.
     last = Path(table.removeprefix("file:"), "batches", f"batch={PARTS - 1}")
@@ -96,16 +96,20 @@ def test_a_batch_stopped_halfway_is_applied_again(spark, parts, compact_every):
     assert _rows(streams.read_clean_table(spark, table)) == _rows(ingest.trusted_day_candles(_all(spark, parts)))
 
 
-@pytest.mark.parametrize("compact_every", [2, 100])
-def test_window_statistics_and_boards_equal_the_scheduled_ones(spark, listing, parts, compact_every):
+def test_window_statistics_and_boards_equal_the_scheduled_ones(spark, listing, parts):
     out, progress = scratch_dir(spark, "test-windows"), scratch_dir(spark, "test-progress")
     _arrive(spark, parts, lambda stream: streams.window_stats_stream(
-        spark, stream, listing, out, progress, boards_dir=f"{out}/boards", compact_every=compact_every, **SPAN))
+        spark, stream, listing, out, progress, boards_dir=f"{out}/boards", **SPAN))
     candles = _all(spark, parts)
     expected = _scheduled(listing, candles, "etf").unionByName(_scheduled(listing, candles, "stock"))
     assert _rows(streams.read_window_stats(spark, out)) == _rows(expected) != []
     boards = streams.read_stream_boards(spark, f"{out}/boards")
     assert boards.count() > 0
+    plain = scratch_dir(spark, "test-plain")
+    streams.write_window_stats(spark, out, f"{plain}/stats")
+    streams.write_stream_boards(spark, f"{out}/boards", f"{plain}/boards")
+    assert _rows(spark.read.parquet(f"{plain}/stats")) == _rows(expected)
+    assert _rows(spark.read.parquet(f"{plain}/boards")) == _rows(boards)
     on_boards = boards.select("as_of", "figi", *expected.columns[-3:]).distinct()
     assert on_boards.exceptAll(expected.select(F.col("window_end").alias("as_of"), "figi", *expected.columns[-3:])).count() == 0
 
