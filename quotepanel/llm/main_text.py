@@ -4,10 +4,14 @@ A page becomes a tree of elements with blocks of text.  Parts that are never
 main text (menus, headers, footers, forms, scripts, reader comments and the
 like, told by tag, role or class name) are left out with all they hold.  Class
 names also describe layouts ("has-sidebar"), so a name never excludes an element
-that holds the page's article or most of its text.  The other blocks give points for their length and their commas, less for text
+that holds the page's article or most of its text; and where most of the text
+stands in forms or menus (a page inside one form, a menu that is never closed),
+these count as layout too.  A heading in an article's own header belongs to the
+article.  The other blocks give points for their length and their commas, less for text
 inside links, to the elements around them, half as many with each level.
 The element with the most points holds the main text, together with those
-siblings that read like text or head it.
+siblings that read like text or head it; an article with the articles beside
+it that do.
 
 A null or empty page has an empty text; markup that isn't closed is closed
 where the next block starts; repeated rows each get their text; no rows give
@@ -33,6 +37,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 #: Elements that never hold main text.
 LEFT_OUT = frozenset("head script style noscript template nav header footer aside form button select textarea option iframe object svg canvas "
                      "menu dialog".split())
+#: Those of them that can stand around a whole page.
+FRAMES = frozenset(("form", "nav"))
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
 #: Words in class names and ids of such parts.
 LEFT_OUT_NAMES = frozenset("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -57,9 +63,11 @@ MAX_LINKED = 0.5
 class Page(HTMLParser):
     """The elements of a page and its pieces of text, in page order."""
 
-    def __init__(self):
+    def __init__(self, left_out: frozenset[str] = LEFT_OUT):
         super().__init__(convert_charrefs=True)
+        self.left_out = left_out
         self.tags, self.parents, self.out = ["#page"], [-1], [False]
+        self.framed, self.framed_text = [False], 0  # elements left out for a frame alone, and their unlinked characters
         self.open, self.count = [0], Counter()
         self.named: dict[int, tuple[int, bool]] = {}  # elements with a listed name: (pieces before it, named for comments)
         self.pieces: list[tuple[int, str, bool]] = []  # (element, text, in a link)
@@ -166,14 +174,18 @@ class Page(HTMLParser):
             self._close(("p", *HEADINGS) if tag == "p" or tag in HEADINGS else ("p",), WHOLE | {"div", "section", "td", "th", "li", "table", "blockquote"})
             if tag in CLOSES:
                 self._close(*CLOSES[tag])
-        given = dict(attrs)
+        given, parent = dict(attrs), self.open[-1]
+        if tag in HEADINGS and self.tags[parent] in ("header", "hgroup") and self.count["article"]:
+            while self.tags[parent] in ("header", "hgroup"):
+                parent = self.parents[parent]
         names = re.split(r"[^a-z0-9]+", f"{given.get('class') or ''} {given.get('id') or ''}".lower())
-        out = tag in LEFT_OUT or (given.get("role") or "").lower() in LEFT_OUT_ROLES
+        out = tag in self.left_out or (given.get("role") or "").lower() in LEFT_OUT_ROLES
         if tag not in WHOLE and not LEFT_OUT_NAMES.isdisjoint(names):
             self.named[len(self.tags)] = len(self.pieces), not COMMENT_NAMES.isdisjoint(names)
         self.tags.append(tag)
-        self.parents.append(self.open[-1])
-        self.out.append(self.out[self.open[-1]] or out)
+        self.parents.append(parent)
+        self.framed.append((self.framed[parent] or not self.out[parent]) and (tag in FRAMES or self.framed[parent] and not out))
+        self.out.append(self.out[parent] or out)
         self.open.append(len(self.tags) - 1)
         self.count[tag] += 1
 
@@ -189,6 +201,8 @@ class Page(HTMLParser):
     def handle_data(self, data):
         if not self.out[self.open[-1]]:
             self.pieces.append((self.open[-1], data, self.count["a"] > 0))
+        elif self.framed[self.open[-1]] and not self.count["a"]:
+            self.framed_text += len(data.strip())
 
 
 def _points(page: Page) -> tuple[dict[int, float], dict[int, list[int]]]:
@@ -211,6 +225,12 @@ def _points(page: Page) -> tuple[dict[int, float], dict[int, list[int]]]:
     return points, under
 
 
+def _reads_like_text(at: int, best: int, points: dict[int, float], under: dict[int, list[int]]) -> bool:
+    """Whether a sibling of the best element has enough points and not too many links."""
+    chars, linked = under.get(at, (0, 0))
+    return points.get(at, 0) >= SIBLING_SHARE * points[best] and linked <= MAX_LINKED * chars
+
+
 def _main_elements(page: Page) -> set[int]:
     """The best element (or the article around it) and the siblings that belong to it."""
     points, under = _points(page)
@@ -218,15 +238,15 @@ def _main_elements(page: Page) -> set[int]:
     above = best
     while above > 0:
         if page.tags[above] in ("article", "main"):
-            return {above}
+            return {above, *(at for at, tag in enumerate(page.tags) if tag == page.tags[above] and page.parents[at] == page.parents[above]
+                             and _reads_like_text(at, above, points, under))}
         above = page.parents[above]
     while page.parents[best] > 0 and under.get(page.parents[best]) == under[best]:  # a wrapper that holds nothing else
         best = page.parents[best]
     kept, parent = {best}, page.parents[best]
     for at, tag in enumerate(page.tags):
         if at and page.parents[at] == parent and at != best:
-            chars, linked = under.get(at, (0, 0))
-            if tag in ("p", "pre", *HEADINGS) or points.get(at, 0) >= SIBLING_SHARE * points[best] and linked <= MAX_LINKED * chars:
+            if tag in ("p", "pre", *HEADINGS) or _reads_like_text(at, best, points, under):
                 kept.add(at)
     return kept
 
@@ -236,6 +256,10 @@ def main_text(html: str | None) -> str:
     page = Page()
     page.feed(html or "")
     page.finish()
+    if page.framed_text > max(LINE, sum(len(text) - linked for _, text, linked in page.blocks)):
+        page = Page(LEFT_OUT - FRAMES)
+        page.feed(html)
+        page.finish()
     if not page.blocks:
         return ""
     kept = _main_elements(page)

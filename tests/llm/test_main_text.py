@@ -11,6 +11,7 @@ CLUTTER = """<header class="top"><h1>Site name</h1></header><nav><ul><li><a href
 AFTER = """<div id="comments"><article><p>First! This is, by far, the longest remark of a reader, and it goes on, and on, and on.</p></article></div>
 <aside>Read this, too</aside><form><label>Mail</label><input name=x><button>Send</button></form><script>var x = "<p>no</p>";</script>
 <footer>All rights, reserved</footer>"""
+STORY = "A paragraph of the story, which goes on for a while, and ends here."
 TEXT = ["A heading", "One paragraph, with some words & signs.", "Another one: a link in it,\xa0and 1 < 2.", "Last, but not least."]
 
 
@@ -69,3 +70,22 @@ def test_sample_pages_give_their_articles(spark):
 
 def test_no_rows(spark):
     assert mt.extract(spark.createDataFrame([], "page_id long, html string, text int")).count() == 0
+
+
+def test_pages_inside_a_form_or_a_menu_that_is_never_closed():
+    menu = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a></ul>"
+    for opening in ("<form id='page' action='/'>", "<nav>", "<form><nav>"):
+        for body in (f"<div><p>{STORY}</p><p>{STORY}</p></div>", f"<main><p>{STORY}</p><p>{STORY}</p></main>"):
+            assert mt.main_text(f"<body>{opening}{menu}{body}</body>") == f"{STORY}\n{STORY}"
+    assert mt.main_text(f"<body><article><p>{STORY}</p></article><form><p>Write to us, please.</p></form></body>") == STORY
+
+
+def test_the_title_in_an_articles_header():
+    page = f"<header><h1>The Site</h1></header><article><header><h1>The <i>title</i></h1><p>Share this</p></header><p>{STORY}</p></article>"
+    assert mt.main_text(page) == f"The title\n{STORY}"
+
+
+def test_several_articles():
+    long = " ".join([STORY] * 4)
+    page = f"<main><article><p>{long}</p></article><article><p>{STORY}</p></article><article><p><a href='/'>{STORY}</a></p></article></main>"
+    assert mt.main_text(page) == f"{long}\n{STORY}"
