@@ -73,18 +73,21 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 def host_verdicts(measured: DataFrame, host: str = "source", max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
     """(host, n_docs, n_failed, failure_rate, host_failed) for every host of measured documents.
 
-    The beta prior has the mean of all documents and the precision that the
-    spread between hosts implies (method of moments).  One row of totals
-    comes to the driver.
+    The beta prior has the mean of all documents.  Its precision follows from
+    how much more the hosts' rates differ than chance makes those of alike
+    hosts differ (method of moments); alike hosts all get the common rate.
+    One row of totals comes to the driver.
     """
     hosts = stored(measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
                    .agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")),
                    "host-failures")
     n, f = F.col("n_docs"), F.col("n_failed")
-    docs, failed, squares = hosts.agg(F.sum(n), F.sum(f), F.sum(f * f / n)).first()
+    docs, failed, squares, sizes, others = hosts.agg(F.sum(n), F.sum(f), F.sum(f * f / n), F.sum(n * n.cast("double")), F.count(n) - 1).first()
     mean = failed / docs if docs else 0.0
-    spread = squares / docs - mean * mean if docs else 0.0
-    precision = max(1.0, mean * (1 - mean) / spread - 1) if spread > 1e-12 else 1e12
+    chance = mean * (1 - mean)
+    room = docs - sizes / docs - others if docs else 0.0
+    alike = ((squares - docs * mean * mean) / chance - others) / room if chance and room > 0 else 0.0
+    precision = max(1.0, 1 / alike - 1) if alike > 1e-12 else 1e12
     rate = (f + mean * precision) / (n + precision)
     return hosts.select("host", "n_docs", "n_failed", rate.alias("failure_rate"), (rate > max_failure).alias("host_failed"))
 

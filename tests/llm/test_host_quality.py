@@ -60,3 +60,11 @@ def test_a_bad_host_takes_its_documents_along_and_small_hosts_are_shrunk(spark):
 
 def test_no_rows(spark):
     assert hq.judge(hq.measure(documents(spark, []))).count() == 0
+
+
+def test_alike_hosts_get_the_common_rate(spark):
+    rng = random.Random(3)
+    rows = [(f"host{h}", rng.random() < 0.3) for h in range(2000) for _ in range(5)]
+    found = hq.host_verdicts(spark.createDataFrame(rows, "source string, base_failed boolean")).collect()
+    assert max(r.n_failed for r in found) == 5
+    assert all(abs(r.failure_rate - 0.3) < 0.06 for r in found)
