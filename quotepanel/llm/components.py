@@ -18,9 +18,13 @@ from quotepanel.llm.shared import stored
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
-    """(v, smallest of u and its listed neighbours) for every edge (u, v)."""
+    """(u, v, smallest of u and its listed neighbours) for every edge (u, v).
+
+    The minima are stored, so that the join deals out both sides anew and
+    Spark can divide a node with very many links among tasks.
+    """
     least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return edges.join(least, "u")
+    return edges.join(stored(least, "smallest-neighbours"), "u")
 
 
 def _state(edges: DataFrame) -> tuple:
