@@ -54,26 +54,33 @@ class ItemAutomaton:
             at = 0
             for word in words:
                 at = self._extend(at, self.number.setdefault(word, len(self.number)))
+        self._index_suffixes()
         for name, words in items:
             at = 0
             for length, word in enumerate(words, 1):
                 at = self.step[at][self.number[word]]
                 if length >= window:
-                    self.items[self._holder(at)].add(name)
+                    self.items[self.holder[at]].add(name)
             if 0 < len(words) < window:
                 self.whole[at].append((len(words), name))
                 self.shortest = min(self.shortest, len(words))
+        self.ending = list(range(len(self.step)))  # the nearest state, on the way from it to the root, where a short item ends
+        for at in self.by_length:
+            if at and not self.whole[at]:
+                self.ending[at] = self.ending[self.link[at]]
 
     def _new(self, longest: int, step: dict, link: int) -> int:
         self.step.append(step), self.link.append(link), self.longest.append(longest)
         self.items.append(set()), self.whole.append([])
         return len(self.step) - 1
 
-    def _holder(self, at: int) -> int:
-        """The state of the last ``window`` words of what ``at`` stands for."""
-        while self.longest[self.link[at]] >= self.window:
-            at = self.link[at]
-        return at
+    def _index_suffixes(self) -> None:
+        """For each state, the state of the last ``window`` words of what it stands for."""
+        self.by_length = sorted(range(len(self.step)), key=self.longest.__getitem__)
+        self.holder = list(range(len(self.step)))
+        for at in self.by_length:
+            if at and self.longest[self.link[at]] >= self.window:
+                self.holder[at] = self.holder[self.link[at]]
 
     def _split(self, at: int, word: int, following: int) -> int:
         """A state for exactly the passages of ``at`` plus ``word``, parted from longer ones."""
@@ -118,15 +125,15 @@ class ItemAutomaton:
             hit = 0
             if length >= self.window:
                 hit = self.window
-                found |= self.items[self._holder(at)]
+                found |= self.items[self.holder[at]]
             if self.shortest < self.window:
-                above = at
+                above = self.ending[at]
                 while above > 0:
                     for size, name in self.whole[above]:
                         if size <= length:
                             hit = max(hit, size)
                             found.add(name)
-                    above = link[above]
+                    above = self.ending[link[above]]
             if hit:
                 first = i - hit
                 while spans and spans[-1][1] >= first:

@@ -77,3 +77,9 @@ def test_the_sample(spark):
 def test_no_rows_and_no_items(spark):
     check(spark, [], [(1, "a b")])
     check(spark, ["a b c", None], [])
+
+
+def test_repetitive_items_take_linear_time():
+    words = [b"a"] * 100_000
+    automaton = dc.ItemAutomaton([("long", words), ("short", [b"a", b"a"])])
+    assert automaton.match(words) == ([(0, 100_000)], {"long", "short"})
