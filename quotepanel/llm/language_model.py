@@ -38,7 +38,7 @@ from quotepanel.session import scratch_dir
 
 END = xxhash.xxh64_intdigest("\n")  # no word, as words hold no white space
 #: Characters of text that a worker handles together.
-PIECE = 1 << 25
+PIECE = 1 << 23
 #: A word with at least this share of all tokens has its pairs dealt by the second word.
 HOT_SHARE = 1 / 1000
 LEAST_DISCOUNT = 0.1
