@@ -68,8 +68,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, text: str = "text", id
         return list(zip(*out)) or [[], [], [], []]
 
     spans = repeated_bytes(docs, window, text, id, group_rows)
-    marked = docs.select("*", *repeats.row_key(id, text)).join(spans, ["_a", "_b"], "left").drop("_a", "_b")
-    return python_columns(marked, (text, "spans"), f"n_bytes long, n_removed long, n_spans long, {'kept_sha256 string' if digest else 'kept binary'}", cut)
+    marked = docs.select("*", *repeats.row_key(id, text)).join(spans.withColumnRenamed("spans", "_spans"), ["_a", "_b"], "left").drop("_a", "_b")
+    return python_columns(marked, (text, "_spans"), f"n_bytes long, n_removed long, n_spans long, {'kept_sha256 string' if digest else 'kept binary'}", cut)
 
 
 def repeated_string_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ symbols (bytes or words); a window is a run of ``window`` symbols.
 
 1. Each window is represented by one of its short grams, the one with the
    smallest hash.  Equal windows choose equal grams, and neighbouring windows
-   mostly the same one, so a text has few of these anchors.
+   mostly the same one, so a text has few of these anchors.  Where a text
+   repeats itself at a fixed step, one anchor stands for all that follow it.
 2. Anchors whose gram occurs once are dropped.  Around each other anchor, the
    text of the windows that it stands for is cut out as a fragment.
 3. Equal fragments become one row with a count before anything is gathered
@@ -27,13 +28,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotepanel.llm.shared import python_columns, stored
+from quotepanel.llm.shared import discard, python_columns, stored
 
 #: Different fragments that one task holds together.
 GROUP_ROWS = 20_000
 PLACE_BITS = np.uint64(28)
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
-ANCHORS = "array<struct<gram:long,at:int,first:int,last:int>>"
+ANCHORS = "array<struct<gram:long,at:int,first:int,last:int,times:int,more:int>>"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -42,14 +43,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def anchors(symbols: np.ndarray, window: int, gram_steps: int) -> tuple[np.ndarray, ...]:
-    """(gram hash, place, first window, last window) of each anchor; grams have 2 ** ``gram_steps`` symbols.
+    """(gram hash, place, first window, last window, times, more) of each anchor; grams have 2 ** ``gram_steps`` symbols.
 
     The sliding minimum comes from running minima within blocks of its width.
-    Between equal hashes the leftmost wins.
+    Between equal hashes the leftmost wins.  An anchor stands for ``times``
+    equal ones, of which the last lies ``more`` symbols further on.
     """
     count = len(symbols) - window + 1
     if count < 1:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 6
     grams = symbols
     for i in range(gram_steps):
         grams = grams[: -(1 << i)] * ODD[i % 4] + grams[1 << i:]
@@ -64,7 +66,23 @@ def anchors(symbols: np.ndarray, window: int, gram_steps: int) -> tuple[np.ndarr
     least = np.minimum(back[:count], ahead[width - 1: width - 1 + count]) & np.uint64((1 << 28) - 1)
     first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
     at = least[first].astype(np.int64)
-    return grams[at].view(np.int64), at, first, np.append(first[1:], count) - 1
+    return _periods_as_one(symbols, window, grams[at].view(np.int64), at, first, np.append(first[1:], count) - 1)
+
+
+def _periods_as_one(symbols: np.ndarray, window: int, gram: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchors without those whose windows are the ones of the anchor before, all moved by the same step."""
+    step = np.diff(at, prepend=at[:1])
+    again = (np.diff(gram, prepend=gram[:1] + 1) == 0) & (np.diff(first, prepend=first[:1]) == step) & (np.diff(last, prepend=last[:1]) == step)
+    runs = np.flatnonzero(again & ~(np.append(False, again[:-1]) & (np.append(0, step[:-1]) == step)))  # where a run of one step begins
+    ends = np.flatnonzero(again & ~(np.append(again[1:], False) & (np.append(step[1:], 0) == step))) + 1
+    for a, b in zip(runs, ends):
+        start, end, by = first[a - 1], last[b - 1] + window, step[a]
+        changed = np.cumsum(symbols[start:end - by] != symbols[start + by:end])
+        before = np.append(0, changed)
+        again[a:b] = before[last[a - 1:b - 1] + window - start] == before[first[a - 1:b - 1] - start]
+    heads = np.flatnonzero(~again | np.append(False, again[:-1] & (step[1:] != step[:-1])))
+    times = np.diff(np.append(heads, len(at)))
+    return gram[heads], at[heads], first[heads], last[heads], times, at[heads + times - 1] - at[heads]
 
 
 def shared(a: bytes, b: bytes) -> int:
@@ -199,14 +217,14 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], tuple[np.ndarray,
     def find(texts: list[str]) -> list:
         made = [anchors(symbols(t.encode())[0], window, gram_steps) for t in texts]
         gram, *places = (np.concatenate(x) for x in zip(*made))
-        rows = pa.StructArray.from_arrays([pa.array(gram), *(pa.array(x.astype(np.int32)) for x in places)], ["gram", "at", "first", "last"])
+        rows = pa.StructArray.from_arrays([pa.array(gram), *(pa.array(x.astype(np.int32)) for x in places)], ["gram", "at", "first", "last", "times", "more"])
         return [pa.ListArray.from_arrays(np.cumsum([0, *(len(x[0]) for x in made)]).astype(np.int32), rows)]
 
     found = python_columns(keyed.drop("_id"), "_text", f"anchors {ANCHORS}", find)
     found = stored(found.select("_a", "_b", F.inline("anchors")), "anchors")
     # Read back as a table, so that both sides of the join are dealt out for it and Spark can split a very common gram.
-    again = stored(found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "repeated-grams")
-    hits = found.join(again, "gram").groupBy("_a", "_b").agg(F.collect_set(F.struct("gram", "at", "first", "last")).alias("anchors"))
+    again = stored(found.groupBy("gram").agg(F.sum("times").alias("n")).where("n > 1").select("gram"), "repeated-grams")
+    hits = found.join(again, "gram").groupBy("_a", "_b").agg(F.collect_set(F.struct("gram", "at", "first", "last", "times", "more")).alias("anchors"))
 
     def cut(texts: list[str], places: list[list[dict]]) -> list:
         out = []
@@ -219,9 +237,10 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], tuple[np.ndarray,
                             f"pieces {ANCHORS.replace('last:int', 'last:int,fragment:binary')}", cut)
     pieces = pieces.select("_a", "_b", "_id", F.inline("pieces"))
     pieces = stored(pieces.withColumn("fragment_id", F.xxhash64("fragment", F.col("at") - F.col("first"))), "fragments")
+    discard(found, again)
 
     once = (pieces.groupBy("gram", "fragment_id", "fragment", (F.col("at") - F.col("first")).alias("far"), (F.col("at") - F.col("last")).alias("near"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("least")))
+            .agg(F.sum("times").alias("n"), F.min("_id").alias("least")))
     once = stored(once, "distinct-fragments")
     grouped, whole = _part_large_groups(once, window, unit, 1 << gram_steps, group_rows)
     sorted_groups = (grouped.select("key", "gram", "fragment_id", "fragment", "far", "least")
@@ -234,11 +253,12 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], tuple[np.ndarray,
     reach = reach.groupBy("gram", "fragment_id").agg(F.max("before").alias("before"), F.max("after").alias("after"))
     known = once.select("gram", "fragment_id", "n", "least").join(reach, ["gram", "fragment_id"], "left")
     known = stored(known.where((F.col("n") > 1) | F.col("after").isNotNull()), "matched-fragments")
+    discard(once)
 
     all_of_it = F.col("_id") > F.col("least") if earlier else F.col("n") > 1
     partly = F.col("after").isNotNull() & (F.col("_id").isNotNull() if earlier else F.lit(True))
-    span = F.when(all_of_it, F.struct(F.col("first").alias("start"), (F.col("last") + window).alias("end"))).when(
-        partly, F.struct((F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end")))
+    span = F.when(all_of_it, F.struct(F.col("first").alias("start"), (F.col("last") + window + F.col("more")).alias("end"))).when(
+        partly, F.struct((F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after") + F.col("more")).alias("end")))
     return (pieces.drop("fragment").join(known, ["gram", "fragment_id"]).select("_a", "_b", span.alias("span")).where("span is not null")
             .groupBy("_a", "_b").agg(F.collect_set("span").alias("spans")))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import finalize
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from quotepanel.session import scratch_dir
 SPACES = "[ \\t\\n\\x0B\\f\\r]"
 #: Array elements that ``running`` and its users handle together.
 BLOCK = 256
+#: Folders of the tables that this process has stored and not discarded.
+_own_folders: dict[int, str] = {}
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -32,7 +35,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark, path = df.sparkSession, scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _own_folders[id(table)] = path
+    finalize(table, _own_folders.pop, id(table), None)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` has returned and that nothing will read again.
+
+    The driver's garbage collection then lets Spark delete the shuffles that
+    made them, which it otherwise keeps for as long as memory lasts.
+    """
+    for table in tables:
+        context, path = table.sparkSession.sparkContext, _own_folders.pop(id(table))
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+    context._jvm.System.gc()
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

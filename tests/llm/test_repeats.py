@@ -6,7 +6,9 @@ import random
 
 import pytest
 
-from quotepanel.llm import byte_repeats, word_repeats
+from pyspark.sql import functions as F
+
+from quotepanel.llm import byte_repeats, repeats, word_repeats
 from tests.conftest import data_dir
 from tests.llm.texts import documents, prose
 
@@ -88,3 +90,24 @@ def test_the_sample(spark):
 def test_no_rows(spark):
     assert word_repeats.remove_repeats(documents(spark, [])).count() == 0
     assert byte_repeats.remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_texts_that_repeat_themselves(spark):
+    """Periods of several lengths, broken in places, against all windows."""
+    rng = random.Random(8)
+    texts = []
+    for period in (1, 2, 3, 7, 30, 61):
+        unit = "".join(rng.choice("abc") for _ in range(period))
+        texts += [(unit * 900)[:900], (unit * 400)[1:300] + "!" + (unit * 400)[:250], "?" + (unit * 99)[:59], (unit * 99)[:59] + "."]
+    rows = list(enumerate(texts))
+    got = byte_repeats.remove_repeats(documents(spark, texts).select("doc_id", "text", F.lit(1).alias("spans")), window=60)
+    assert "spans" in got.columns
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got.collect()), key=str) == expected_bytes(rows, 60)
+    words = [" ".join(t) for t in texts]
+    got = word_repeats.remove_repeats(documents(spark, words), window=12).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, r.text) for r in got), key=str) == expected_words(list(enumerate(words)), 12)
+
+
+def test_a_long_run_of_one_character_has_few_anchors():
+    found = repeats.anchors(byte_repeats.byte_symbols(b"x" * 1_000_000 + b"y")[0], 400, 5)
+    assert len(found[0]) < 1000 and sum(found[4]) > 999_000
