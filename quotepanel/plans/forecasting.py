@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quotepanel import schemas
+from quotepanel.functions.columns import sort_key
 from quotepanel.operators import forecast, history, split, universe
 from quotepanel.plans import defaults as D
-from quotepanel.session import scratch_dir
+from quotepanel.session import checkpoint_root, scratch_dir
 from quotepanel.sources import sinks, tables
 
 SHARE = 0.2
@@ -39,9 +40,18 @@ def split_by_share_job(spark: SparkSession, source_dir: str, share: float = SHAR
     return out.select("figi", "dt", "closed", "split")
 
 
+def _train_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("split") == "train").select("figi", F.col("dt").alias("ds"), F.col("closed").alias("y"))
+
+
 def _train(spark, source_dir, share, kind, as_of, days) -> DataFrame:
-    return (split_by_share_job(spark, source_dir, share, kind, as_of, days)
-            .where(F.col("split") == "train").select("figi", F.col("dt").alias("ds"), F.col("closed").alias("y")))
+    return _train_rows(split_by_share_job(spark, source_dir, share, kind, as_of, days))
+
+
+def _split_once(spark, source_dir, share, kind, as_of, days) -> DataFrame:
+    """The labelled history from one pass over the candles, for jobs that fit and predict."""
+    checkpoint_root(spark)
+    return split_by_share_job(spark, source_dir, share, kind, as_of, days).checkpoint(eager=True)
 
 
 def trend_fit_job(spark: SparkSession, source_dir: str, share: float = SHARE, kind: str = "stock",
@@ -57,10 +67,6 @@ def _stored_models(spark: SparkSession, train: DataFrame, models_dir: str | None
     return spark.read.schema(forecast.MODEL_DDL).parquet(target)
 
 
-def _models(spark, source_dir, share, kind, as_of, days) -> DataFrame:
-    return _stored_models(spark, _train(spark, source_dir, share, kind, as_of, days))
-
-
 def forecast_fit_job(spark: SparkSession, source_dir: str, share: float = SHARE, kind: str = "stock",
                      as_of: _dt.datetime = D.STOCK_AS_OF, days: int = D.FORECAST_DAYS) -> DataFrame:
     """Trend-plus-seasonality model per instrument, kept as rows."""
@@ -87,12 +93,11 @@ def future_frame_job(spark: SparkSession, source_dir: str, share: float = SHARE,
 
 
 def _predictions(spark, source_dir, share, kind, as_of, days, mode="full") -> DataFrame:
-    rows = split_by_share_job(spark, source_dir, share, kind, as_of, days)
-    models = _models(spark, source_dir, share, kind, as_of, days)
+    rows = _split_once(spark, source_dir, share, kind, as_of, days)
+    models = _stored_models(spark, _train_rows(rows))
     frame = _future_frame(rows, models).select("figi", "ds")
     if mode == "trend":
-        lines = forecast.trend_lines(rows.where(F.col("split") == "train").select(
-            "figi", F.col("dt").alias("ds"), F.col("closed").alias("y")))
+        lines = forecast.trend_lines(_train_rows(rows))
         return forecast.trend_predict(frame, lines).withColumn("yhat_lower", F.lit(None).cast("double")) \
             .withColumn("yhat_upper", F.lit(None).cast("double"))
     if mode != "full":
@@ -117,8 +122,8 @@ def forecast_interval_job(spark: SparkSession, source_dir: str, share: float = S
 def forecast_vs_actual_job(spark: SparkSession, source_dir: str, share: float = SHARE, kind: str = "stock",
                            as_of: _dt.datetime = D.STOCK_AS_OF, days: int = D.FORECAST_DAYS) -> DataFrame:
     """Training closes, held-out closes and predictions lined up by date."""
-    rows = split_by_share_job(spark, source_dir, share, kind, as_of, days)
-    models = _models(spark, source_dir, share, kind, as_of, days)
+    rows = _split_once(spark, source_dir, share, kind, as_of, days)
+    models = _stored_models(spark, _train_rows(rows))
     preds = forecast.predict(_future_frame(rows, models).select("figi", "ds"), models).select("figi", "ds", "yhat")
     actual = rows.join(models.select("figi"), "figi", "left_semi").select(
         "figi", F.col("dt").alias("ds"), "split", F.col("closed").alias("y"))
@@ -164,25 +169,24 @@ def stock_forecast_holdout_job(spark: SparkSession, source_dir: str, as_of: _dt.
     coefficients, residual deviation, band offsets); predictions read the
     stored models, so each instrument is fitted exactly once.
     """
-    from quotepanel.session import checkpoint_root
     checkpoint_root(spark)
     # The study's rows (at most n series) feed both the fit and the prediction; materialise them once.
     rows = holdout_rows(spark, source_dir, as_of, days, n, share).checkpoint(eager=True)
+    return _study(spark, rows, models_dir)
+
+
+def _study(spark: SparkSession, rows: DataFrame, models_dir: str | None = None) -> DataFrame:
     models = _stored_models(spark, rows.where(F.col("split") == "train").select("figi", "ds", "y"), models_dir)
-    out = forecast.predict(rows, models)
-    return out.select("figi", "ds", "split", "y", "yhat", "yhat_lower", "yhat_upper")
+    return forecast.predict(rows, models).select("figi", "ds", "split", "y", "yhat", "yhat_lower", "yhat_upper")
 
 
 def forecast_holdout_error_job(spark: SparkSession, source_dir: str, as_of: _dt.datetime = D.STOCK_AS_OF,
                                days: int = D.FORECAST_DAYS, n: int = 80, share: float = SHARE) -> DataFrame:
-    """Hold-out mean absolute error of the full model against the trend-only line."""
-    study = stock_forecast_holdout_job(spark, source_dir, as_of, days, n, share)
-    inst = tables.instruments(spark, source_dir)
-    first = universe.universe_limit(inst, "stock", n).select("figi")
-    prices = history.price_history(inst, tables.candles(spark, source_dir).join(first, "figi", "left_semi"), "stock", as_of, days)
-    train = split.split_series(prices, None, share).where(F.col("split") == "train")
-    lines = forecast.trend_lines(train.select("figi", F.col("dt").alias("ds"), F.col("closed").alias("y")))
-    test = study.where((F.col("split") == "test") & F.col("y").isNotNull()).join(lines, "figi", "left")
+    """Hold-out mean absolute error of the full model against a straight line through the same train days."""
+    checkpoint_root(spark)
+    rows = holdout_rows(spark, source_dir, as_of, days, n, share).checkpoint(eager=True)
+    lines = forecast.trend_lines(rows.where(F.col("split") == "train").select("figi", "ds", "y"))
+    test = _study(spark, rows).where(F.col("split") == "test").join(lines, "figi", "left")
     t = F.datediff("ds", "origin").cast("double")
     line = F.col("intercept") + F.col("slope") * t
     return test.groupBy("figi").agg(
@@ -200,6 +204,32 @@ def forecast_cross_validation_job(spark: SparkSession, source_dir: str, kind: st
     return cross_validate(spark, series, initial, period, horizon)
 
 
+def forecast_boards_job(spark: SparkSession, source_dir: str, kind: str = "stock", as_of: _dt.datetime = D.STOCK_AS_OF,
+                        days: int = D.FORECAST_DAYS, horizon: int = 30, k: int = 10, boards_dir: str | None = None) -> DataFrame:
+    """Boards of the instruments whose forecasts promise the most growth over the next ``horizon`` days.
+
+    Instruments without a close in the five days before ``as_of`` are left
+    out: their forecasts start too long ago.  Each day's boards replace that
+    day's partition of the table.
+    """
+    ahead = forecast_all_instruments_job(spark, source_dir, kind, as_of, days, horizon)
+    final = ahead.groupBy("figi").agg(F.max_by(F.struct(*[c for c in ahead.columns if c != "figi"]), "ds").alias("f"))
+    prices = _prices(spark, source_dir, kind, as_of, days).where(F.col("closed").isNotNull())
+    latest = prices.groupBy("figi", "name", "currency").agg(F.max(F.struct("dt", "closed")).alias("last"))
+    as_of_date = as_of.astimezone(D.UTC).date()
+    usable = latest.where((F.col("last.closed") > 0) & (F.col("last.closed") < float("inf"))
+                          & (F.col("last.dt") >= F.lit(as_of_date - _dt.timedelta(days=5))) & F.col("currency").isin(*D.REPORT_CURRENCIES))
+    grown = usable.join(final, "figi").withColumn("expected_growth", F.col("f.yhat") / F.col("last.closed"))
+    best = Window.partitionBy("currency").orderBy(sort_key("expected_growth", False), "figi")
+    boards = grown.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "currency", "rank", "figi", "name", F.col("last.dt").alias("last_dt"), F.col("last.closed").alias("last_close"),
+        F.col("f.ds").alias("target_dt"), "f.yhat", "f.yhat_lower", "f.yhat_upper", "expected_growth")
+    target = boards_dir or scratch_dir(spark, "forecast-boards")
+    sinks.write_partition(boards, target, {"as_of_date": as_of_date})
+    stored = sinks.read_back(spark, target, schemas.with_field(boards.schema, "as_of_date", "date"))
+    return stored.where(F.col("as_of_date") == F.lit(as_of_date)).drop("as_of_date")
+
+
 def cross_validate(spark: SparkSession, series: DataFrame, initial: int, period: int, horizon: int) -> DataFrame:
     """Predictions of (figi, ds, y) rows from models that saw only the days up to a cutoff.
 
