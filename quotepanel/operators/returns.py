@@ -91,3 +91,20 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
     return found.select("figi", "name", "currency", F.when(fell, F.col("worst.fall")).otherwise(0.0).alias("max_drawdown"),
                         *[F.when(fell, F.col(c)).alias(c.removeprefix("worst."))
                           for c in ("worst.peak_dt", "worst.trough_dt", "recovered_dt")])
+
+
+def falls_from_highs(daily: DataFrame, share: float) -> DataFrame:
+    """The first day after each high, and before the next one, on which a figi stood at least ``share`` below it.
+
+    ``daily`` is the clean daily table.  Only finite closes above 0 count, and
+    the first of them is a high.
+    """
+    days = Window.partitionBy("figi").orderBy("dt")
+    before = F.max("closed").over(days.rowsBetween(Window.unboundedPreceding, -1))
+    rows = (daily.select("figi", "dt", F.col("c").alias("closed")).where((F.col("closed") > 0) & (F.col("closed") < F.lit(INF)))
+            .withColumn("is_high", before.isNull() | (F.col("closed") > before)).withColumn("no", F.count_if("is_high").over(days))
+            .withColumn("top", F.max(F.when(F.col("is_high"), F.struct("dt", "closed"))).over(days))
+            .withColumn("fall", 1 - F.col("closed") / F.col("top.closed")))
+    first = F.min(F.struct("dt", "closed", "fall", "top"))
+    return rows.where(F.round("fall", 9) >= share).groupBy("figi", "no").agg(first.alias("a")).select(
+        "figi", F.col("a.top.dt").alias("high_dt"), F.col("a.top.closed").alias("high"), "a.dt", "a.closed", "a.fall")

@@ -77,7 +77,7 @@ TICK_REPORT = _schema(
 
 CANDLES_BY_TIME = _schema(
     ("figi", StringType()), ("time", TimestampType()), ("dt", DateType()),
-    ("c", DoubleType()), ("fetched_at", TimestampType()), ("load_id", LongType()),
+    ("c", DoubleType()), ("fetched_at", TimestampType()), ("load_id", LongType()), ("month", IntegerType()),
 )
 
 WINDOW_STATS = _schema(
@@ -90,6 +90,18 @@ FORECAST = _schema(
     ("yhat_lower", DoubleType()), ("yhat_upper", DoubleType()),
 )
 
+# Days that the running statistics keep, and their log.
+RUNNING_DAYS = _schema(("figi", StringType()), ("dt", DateType()), ("closed", DoubleType()))
+RUNNING_STATS = _schema(
+    ("figi", StringType()), ("month", DateType()), ("std_incr_rate", DoubleType()), ("total_incr", DoubleType()),
+    ("count", LongType()), ("last_dt", DateType()),
+)
+
+# Falls from a high, as the stream keeps them.
+PRICE_FALLS = _schema(
+    ("figi", StringType()), ("high_dt", DateType()), ("high", DoubleType()), ("dt", DateType()), ("closed", DoubleType()), ("fall", DoubleType()),
+)
+
 BOOLEAN = BooleanType()
 
 

@@ -79,6 +79,11 @@ def _newest_boards(rows: DataFrame) -> DataFrame:
     return tables.newest(rows, ["job", "as_of"])
 
 
+def _month(ts) -> F.Column:
+    """Months since year 0 of a timestamp's UTC date, by which stored candles are laid out."""
+    return 12 * F.year(utc_date(ts)) + F.month(utc_date(ts))
+
+
 def _revised_stats(arrived: DataFrame, stored: DataFrame, instruments: DataFrame, kind: str,
                    date_from: _dt.date, date_to: _dt.date) -> DataFrame:
     """Statistics of every (window, figi) that the arrived candles touch, from the stored candles."""
@@ -86,9 +91,10 @@ def _revised_stats(arrived: DataFrame, stored: DataFrame, instruments: DataFrame
     tag = windows.sliding_ticks(spec["window_days"], spec["slide"], spec["offset"], date_from, date_to)
     ours = arrived.select("figi", "time").join(universe(instruments, kind).select("figi"), "figi", "left_semi")
     touched = tag(ours).select(*WINDOW, "figi").distinct()
-    seconds, reach = F.unix_seconds("time"), 86400 * spec["window_days"]
-    span = ours.agg(F.min(seconds) - reach, F.max(seconds) + reach + 1).first()
-    near = stored.where(F.col("time").between(*[F.timestamp_seconds(F.lit(end).cast("long")) for end in span]))
+    reach = F.expr(f"INTERVAL {spec['window_days']} DAYS")
+    around = F.explode(F.sequence(_month(F.col("time") - reach), _month(F.col("time") + reach)))
+    months = [row[0] for row in ours.select(around).distinct().collect()]  # at most those of the whole history
+    near = stored.where(F.col("month").isin(months))
     candles = _latest_by_time(near.join(ours.select("figi").distinct(), "figi", "left_semi"))
     closes = windows.latest_per_window_day(tag(candles).join(touched, [*WINDOW, "figi"], "left_semi"), WINDOW)
     stats = windows.windowed_stats(closes, WINDOW, instruments, kind)
@@ -114,15 +120,16 @@ def window_stats_stream(spark: SparkSession, stream_dir: str, instruments: DataF
                         date_to: _dt.date = D.SPAN_TO, max_bytes_per_trigger: int = BATCH_BYTES) -> None:
     """Keep ETF and stock window statistics (and optionally the tick boards) current.
 
-    Per micro-batch: store its candles, find the (window, figi) pairs that
-    they touch, and recompute exactly those from all stored candles.  With
+    Per micro-batch: store its candles by month, find the (window, figi) pairs
+    that they touch, and recompute exactly those from the stored candles of the
+    months around them; a late candle brings in its own months only.  With
     ``boards_dir``, the boards of every revised tick are rebuilt from its
     stored statistics and replace that tick's boards.
     """
     by_time, stats_dir = f"{out_dir}/candles_by_time", f"{out_dir}/stats"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.add_batch(windows.per_candle_time(batch), by_time, batch_id)
+        tables.add_batch(windows.per_candle_time(batch).withColumn("month", _month("time")), by_time, batch_id, ["month"])
         arrived = tables.read_batch(spark, by_time, schemas.CANDLES_BY_TIME, batch_id)
         stored = tables.read_rows(spark, by_time, schemas.CANDLES_BY_TIME)
         revised = [_revised_stats(arrived, stored, instruments, kind, date_from, date_to) for kind in SPECS]
@@ -161,6 +168,35 @@ def write_stream_boards(spark: SparkSession, boards_dir: str, target: str) -> No
     tables.write_plain(read_stream_boards(spark, boards_dir), target, ["as_of", "job"])
 
 
+# ---- alerts on falling prices ---------------------------------------------------------------
+
+def price_fall_stream(spark: SparkSession, stream_dir: str, out_dir: str, checkpoint_dir: str, share: float = 0.2,
+                      max_bytes_per_trigger: int = BATCH_BYTES) -> None:
+    """Keep one alert for each time an instrument has fallen by ``share`` from a high.
+
+    Per micro-batch: store its days, and find the alerts of the instruments
+    among them anew from their stored days.  So a late or revised candle adds,
+    changes or withdraws alerts, and others stay as they are.
+    """
+    days_dir, alerts_dir = f"{out_dir}/days", f"{out_dir}/alerts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tables.add_batch(ingest.trusted_day_candles(batch), days_dir, batch_id)
+        touched = tables.read_batch(spark, days_dir, schemas.DAILY_CANDLES, batch_id).select("figi").distinct()
+        stored = tables.read_rows(spark, days_dir, schemas.DAILY_CANDLES).where(F.col("batch") <= batch_id)
+        alerts = returns.falls_from_highs(ingest.latest_days(stored.join(touched, "figi", "left_semi")), share)
+        # The row without an alert replaces those of an instrument that has none left.
+        tables.add_batch(alerts.unionByName(touched, allowMissingColumns=True), alerts_dir, batch_id)
+
+    _run(candle_stream(spark, stream_dir, max_bytes_per_trigger), handle, checkpoint_dir)
+
+
+def read_price_falls(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts that ``price_fall_stream`` keeps."""
+    stored = tables.newest(tables.read_rows(spark, f"{out_dir}/alerts", schemas.PRICE_FALLS), ["figi"])
+    return stored.where(F.col("dt").isNotNull()).select(*schemas.PRICE_FALLS.fieldNames())
+
+
 # ---- watermarked windows: emitted once, late rows dropped ---------------------------------
 
 def watermarked_window_stats(spark: SparkSession, stream_dir: str, instruments: DataFrame, kind: str,

@@ -21,9 +21,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(folder) and len(fs.listStatus(folder)) > 0
 
 
-def add_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def add_batch(rows: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
     """Store the rows of one micro-batch; again for the same batch changes nothing."""
-    rows.write.mode("overwrite").parquet(f"{path}/batches/batch={batch_id}")
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batches/batch={batch_id}")
 
 
 def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:

@@ -143,3 +143,25 @@ def test_watermarked_windows_ignore_candles_behind_the_watermark(spark, listing,
     early = found.where(F.col("window_end") < F.lit(START + dt.timedelta(days=25)))
     assert early.count() > 0
     assert set(_rows(early)) <= set(_rows(scheduled))
+
+
+def test_price_fall_alerts_follow_late_and_revised_candles(spark, parts):
+    out, progress = scratch_dir(spark, "test-falls"), scratch_dir(spark, "test-progress")
+    seen = []
+
+    def run(stream):
+        streams.price_fall_stream(spark, stream, out, progress, share=0.15)
+        seen.append({tuple(r) for r in streams.read_price_falls(spark, out).collect()})
+    _arrive(spark, parts, run)
+    for no, found in enumerate(seen, 1):
+        expected, highs = set(), {}
+        daily = ingest.trusted_day_candles(_all(spark, parts[:no])).where("c > 0").orderBy("figi", "dt").collect()
+        for r in daily:
+            high = highs.get(r.figi)
+            if high is None or r.c > high[1]:
+                highs[r.figi] = [r.dt, r.c, False]
+            elif not high[2] and round(1 - r.c / high[1], 9) >= 0.15:
+                high[2] = True
+                expected.add((r.figi, high[0], high[1], r.dt, r.c, 1 - r.c / high[1]))
+        assert found == expected != set()
+    assert seen[0] - seen[-1]  # a later delivery withdrew or changed an alert
