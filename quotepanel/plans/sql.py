@@ -507,3 +507,59 @@ SELECT job, caption, timezone('UTC', as_of) AS as_of, members, board_growth, mar
     product(coalesce(board_growth, 1)) OVER (PARTITION BY job, caption ORDER BY as_of) AS value
 FROM board LEFT JOIN market USING (job, as_of, currency)
 """
+
+USABLE = f"c > 0 AND c < {INF}"
+
+STATEMENTS["adjusted_history"] = f"""
+WITH {universe_cte('stock')}, {trusted_cte()},
+prices AS (SELECT figi, name, currency, dt, c FROM best JOIN uni USING (figi) QUALIFY count(*) OVER (PARTITION BY figi) > 1),
+p AS (SELECT figi, dt, c, row_number() OVER (PARTITION BY figi ORDER BY dt) AS n FROM prices WHERE {USABLE}),
+jumps AS (
+    SELECT b.figi, b.dt, b.n, b.c, a.c AS old, s.s FROM p a JOIN p b ON a.figi = b.figi AND b.n = a.n + 1
+    JOIN (VALUES (2), (3), (4), (5), (10), (20), (50), (100)) s(s) ON abs(greatest(b.c / a.c, a.c / b.c) / s.s - 1) <= 0.1),
+splits AS (
+    SELECT figi, dt, CASE WHEN c > old THEN s ELSE 1.0 / s END AS split FROM jumps j WHERE NOT EXISTS (
+        SELECT 1 FROM p WHERE p.figi = j.figi AND (p.n BETWEEN j.n + 1 AND j.n + 4 AND abs(p.c / j.c - 1) > 0.2
+                                                   OR p.n BETWEEN j.n - 5 AND j.n - 2 AND abs(p.c / j.old - 1) > 0.2)))
+SELECT figi, name, currency, dt, c AS closed, factor, c * factor AS adjusted FROM (
+    SELECT *, coalesce((SELECT product(split) FROM splits s WHERE s.figi = q.figi AND s.dt > q.dt), 1.0) AS factor FROM prices q)
+"""
+
+STATEMENTS["outlier_closes"] = f"""
+WITH {trusted_cte()},
+p AS (SELECT figi, dt, c, load_id, row_number() OVER (PARTITION BY figi ORDER BY dt) AS n FROM best WHERE abs(c) < {INF}),
+near AS (SELECT a.figi, a.n, b.c FROM p a JOIN p b ON a.figi = b.figi AND b.n BETWEEN a.n - 5 AND a.n + 5),
+middle AS (SELECT figi, n, median(c) AS m FROM near GROUP BY figi, n),
+wide AS (SELECT figi, n, any_value(m) AS m, median(abs(c - m)) AS spread FROM near JOIN middle USING (figi, n) GROUP BY figi, n)
+SELECT figi, dt, c AS closed, m AS median, spread, load_id FROM p JOIN wide USING (figi, n) WHERE round(abs(c - m), 9) > round(10 * spread, 9)
+"""
+
+STATEMENTS["market_index"] = f"""
+WITH {trusted_cte()},
+p AS (
+    SELECT lower(trim(kind)) AS kind, lower(trim(currency)) AS currency, dt, c / lag(c) OVER (PARTITION BY figi ORDER BY dt) AS ratio
+    FROM best JOIN instruments USING (figi) WHERE name IS NOT NULL AND currency IS NOT NULL AND {USABLE})
+SELECT *, product(mean_ratio) OVER (PARTITION BY kind, currency ORDER BY dt) AS level FROM (
+    SELECT kind, currency, dt, count(*) AS members, count(*) FILTER (WHERE ratio > 1) AS rising, avg(ratio) AS mean_ratio
+    FROM p WHERE ratio IS NOT NULL GROUP BY kind, currency, dt)
+"""
+
+STATEMENTS["intraday_sessions"] = f"""
+WITH minutes AS (
+    SELECT figi, time, {VALUES}, v FROM candles WHERE resolution = '1min'
+    QUALIFY row_number() OVER (PARTITION BY figi, time ORDER BY fetched_at DESC, load_id DESC) = 1),
+begun AS (SELECT *, coalesce(time - lag(time) OVER (PARTITION BY figi ORDER BY time) > INTERVAL 30 MINUTE, TRUE) AS fresh FROM minutes),
+numbered AS (SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY figi ORDER BY time) AS no FROM begun)
+SELECT figi, timezone('UTC', min(time)) AS session_start, timezone('UTC', max(time)) AS session_end, count(*) AS candles, CAST(sum(v) AS BIGINT) AS v,
+    sum(c * v) FILTER (WHERE {USABLE} AND v > 0) / sum(v) FILTER (WHERE {USABLE} AND v > 0) AS avg_price
+FROM numbered GROUP BY figi, no
+"""
+
+STATEMENTS["request_bursts"] = f"""
+WITH rates AS (
+    SELECT *, {UTC_DT.format('requested_at')} AS dt,
+        count(*) OVER (ORDER BY requested_at RANGE BETWEEN INTERVAL 59999999 MICROSECOND PRECEDING AND CURRENT ROW) AS rate FROM loads)
+SELECT dt, count(*) AS requests, max(rate) AS peak, timezone('UTC', (array_agg(requested_at ORDER BY rate DESC, requested_at))[1]) AS peak_at,
+    count(*) FILTER (WHERE rate > 90) AS over_limit, count(*) FILTER (WHERE status = 'rate_limited') AS rate_limited
+FROM rates GROUP BY dt
+"""
