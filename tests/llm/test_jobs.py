@@ -114,8 +114,8 @@ def test_url_verdicts(spark, tmp_path):
     rng = random.Random(4)
     hosts = ["a.org", "Shop.NET", "example.com", "www.example.com", "x.www.example.com", "b.net", "com", "net", "notnet"]
     urls = [None, "no address", "://", *(f"http{rng.choice(['', 's'])}://{rng.choice(hosts)}{rng.choice(['', '/', '/en/', f'/es/{n}', f'/fr/{n}', f'/{n}', f'/{n}'])}"
-                                        f"{rng.choice(['', '/', '?utm_source=1', '?q=2', '#top'])}" for n in range(150))]
-    links = [rng.choice(urls[3:]) if rng.random() < 0.2 else None for _ in urls]
+                                        f"{rng.choice(['', '/', '?utm_source=1', '?q=2', '#top'])}" for n in range(1500))]
+    links = [rng.choice(urls[3:]) if rng.random() < 0.1 else None for _ in urls]
     rows = [(i, u, f'<link rel="canonical" href="{x}">' if x else "<p>") for i, (u, x) in enumerate(zip(urls, links))]
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
 
