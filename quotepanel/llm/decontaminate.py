@@ -6,10 +6,12 @@ longest item passage that ends at the current word.  Where that reaches the
 window length (or a whole item that is shorter), the words it spans are hit.
 ``cut_passages`` removes hit passages over given limits from the texts.
 
-Items are taken in shards of ``SHARD_CHARS`` characters, one pass over the texts
-for each.  A shard's automaton is all that the driver and a task hold at a
-time, and what a pass finds is stored before the next one, so the benchmark
-may be of any size.
+Items are taken in shards of ``SHARD_CHARS`` characters, and a shard's automaton
+is all of the benchmark that the driver and a task hold at a time.  The first
+shard is searched in all texts.  For the others, one more pass over the texts
+looks up the hashes of all passages of a window's length, and each shard is
+then searched only in the texts that have a window of it.  The benchmark may be
+of any size, and every text is read twice at most.
 
 Null texts and items have no words and match nothing; repeated items each
 count under their own id, null ids are left out of the lists; repeated rows
@@ -26,12 +28,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotepanel.llm.shared import joined_spans, python_columns, read, stored
+from quotepanel.llm.repeats import mixed
+from quotepanel.llm.shared import discard, joined_spans, python_columns, read, stored
+from quotepanel.llm.word_repeats import word_hashes
 
 WINDOW = 13
 #: A document is contaminated if at least one word in so many is hit.
 MAX_CLEAN_WORDS_PER_HIT = 20
 SHARD_CHARS = 1_000_000
+#: Bits of the table in which texts look up their passages before the exact join: 32 MB in each worker.
+LOOKUP_BITS = 28
 SPANS = "array<struct<start:int,end:int>>"
 #: Bytes of words as they count (A-Z in lower case), all others as blanks; beyond ASCII all count.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -141,19 +147,68 @@ class ItemAutomaton:
                 spans.append((first, i))
 
 
-def _shards(items: DataFrame, id: str, text: str):
-    """The items' ids and words, about ``SHARD_CHARS`` characters at a time; one empty shard if there are none."""
+def _in_shards(items: DataFrame, id: str, text: str) -> tuple[DataFrame, int]:
+    """The items (id, text, shard), about ``SHARD_CHARS`` characters in each shard, and the number of shards."""
     items = items.select(F.col(id).cast("string").alias("id"), F.col(text).alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = -(-total // SHARD_CHARS) or 1
-    for no in range(count):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == no).toLocalIterator()
-        yield [(row.id, words_of(row.text)) for row in rows]
-
-
-def _search(texts: DataFrame, shard: list[tuple[str | None, list[bytes]]], text: str, window: int) -> DataFrame:
+    items = items.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(count)).cast("int"))
+    return (_by_shard(items, "items-in-shards") if count > 1 else items), count
+
+
+def _by_shard(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` stored in the order of their shards, so that reading one skips the files of the others."""
+    return stored(rows.repartitionByRange("shard", F.xxhash64("text")).sortWithinPartitions("shard"), name)
+
+
+def passage_keys(text: str | None, sizes: list[int]) -> np.ndarray:
+    """Hashes of all passages of a text that have one of the given numbers of words."""
+    hashes = word_hashes((text or "").encode().translate(FOLD))[0]
+    keys, found = np.zeros(len(hashes), np.uint64), [np.zeros(0, np.uint64)]
+    for size in range(1, min(max(sizes, default=0), len(hashes)) + 1):
+        keys = mixed(keys[: len(hashes) - size + 1] + hashes[size - 1:])
+        if size in sizes:
+            found.append(keys)
+    return np.concatenate(found).view(np.int64)
+
+
+def _texts_by_shard(texts: DataFrame, items: DataFrame, text: str, window: int) -> DataFrame:
+    """(text, shard) for each different text and each shard of which it has a window; other pairs are rare, and none is missing."""
+    def of_item(found):
+        counts = [min(len(words_of(x)), window) for x in found]
+        return counts, [np.unique(passage_keys(x, [n])) for x, n in zip(found, counts)]
+
+    windows = python_columns(items.select("shard", "text"), "text", "size int, keys array<long>", of_item)
+    windows = stored(windows.select("shard", "size", F.explode("keys").alias("key")).distinct(), "benchmark-windows")
+    sizes = [row["size"] for row in windows.select("size").distinct().collect()]
+    bit = F.col("key").bitwiseAND(F.lit((1 << LOOKUP_BITS) - 1))
+    bits = windows.select(F.shiftright(bit, 6).alias("at"), F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int")).alias("bit"))
+    cells = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(1 << LOOKUP_BITS - 6, np.int64)
+    table[cells["at"].to_numpy()] = cells["bits"].to_numpy()
+    lookup = texts.sparkSession.sparkContext.broadcast(table)
+
+    def of_text(found):
+        out = []
+        for keys in (passage_keys(x, sizes) for x in found):
+            low = keys & ((1 << LOOKUP_BITS) - 1)
+            out.append(np.unique(keys[lookup.value[low >> 6] >> (low & 63) & 1 == 1]))
+        return [out]
+
+    maybe = python_columns(texts.select(F.col(text).alias("text")), "text", "keys array<long>", of_text, keep_source=True)
+    maybe = stored(maybe.where(F.size("keys") > 0).dropDuplicates(["text"]), "texts-to-search")
+    text_key = [F.xxhash64(F.lit(no), "text").alias(f"_text{no}") for no in (0, 1)]
+    pairs = (maybe.select(*text_key, F.explode("keys").alias("key")).join(windows.select("key", "shard").distinct(), "key")
+             .select("_text0", "_text1", "shard").distinct())
+    out = _by_shard(maybe.select("text", *text_key).join(pairs, ["_text0", "_text1"]).select("text", "shard"), "texts-by-shard")
+    discard(windows, maybe)
+    return out
+
+
+def _search(texts: DataFrame, shard: DataFrame, text: str, window: int) -> DataFrame:
     """``texts`` with n_words, hit_spans and item_ids from the items of one shard."""
-    automaton = texts.sparkSession.sparkContext.broadcast(ItemAutomaton(shard, window))
+    found = [(row["id"], words_of(row["text"])) for row in shard.toLocalIterator()]
+    automaton = texts.sparkSession.sparkContext.broadcast(ItemAutomaton(found, window))
 
     def compute(found):
         rows = [(words, *automaton.value.match(words)) for words in map(words_of, found)]
@@ -171,13 +226,17 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     exclusive; ``item_ids`` the items, as sorted strings.  The text stays
     only if ``keep_text`` is set.
     """
-    shards = _shards(items, item_id, item_text)
-    out = _search(docs, next(shards), text, window)
+    shards, count = _in_shards(items, item_id, item_text)
+    out = _search(docs, shards.where("shard = 0"), text, window)
     key = [F.xxhash64(F.lit(no), text).alias(f"_text{no}") for no in (0, 1)]
-    others = [stored(_search(docs.select(text), shard, text, window).where(F.size("hit_spans") > 0)
-                     .select(*key, F.col("hit_spans").alias("_spans"), F.col("item_ids").alias("_items"))
-                     .dropDuplicates(["_text0", "_text1"]), "benchmark-passages")
-              for shard in shards]
+    others = []
+    if count > 1:
+        text_key = [F.xxhash64(F.lit(no), "text").alias(f"_text{no}") for no in (0, 1)]
+        texts = _texts_by_shard(docs, shards.where("shard > 0"), text, window)
+        others = [stored(_search(texts.where(F.col("shard") == no).select("text"), shards.where(F.col("shard") == no), "text", window)
+                         .where(F.size("hit_spans") > 0).select(*text_key, F.col("hit_spans").alias("_spans"), F.col("item_ids").alias("_items")),
+                         "benchmark-passages")
+                  for no in range(1, count)]
     if others:
         more = reduce(DataFrame.unionByName, others).groupBy("_text0", "_text1").agg(
             F.flatten(F.collect_list("_spans")).alias("_spans"), F.flatten(F.collect_list("_items")).alias("_items"))

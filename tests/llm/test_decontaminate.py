@@ -83,3 +83,13 @@ def test_repetitive_items_take_linear_time():
     words = [b"a"] * 100_000
     automaton = dc.ItemAutomaton([("long", words), ("short", [b"a", b"a"])])
     assert automaton.match(words) == ([(0, 100_000)], {"long", "short"})
+
+
+def test_shards_are_searched_only_where_they_have_a_window(spark):
+    """Each of 40 items stands in one text of its own; two texts hold none."""
+    rng = random.Random(8)
+    items = [" ".join(f"i{n}w{i}" for i in range(rng.choice((3, 13, 30)))) for n in range(40)]
+    texts = [f"{prose(rng, 200)} {item.upper()}, {prose(rng, 50)}" for item in items] + [prose(rng, 300), None]
+    shards = spark.createDataFrame([(n % 7, item) for n, item in enumerate(items)], "shard int, text string")
+    pairs = dc._texts_by_shard(documents(spark, texts), shards, "text", dc.WINDOW).collect()
+    assert sorted((r.text, r.shard) for r in pairs) == sorted((texts[n], n % 7) for n in range(40))
