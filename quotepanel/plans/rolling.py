@@ -18,24 +18,21 @@ def whole_history(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
 def trailing_stats(prices: DataFrame, days: int = 60) -> DataFrame:
     """For each figi and day d, period statistics over its days in (d - days, d].
 
-    The series' ratios are computed once; a sliding range frame then gathers
-    the (at most ``days``) ratios of each window, whose first ratio is reset
-    to 1, and the deviation and product are folded over that short array.
+    A window's first ratio is 1 and its others are the next ratios of all its
+    days but the last, so they are plain aggregates over a frame that ends the
+    day before.  The 1 joins the deviation as one more value.
     """
+    by_day = Window.partitionBy("figi").orderBy("_day")
+    frame = by_day.rangeBetween(-(int(days) - 1), -1)
     rated = returns.with_incr_rate(prices).withColumn("_day", F.datediff("dt", F.lit("1970-01-01")))
-    frame = Window.partitionBy("figi").orderBy("_day").rangeBetween(-(int(days) - 1), 0)
-    pts = F.array_sort(F.collect_list(F.struct("_day", "incr_rate")).over(frame))
-    out = rated.select("figi", "dt", pts.alias("_pts")).where(F.size("_pts") > 1)
-    rs = F.transform("_pts", lambda p, i: F.when(i == 0, F.lit(1.0)).otherwise(p["incr_rate"]))
-    n = F.size("_r")
-    mean = F.aggregate("_r", F.lit(0.0), lambda acc, x: acc + x) / n
-    var = F.aggregate("_r", F.lit(0.0), lambda acc, x: acc + (x - F.col("_mean")) * (x - F.col("_mean"))) / (n - 1)
-    has_inf = F.exists("_r", lambda x: F.abs(x) == F.lit(INF))
-    prod = F.aggregate("_r", F.lit(1.0), lambda acc, x: acc * x)
-    return (out.withColumn("_r", rs).withColumn("_mean", mean)
-            .select("figi", "dt",
-                    F.when(has_inf, F.lit(None).cast("double")).otherwise(F.sqrt(var)).alias("std_incr_rate"),
-                    null_if_nan(prod).alias("total_incr"), n.cast("long").alias("count")))
+    after = rated.select("figi", "dt", "_day", F.lead("incr_rate").over(by_day).alias("_next"))
+    seen = after.select("figi", "dt", F.count("_next").over(frame).alias("_n"), F.max(F.abs("_next")).over(frame).alias("_largest"),
+                        F.avg("_next").over(frame).alias("_mean"), F.var_pop("_next").over(frame).alias("_spread"),
+                        F.product("_next").over(frame).alias("_growth")).where("_n > 0")
+    spread = F.sqrt(F.col("_spread") + (F.col("_mean") - 1) * (F.col("_mean") - 1) / (F.col("_n") + 1))
+    return seen.select("figi", "dt",
+                       F.when(F.col("_largest") == F.lit(INF), F.lit(None).cast("double")).otherwise(spread).alias("std_incr_rate"),
+                       null_if_nan("_growth").alias("total_incr"), (F.col("_n") + 1).alias("count"))
 
 
 def trailing_stats_daily_job(spark: SparkSession, source_dir: str, kind: str = "etf", days: int = 60) -> DataFrame:
