@@ -10,8 +10,8 @@ Items are taken in shards of ``SHARD_CHARS`` characters, and a shard's automaton
 is all of the benchmark that the driver and a task hold at a time.  The first
 shard is searched in all texts.  For the others, one more pass over the texts
 looks up the hashes of all passages of a window's length, and each shard is
-then searched only in the texts that have a window of it.  The benchmark may be
-of any size, and every text is read twice at most.
+then searched only in the texts that have a window of it.  So the benchmark may
+be of any size: the number of passes over all texts stays the same.
 
 Null texts and items have no words and match nothing; repeated items each
 count under their own id, null ids are left out of the lists; repeated rows
