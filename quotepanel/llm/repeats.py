@@ -172,7 +172,7 @@ def _matched(window: int, unit: int, nodes: Callable, earlier: bool) -> Callable
     return run
 
 
-def _part_large_groups(rows: DataFrame, window: int, unit: int, gram: int, group_rows: int) -> tuple[DataFrame, DataFrame | None]:
+def part_large_groups(rows: DataFrame, window: int, unit: int, gram: int, group_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Rows in groups (``key``) of at most ``group_rows``, and those of larger groups that share a whole window.
 
     ``low`` and ``high`` bound how far before its anchor a window of the group
@@ -203,14 +203,12 @@ def _part_large_groups(rows: DataFrame, window: int, unit: int, gram: int, group
     return done[0], whole
 
 
-def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], tuple[np.ndarray, np.ndarray]], unit: int, window: int, gram_steps: int,
-                   nodes: Callable, earlier: bool, text: str = "text", id: str = "doc_id", group_rows: int = GROUP_ROWS) -> DataFrame:
-    """(_a, _b, spans) for each text with repeated windows: what they cover, in symbols, in no order.
+def shared_fragments(docs: DataFrame, symbols: Callable[[bytes], tuple[np.ndarray, np.ndarray]], window: int, gram_steps: int,
+                     text: str = "text", id: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The fragments around all anchors whose gram occurs again: one row per place, and one per different fragment.
 
-    ``symbols`` turns a text's bytes into one 64-bit value per symbol and the
-    symbols themselves as rows of ``unit`` bytes.  With ``earlier`` a window
-    counts if it also starts in a text of a smaller id, otherwise if it starts
-    anywhere else.  ``_a`` and ``_b`` are the ``row_key`` of the text.
+    A place has the ``row_key`` of its text as ``_a`` and ``_b``, and as
+    ``_row`` a number that also tells equal rows of ``docs`` apart.
     """
     keyed = docs.select(F.col(id).cast("long").alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"), *row_key(id, text))
 
@@ -235,14 +233,26 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], tuple[np.ndarray,
 
     pieces = python_columns(keyed.join(hits, ["_a", "_b"]), ("_text", "anchors"),
                             f"pieces {ANCHORS.replace('last:int', 'last:int,fragment:binary')}", cut)
-    pieces = pieces.select("_a", "_b", "_id", F.inline("pieces"))
+    pieces = pieces.withColumn("_row", F.monotonically_increasing_id()).select("_row", "_a", "_b", "_id", F.inline("pieces"))
     pieces = stored(pieces.withColumn("fragment_id", F.xxhash64("fragment", F.col("at") - F.col("first"))), "fragments")
     discard(found, again)
 
     once = (pieces.groupBy("gram", "fragment_id", "fragment", (F.col("at") - F.col("first")).alias("far"), (F.col("at") - F.col("last")).alias("near"))
             .agg(F.sum("times").alias("n"), F.min("_id").alias("least")))
-    once = stored(once, "distinct-fragments")
-    grouped, whole = _part_large_groups(once, window, unit, 1 << gram_steps, group_rows)
+    return pieces, stored(once, "distinct-fragments")
+
+
+def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], tuple[np.ndarray, np.ndarray]], unit: int, window: int, gram_steps: int,
+                   nodes: Callable, earlier: bool, text: str = "text", id: str = "doc_id", group_rows: int = GROUP_ROWS) -> DataFrame:
+    """(_a, _b, spans) for each text with repeated windows: what they cover, in symbols, in no order.
+
+    ``symbols`` turns a text's bytes into one 64-bit value per symbol and the
+    symbols themselves as rows of ``unit`` bytes.  With ``earlier`` a window
+    counts if it also starts in a text of a smaller id, otherwise if it starts
+    anywhere else.  ``_a`` and ``_b`` are the ``row_key`` of the text.
+    """
+    pieces, once = shared_fragments(docs, symbols, window, gram_steps, text, id)
+    grouped, whole = part_large_groups(once, window, unit, 1 << gram_steps, group_rows)
     sorted_groups = (grouped.select("key", "gram", "fragment_id", "fragment", "far", "least")
                      .repartition("key").sortWithinPartitions("key"))
     reach = sorted_groups.mapInArrow(_matched(window, unit, nodes, earlier), "gram long, fragment_id long, before int, after int")
@@ -259,7 +269,7 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], tuple[np.ndarray,
     partly = F.col("after").isNotNull() & (F.col("_id").isNotNull() if earlier else F.lit(True))
     span = F.when(all_of_it, F.struct(F.col("first").alias("start"), (F.col("last") + window + F.col("more")).alias("end"))).when(
         partly, F.struct((F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after") + F.col("more")).alias("end")))
-    return (pieces.drop("fragment").join(known, ["gram", "fragment_id"]).select("_a", "_b", span.alias("span")).where("span is not null")
+    return (pieces.drop("fragment", "_row").join(known, ["gram", "fragment_id"]).select("_a", "_b", span.alias("span")).where("span is not null")
             .groupBy("_a", "_b").agg(F.collect_set("span").alias("spans")))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+from collections import Counter
 
 import pytest
 
@@ -87,7 +89,48 @@ def test_the_sample(spark):
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got), key=str) == expected_bytes(rows, byte_repeats.WINDOW)
 
 
+def expected_places(rows, window):
+    """Repeats from a table of all windows: neighbours belong together if neither ever occurs without the other."""
+    texts = [(i, (t or "").encode()) for i, t in rows]
+    count, pairs = Counter(), Counter()
+    for _, body in texts:
+        count.update(body[at:at + window] for at in range(len(body) - window + 1))
+        pairs.update(body[at:at + window + 1] for at in range(len(body) - window))
+    out = []
+    for i, body in texts:
+        start = 0
+        for at in range(len(body) - window + 1):
+            here, both = body[at:at + window], body[at:at + window + 1]
+            if at + window < len(body) and count[here] == count[both[1:]] == pairs[both]:
+                continue
+            if count[here] > 1:
+                out.append((hashlib.md5(body[start:start + window]).hexdigest(), i, start, at + window))
+            start = at + 1
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("group_rows", [20_000, 3])
+def test_places_of_repeats(spark, group_rows):
+    rng = random.Random(9)
+    rows = rows_of(rng, " ".join)
+    for period in (2, 7, 61):
+        unit = "".join(rng.choice("abc") for _ in range(period))
+        rows += [(2000 + period, (unit * 900)[:700]), (3000 + period, (unit * 400)[1:300] + "!" + (unit * 400)[:250])]
+    got = byte_repeats.repeat_places(documents(spark, [], extra=[(i, t, "en", None, None) for i, t in rows]), window=60, group_rows=group_rows)
+    assert sorted((tuple(r) for r in got.collect()), key=str) == expected_places(rows, 60)
+
+
+def test_places_cover_what_is_removed(spark):
+    docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").select("doc_id", "text")
+    gone = {}
+    for r in byte_repeats.repeat_places(docs).collect():
+        gone.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    removed = {r.doc_id: r.n_removed for r in byte_repeats.remove_repeats(docs, digest=True).collect() if r.n_removed}
+    assert removed and removed == {i: len(places) for i, places in gone.items()}
+
+
 def test_no_rows(spark):
+    assert byte_repeats.repeat_places(documents(spark, [])).count() == 0
     assert word_repeats.remove_repeats(documents(spark, [])).count() == 0
     assert byte_repeats.remove_repeats(documents(spark, [])).count() == 0
 
