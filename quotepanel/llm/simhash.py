@@ -113,14 +113,18 @@ def _keys(batches):
 
 
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(u, v) for all pairs of different fingerprints that differ in at most ``max_bits`` (three at most) bits."""
+    """(u, v) for all pairs of different fingerprints that differ in at most ``max_bits`` (three at most) bits.
+
+    A fingerprint becomes dozens of rows here, which Catalyst can't foresee
+    from its size; the merge join keeps them from being sent to the driver.
+    """
     if max_bits > 3:
         raise ValueError("the keys find pairs of up to three differing bits")
     keys = prints.select("fingerprint").distinct().mapInArrow(_keys, "key int, stored boolean, fingerprint long")
     kept = keys.where("stored").select("key", F.col("fingerprint").alias("u"))
     probes = keys.where("not stored").select("key", F.col("fingerprint").alias("v"))
     near = (F.col("u") < F.col("v")) & (F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_bits)
-    return kept.join(probes, "key").where(near).select("u", "v").distinct()
+    return kept.join(probes.hint("merge"), "key").where(near).select("u", "v").distinct()
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id", shingle_words: int = SHINGLE_WORDS,

@@ -57,6 +57,11 @@ def test_links_equal_all_pairs(spark):
                    if a != b and ((a ^ b) % (1 << 64)).bit_count() <= 3}
 
 
+def test_keys_are_never_broadcast(spark):
+    plan = sh.links(spark.createDataFrame([(1,), (2,)], "fingerprint long"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprints_and_groups_equal_all_pairs(spark):
     rng = random.Random(8)
     base = [prose(rng, n) for n in (400, 700, 30, 2)]
