@@ -5,14 +5,16 @@ and within a window a day counts once, by its latest delivery.  Deliveries
 are first reduced to one per (figi, candle time), combining map-side; each
 surviving candle is then tagged with every window that holds it (a bounded
 fan-out: duration / slide windows per candle) and the latest per window-day
-is picked.  One repartition by (window, figi) serves the day pick, the ratio
-window and the final aggregate, so the tagged rows are shuffled once.
+is picked.  The candles are dealt out by figi before they are tagged, which
+serves the day pick, the ratio window and the final aggregate: the tagged
+rows, several for each candle, are never shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,6 +31,15 @@ def per_candle_time(candles: DataFrame) -> DataFrame:
     return latest_delivery(rows, ["figi", "time"], ["dt", "c"])
 
 
+def by_instrument(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by figi, over as many tasks as the session shuffles to.
+
+    The number is fixed because the tagged rows are several times as many as
+    those that Spark would merge small partitions by.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "figi")
+
+
 def windowed_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag, keys) -> DataFrame:
     """Trusted closes per window: (keys..., figi, closed, dt) of the universe's figis.
 
@@ -38,9 +49,9 @@ def windowed_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag,
     """
     keys = list(keys)
     figis = universe(instruments, kind).select("figi")
-    # De-duplicate per candle time (combined map-side) before joining the listing.
-    wanted = per_candle_time(candles).join(figis, "figi", "left_semi")
-    return latest_per_window_day(tag(wanted), keys)
+    # Other universes go before the shuffle; deliveries of a candle time are combined map-side.
+    wanted = per_candle_time(candles.join(figis, "figi", "left_semi"))
+    return latest_per_window_day(tag(by_instrument(wanted)), keys)
 
 
 def known_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag, keys) -> DataFrame:
@@ -52,17 +63,17 @@ def known_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag, key
     figis = universe(instruments, kind).select("figi")
     rows = day_rows(candles).select("figi", "time", "dt", "c", "fetched_at", "load_id").join(figis, "figi", "left_semi")
     arrivals = Window.partitionBy("figi", "time").orderBy("fetched_at", "load_id", "c")
-    tagged = tag(rows.distinct().withColumn("_replaced", F.lead("fetched_at").over(arrivals)))
+    tagged = tag(by_instrument(rows).distinct().withColumn("_replaced", F.lead("fetched_at").over(arrivals)))
     standing = (F.col("fetched_at") < F.col("window_end")) & (
         F.col("_replaced").isNull() | (F.col("_replaced") >= F.col("window_end")))
     return latest_per_window_day(tagged.where(standing), keys)
 
 
-def latest_per_window_day(tagged: DataFrame, keys) -> DataFrame:
-    """(keys..., figi, dt, closed): each day of a window once, by the latest delivery the window holds."""
+def latest_per_window_day(tagged: DataFrame, keys, carry=()) -> DataFrame:
+    """(keys..., figi, dt, closed, carry...): each day of a window once, by the latest delivery the window holds."""
     latest = Window.partitionBy(*keys, "figi", "dt").orderBy(F.col("fetched_at").desc(), F.col("load_id").desc())
-    return (tagged.repartition(*keys, "figi").withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
-            .select(*keys, "figi", "dt", F.col("c").alias("closed")))
+    return (tagged.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
+            .select(*keys, "figi", "dt", F.col("c").alias("closed"), *carry))
 
 
 def multi_day(prices: DataFrame, keys) -> DataFrame:
@@ -80,14 +91,20 @@ def windowed_stats(closes: DataFrame, keys, instruments: DataFrame, kind: str) -
 def sliding_ticks(duration_days: int, slide: str, offset: str, date_from: _dt.date, date_to: _dt.date):
     """Tag candles with every window [T - duration, T) whose tick T falls in the span.
 
-    Spark's sliding ``window`` aligns window starts to the epoch plus
-    ``offset``; a start of T - duration for every tick T makes the windows end
-    on the ticks themselves.
+    Window starts are aligned to the epoch plus ``offset``; a start of
+    T - duration for every tick T makes the windows end on the ticks
+    themselves.  The starts come from ``explode``, which leaves rows where
+    they were dealt to; Spark takes those of its own sliding ``window`` for
+    dealt out anew.
     """
+    length, step, first = (int(pd.Timedelta(x).total_seconds()) for x in (f"{duration_days} days", slide, offset))
+
     def tag(df: DataFrame) -> DataFrame:
-        w = F.window("time", f"{duration_days} days", slide, offset)
-        out = df.withColumn("_w", w).select("*", F.col("_w.start").alias("window_start"),
-                                            F.col("_w.end").alias("window_end")).drop("_w")
+        at = F.unix_seconds("time")
+        starts = F.sequence(at - F.pmod(at - first, F.lit(step)), at - (length - 1), F.lit(-step).cast("long"))
+        out = df.withColumn("_start", F.explode(starts)).select(
+            "*", F.timestamp_seconds("_start").alias("window_start"),
+            F.timestamp_seconds(F.col("_start") + length).alias("window_end")).drop("_start")
         end_day = utc_date("window_end")
         return out.where((end_day >= F.lit(date_from)) & (end_day <= F.lit(date_to)))
     return tag

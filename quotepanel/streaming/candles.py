@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quotepanel import schemas
 from quotepanel.functions import calendar
@@ -67,10 +68,6 @@ def write_clean_table(spark: SparkSession, table_dir: str, target: str) -> None:
 
 # ---- window statistics revised by late rows ---------------------------------------------
 
-def _latest_by_time(rows: DataFrame) -> DataFrame:
-    return ingest.latest_delivery(rows, ["figi", "time"], ["dt", "c"])
-
-
 def _newest_stats(rows: DataFrame) -> DataFrame:
     return tables.newest(rows, ["kind", "window_end", "figi"])
 
@@ -84,20 +81,21 @@ def _month(ts) -> F.Column:
     return 12 * F.year(utc_date(ts)) + F.month(utc_date(ts))
 
 
-def _revised_stats(arrived: DataFrame, stored: DataFrame, instruments: DataFrame, kind: str,
+def _revised_stats(arrived: DataFrame, stored: DataFrame, instruments: DataFrame, kind: str, batch_id: int,
                    date_from: _dt.date, date_to: _dt.date) -> DataFrame:
-    """Statistics of every (window, figi) that the arrived candles touch, from the stored candles."""
+    """Statistics of every (window, figi) that the arrived candles change, from the stored candles."""
     spec = SPECS[kind]
     tag = windows.sliding_ticks(spec["window_days"], spec["slide"], spec["offset"], date_from, date_to)
     ours = arrived.select("figi", "time").join(universe(instruments, kind).select("figi"), "figi", "left_semi")
-    touched = tag(ours).select(*WINDOW, "figi").distinct()
     reach = F.expr(f"INTERVAL {spec['window_days']} DAYS")
     around = F.explode(F.sequence(_month(F.col("time") - reach), _month(F.col("time") + reach)))
     months = [row[0] for row in ours.select(around).distinct().collect()]  # at most those of the whole history
-    near = stored.where(F.col("month").isin(months))
-    candles = _latest_by_time(near.join(ours.select("figi").distinct(), "figi", "left_semi"))
-    closes = windows.latest_per_window_day(tag(candles).join(touched, [*WINDOW, "figi"], "left_semi"), WINDOW)
-    stats = windows.windowed_stats(closes, WINDOW, instruments, kind)
+    near = stored.where(F.col("month").isin(months)).join(ours.select("figi").distinct(), "figi", "left_semi")
+    candles = ingest.latest_delivery(near, ["figi", "time"], ["dt", "c", "batch"])
+    closes = windows.latest_per_window_day(tag(windows.by_instrument(candles)), WINDOW, ["batch"])
+    newest = F.max("batch").over(Window.partitionBy(*WINDOW, "figi"))
+    changed = closes.withColumn("_newest", newest).where(F.col("_newest") == batch_id).drop("batch", "_newest")
+    stats = windows.windowed_stats(changed, WINDOW, instruments, kind)
     return stats.select(F.lit(kind).alias("kind"), *WINDOW, *returns.STAT_COLUMNS)
 
 
@@ -121,7 +119,7 @@ def window_stats_stream(spark: SparkSession, stream_dir: str, instruments: DataF
     """Keep ETF and stock window statistics (and optionally the tick boards) current.
 
     Per micro-batch: store its candles by month, find the (window, figi) pairs
-    that they touch, and recompute exactly those from the stored candles of the
+    that they change, and recompute exactly those from the stored candles of the
     months around them; a late candle brings in its own months only.  With
     ``boards_dir``, the boards of every revised tick are rebuilt from its
     stored statistics and replace that tick's boards.
@@ -131,8 +129,8 @@ def window_stats_stream(spark: SparkSession, stream_dir: str, instruments: DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.add_batch(windows.per_candle_time(batch).withColumn("month", _month("time")), by_time, batch_id, ["month"])
         arrived = tables.read_batch(spark, by_time, schemas.CANDLES_BY_TIME, batch_id)
-        stored = tables.read_rows(spark, by_time, schemas.CANDLES_BY_TIME)
-        revised = [_revised_stats(arrived, stored, instruments, kind, date_from, date_to) for kind in SPECS]
+        stored = tables.read_rows(spark, by_time, schemas.CANDLES_BY_TIME).where(F.col("batch") <= batch_id)
+        revised = [_revised_stats(arrived, stored, instruments, kind, batch_id, date_from, date_to) for kind in SPECS]
         tables.add_batch(reduce(DataFrame.unionByName, revised), stats_dir, batch_id)
         if boards_dir:
             ticks = tables.read_batch(spark, stats_dir, schemas.WINDOW_STATS, batch_id).select("kind", "window_end").distinct()

@@ -106,3 +106,12 @@ def test_all_tick_windows_take_two_shuffles(spark):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(shuffles) == 2, shuffles
     assert "GreaterThanOrEqual(time," in plan and "ReadSchema: struct<figi:string,resolution:string" in plan
+
+
+def test_rows_tagged_with_windows_are_never_shuffled(spark):
+    from quotepanel.operators import windows
+    from quotepanel.plans import schedule
+    for closes_of in (windows.windowed_closes, windows.known_closes):
+        found = schedule.scheduled_stats(tables.instruments(spark, data_dir("sf0.01")), tables.candles(spark, data_dir("sf0.01")), "etf", closes_of=closes_of)
+        after_tagging = _plan(found).split("Generate explode")[0]
+        assert "Window" in after_tagging and "Exchange hashpartitioning" not in after_tagging
