@@ -9,15 +9,13 @@ from pyspark.sql.window import Window
 from quotepanel.functions.columns import INF
 from quotepanel.operators import ingest, windows
 from quotepanel.plans import schedule
-from quotepanel.session import checkpoint_root
-from quotepanel.sources import tables
+from quotepanel.sources import sinks, tables
 
 
 def boards_as_known_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every board from the deliveries that had arrived by its tick, beside the one that today's data gives."""
     instruments, candles = tables.instruments(spark, source_dir), tables.candles(spark, source_dir)
-    checkpoint_root(spark)
-    known = [schedule.scheduled_stats(instruments, candles, kind, closes_of=windows.known_closes).checkpoint(eager=True)
+    known = [sinks.kept(schedule.scheduled_stats(instruments, candles, kind, closes_of=windows.known_closes), f"{kind}-known-stats")
              for kind in ("etf", "stock")]
     place = ["job", "as_of", "caption", "figi"]
     versions = {"known": schedule.boards_of_ticks(*known),
@@ -27,41 +25,43 @@ def boards_as_known_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return then.join(now, place, "full").select(*place, "rank_known", "rank_now", "total_incr_known", "total_incr_now")
 
 
-def prices_before(closes: DataFrame, moments: DataFrame) -> DataFrame:
-    """(figi, moment, price): the last close before each moment, null where there is none.
+def with_growth(spans: DataFrame, closes: DataFrame) -> DataFrame:
+    """``spans`` (figi, start, end and others) with ``growth``: the last close before the end over that before the start.
 
-    Closes (figi, time, price) and moments (figi, moment) are merged into one
-    timeline per figi, so nothing is paired up; a series has one close a day.
+    Closes (figi, time, price) and spans are merged into one timeline per
+    figi, read once in order of the starts and once of the ends, so nothing
+    is paired up and all rows are dealt out once.
     """
-    asked = moments.distinct().select("figi", F.col("moment").alias("time"), F.lit(None).cast("double").alias("price"), F.lit(0).alias("_order"))
-    timeline = asked.unionByName(closes.select("figi", "time", "price", F.lit(1).alias("_order")))
-    before = Window.partitionBy("figi").orderBy("time", "_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (timeline.withColumn("price", F.last("price", ignorenulls=True).over(before)).where(F.col("_order") == 0)
-            .select("figi", F.col("time").alias("moment"), "price"))
+    timeline = spans.withColumn("_close", F.lit(False)).unionByName(closes.select(
+        "figi", F.col("time").alias("start"), F.col("time").alias("end"), "price", F.lit(True).alias("_close")), allowMissingColumns=True)
+
+    def before(moment: str):
+        so_far = Window.partitionBy("figi").orderBy(moment, "_close").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last("price", ignorenulls=True).over(so_far)
+
+    priced = windows.by_instrument(timeline).withColumns({"_bought": before("start"), "_sold": before("end")})
+    return priced.where(~F.col("_close")).select(*spans.columns, (F.col("_sold") / F.col("_bought")).alias("growth"))
 
 
 def board_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Growth of every board until its next tick, beside its market's, compounded over the span."""
     instruments, candles = tables.instruments(spark, source_dir), tables.candles(spark, source_dir)
-    checkpoint_root(spark)
-    stats = {kind: schedule.scheduled_stats(instruments, candles, kind).checkpoint(eager=True) for kind in schedule.JOBS}
-    boards = schedule.boards_of_ticks(stats["etf"], stats["stock"])
+    stats = {kind: sinks.kept(schedule.scheduled_stats(instruments, candles, kind), f"{kind}-tick-stats") for kind in schedule.JOBS}
+    boards = sinks.kept(schedule.boards_of_ticks(stats["etf"], stats["stock"]), "boards")
     closes = ingest.trusted_day_closes(candles).where((F.col("closed") > 0) & (F.col("closed") < F.lit(INF))).select(
         "figi", "time", F.col("closed").alias("price"))
 
     listed = None
     for kind, (job, spec) in schedule.JOBS.items():
         until = F.col("window_end") + F.expr(f"INTERVAL {24 * spec['step_days']} HOURS")
-        rows = stats[kind].select(F.lit(job).alias("job"), "figi", "currency", F.col("window_end").alias("as_of"), until.alias("until"))
+        rows = stats[kind].select(F.lit(job).alias("job"), "figi", "currency", F.col("window_end").alias("start"), until.alias("end"))
         listed = rows if listed is None else listed.unionByName(rows)
-    moments = listed.select("figi", F.explode(F.array("as_of", "until")).alias("moment"))
-    prices = prices_before(closes, moments).checkpoint(eager=True)
-    growth = (listed.join(prices.select("figi", F.col("moment").alias("as_of"), F.col("price").alias("_bought")), ["figi", "as_of"])
-              .join(prices.select("figi", F.col("moment").alias("until"), F.col("price").alias("_sold")), ["figi", "until"])
-              .select("job", "as_of", "figi", "currency", (F.col("_sold") / F.col("_bought")).alias("growth")))
+    growth = sinks.kept(with_growth(listed, closes).select("job", F.col("start").alias("as_of"), "figi", "currency", "growth"), "growth")
 
     market = growth.groupBy("job", "as_of", "currency").agg(F.avg("growth").alias("market_growth"))
-    board = boards.join(growth.drop("currency"), ["job", "as_of", "figi"], "left").groupBy("job", "caption", "as_of", "currency").agg(
+    place = ["job", "as_of", "figi"]
+    on_boards = growth.drop("currency").join(F.broadcast(boards.select(*place).distinct()), place, "left_semi")  # a few dozen rows a tick
+    board = boards.join(on_boards, place, "left").groupBy("job", "caption", "as_of", "currency").agg(
         F.count("growth").alias("members"), F.avg("growth").alias("board_growth"))
     so_far = Window.partitionBy("job", "caption").orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return board.join(market, ["job", "as_of", "currency"], "left").select(

@@ -91,15 +91,15 @@ def materialized_tick_boards(spark: SparkSession, instruments: DataFrame, candle
                              date_from: _dt.date = D.SPAN_FROM, date_to: _dt.date = D.SPAN_TO) -> DataFrame:
     """Tick boards computed once and checkpointed to the shared checkpoint folder.
 
-    The per-tick statistics are checkpointed first, so the board branches
+    The per-tick statistics are stored first, so the board branches
     read them instead of recomputing them; the boards themselves (at most a
     few dozen rows per tick) are checkpointed so callers that read them
     several times, or write and return them, do not recompute the plan.
     """
     from quotepanel.session import checkpoint_root
     checkpoint_root(spark)
-    etf = scheduled_stats(instruments, candles, "etf", date_from, date_to).checkpoint(eager=True)
-    stock = scheduled_stats(instruments, candles, "stock", date_from, date_to).checkpoint(eager=True)
+    etf = sinks.kept(scheduled_stats(instruments, candles, "etf", date_from, date_to), "etf-tick-stats")
+    stock = sinks.kept(scheduled_stats(instruments, candles, "stock", date_from, date_to), "stock-tick-stats")
     return boards_of_ticks(etf, stock).checkpoint(eager=True)
 
 

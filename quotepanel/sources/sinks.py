@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotepanel.session import scratch_dir
+
 
 def write_partitions(df: DataFrame, path: str, partition_by, cluster_by=None, tasks: int | None = None) -> None:
     """Replace exactly the partitions present in ``df``.
@@ -61,3 +63,13 @@ def write_table(df: DataFrame, path: str) -> None:
 def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a written table with its declared schema (partition columns included)."""
     return spark.read.schema(schema).parquet(path)
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once: written as a table below the shared checkpoint folder and read back.
+
+    Parquet takes a fraction of the space of a checkpoint's rows.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    write_table(df, path)
+    return read_back(df.sparkSession, path, df.schema)

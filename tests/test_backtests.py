@@ -66,3 +66,11 @@ def test_forecasts_from_past_cutoffs(spark):
         ahead = found.where(F.col("cutoff") == cutoff).select("figi", "ds", "y")
         line_error += forecast.trend_predict(ahead, lines).agg(F.sum(F.abs(F.col("y") - F.col("yhat")))).first()[0]
     assert sum(abs(r.y - r.yhat) for r in rows) < line_error
+
+
+def test_growth_takes_the_last_closes_before_both_ends(spark):
+    closes = spark.createDataFrame([("A", 1, 10.0), ("A", 3, 20.0), ("A", 5, 50.0), ("B", 1, 7.0)], "figi string, time long, price double")
+    spans = [("A", 1, 3), ("A", 2, 3), ("A", 2, 4), ("A", 2, 4), ("A", 4, 9), ("B", 2, 9), ("C", 2, 9)]
+    found = backtest.with_growth(spark.createDataFrame(spans, "figi string, start long, end long"), closes).collect()
+    assert sorted(map(tuple, found), key=str) == [
+        ("A", 1, 3, None), ("A", 2, 3, 1.0), ("A", 2, 4, 2.0), ("A", 2, 4, 2.0), ("A", 4, 9, 2.5), ("B", 2, 9, 1.0), ("C", 2, 9, None)]
