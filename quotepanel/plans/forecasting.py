@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from quotepanel import schemas
 from quotepanel.functions.columns import sort_key
-from quotepanel.operators import forecast, history, split, universe
+from quotepanel.operators import forecast, history, split, universe, windows
 from quotepanel.plans import defaults as D
 from quotepanel.session import checkpoint_root, scratch_dir
 from quotepanel.sources import sinks, tables
@@ -86,10 +86,20 @@ def _future_frame(split_rows: DataFrame, models: DataFrame) -> DataFrame:
 
 def future_frame_job(spark: SparkSession, source_dir: str, share: float = SHARE, kind: str = "stock",
                      as_of: _dt.datetime = D.STOCK_AS_OF, days: int = D.FORECAST_DAYS) -> DataFrame:
-    """Training days plus as many calendar days as each instrument has test rows."""
-    rows = split_by_share_job(spark, source_dir, share, kind, as_of, days)
-    closes = rows.where(F.col("split") == "train").groupBy("figi").agg(F.count("closed").alias("n"))
-    return _future_frame(rows, closes.where(F.col("n") >= forecast.MIN_ROWS))
+    """Training days plus as many calendar days as each instrument has test rows.
+
+    Everything about an instrument comes from windows over its days, so they
+    are dealt out and sorted once; its last training day brings the days ahead.
+    """
+    prices = history.price_history(tables.instruments(spark, source_dir), tables.candles(spark, source_dir), kind, as_of, days, False)
+    rows = split.split_series(history.keep_multi_day(windows.by_instrument(prices)), None, share)
+    train, whole = F.col("split") == "train", Window.partitionBy("figi")
+    counted = rows.withColumns({"n": F.count(F.when(train, F.col("closed"))).over(whole),
+                                "m": F.count(F.when(~train, 1)).over(whole).cast("int")}).where(train & (F.col("n") >= forecast.MIN_ROWS))
+    counted = counted.withColumn("back", F.row_number().over(whole.orderBy(F.col("dt").desc())))
+    steps = F.when((F.col("back") == 1) & (F.col("m") > 0), F.sequence(F.lit(0), F.col("m"))).otherwise(F.array(F.lit(0)))
+    return counted.select("figi", "dt", F.explode(steps).alias("k")).select(
+        "figi", F.date_add("dt", F.col("k")).alias("ds"), (F.col("k") > 0).alias("is_future"))
 
 
 def _predictions(spark, source_dir, share, kind, as_of, days, mode="full") -> DataFrame:

@@ -115,3 +115,9 @@ def test_rows_tagged_with_windows_are_never_shuffled(spark):
         found = schedule.scheduled_stats(tables.instruments(spark, data_dir("sf0.01")), tables.candles(spark, data_dir("sf0.01")), "etf", closes_of=closes_of)
         after_tagging = _plan(found).split("Generate explode")[0]
         assert "Window" in after_tagging and "Exchange hashpartitioning" not in after_tagging
+
+
+def test_the_future_frame_reads_the_candles_once(spark):
+    from quotepanel.plans import forecasting
+    plan = _plan(forecasting.future_frame_job(spark, data_dir("sf0.01")))
+    assert plan.count("ReadSchema: struct<figi:string,resolution:string") == 1
