@@ -171,6 +171,10 @@ def _walks(n, days, seed=6):
             for i in range(n)]
 
 
+def test_many_instruments_get_larger_blocks_not_more():
+    assert [comparisons._block_size(n) for n in (0, 300, 4096, 16_000, 60_000)] == [256, 256, 256, 1000, 2048]
+
+
 @pytest.mark.parametrize("block", [256, 7])
 def test_correlated_instruments_equal_all_pairs(spark, block):
     walks = _walks(40, 120) + [("flat", "rub", [(d, 1.0) for d in range(120)]), ("short", "rub", [(d, 1 + d / 99) for d in range(50)])]
