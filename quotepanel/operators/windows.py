@@ -2,12 +2,11 @@
 
 A tick's window holds the candles whose time lies in its half-open range,
 and within a window a day counts once, by its latest delivery.  Deliveries
-are first reduced to one per (figi, candle time), combining map-side; each
+are dealt out by figi and reduced to one per (figi, candle time); each
 surviving candle is then tagged with every window that holds it (a bounded
 fan-out: duration / slide windows per candle) and the latest per window-day
-is picked.  The candles are dealt out by figi before they are tagged, which
-serves the day pick, the ratio window and the final aggregate: the tagged
-rows, several for each candle, are never shuffled.
+is picked.  Dealing out by figi serves all of this, the ratio window and the
+final aggregate: a delivery is shuffled once, the tagged rows never.
 """
 
 from __future__ import annotations
@@ -25,10 +24,9 @@ from quotepanel.operators.returns import series_stats
 from quotepanel.operators.universe import universe
 
 
-def per_candle_time(candles: DataFrame) -> DataFrame:
-    """Latest delivery per (figi, time) of the day candles: (figi, time, dt, c, fetched_at, load_id)."""
-    rows = day_rows(candles).select("figi", "time", "dt", "c", "fetched_at", "load_id")
-    return latest_delivery(rows, ["figi", "time"], ["dt", "c"])
+def timed_closes(candles: DataFrame) -> DataFrame:
+    """The day candles with what a window needs of them: (figi, time, dt, c, fetched_at, load_id)."""
+    return day_rows(candles).select("figi", "time", "dt", "c", "fetched_at", "load_id")
 
 
 def by_instrument(rows: DataFrame) -> DataFrame:
@@ -49,9 +47,8 @@ def windowed_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag,
     """
     keys = list(keys)
     figis = universe(instruments, kind).select("figi")
-    # Other universes go before the shuffle; deliveries of a candle time are combined map-side.
-    wanted = per_candle_time(candles.join(figis, "figi", "left_semi"))
-    return latest_per_window_day(tag(by_instrument(wanted)), keys)
+    wanted = by_instrument(timed_closes(candles).join(figis, "figi", "left_semi"))  # other universes go before the shuffle
+    return latest_per_window_day(tag(latest_delivery(wanted, ["figi", "time"], ["dt", "c"])), keys)
 
 
 def known_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag, keys) -> DataFrame:
@@ -61,7 +58,7 @@ def known_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag, key
     each window still gets one delivery per candle, however often it came.
     """
     figis = universe(instruments, kind).select("figi")
-    rows = day_rows(candles).select("figi", "time", "dt", "c", "fetched_at", "load_id").join(figis, "figi", "left_semi")
+    rows = timed_closes(candles).join(figis, "figi", "left_semi")
     arrivals = Window.partitionBy("figi", "time").orderBy("fetched_at", "load_id", "c")
     tagged = tag(by_instrument(rows).distinct().withColumn("_replaced", F.lead("fetched_at").over(arrivals)))
     standing = (F.col("fetched_at") < F.col("window_end")) & (
@@ -76,15 +73,10 @@ def latest_per_window_day(tagged: DataFrame, keys, carry=()) -> DataFrame:
             .select(*keys, "figi", "dt", F.col("c").alias("closed"), *carry))
 
 
-def multi_day(prices: DataFrame, keys) -> DataFrame:
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys, "figi"))
-    return prices.withColumn("_n", n).where(F.col("_n") > 1).drop("_n")
-
-
 def windowed_stats(closes: DataFrame, keys, instruments: DataFrame, kind: str) -> DataFrame:
     """period_stats per (window, figi), after the more-than-one-day test, with names joined last."""
     keys = list(keys)
-    stats = series_stats(multi_day(closes, keys), [*keys, "figi"], carry=())
+    stats = series_stats(closes, [*keys, "figi"], carry=()).where(F.col("count") > 1)
     return stats.join(universe(instruments, kind), "figi")
 
 

@@ -127,7 +127,7 @@ def window_stats_stream(spark: SparkSession, stream_dir: str, instruments: DataF
     by_time, stats_dir = f"{out_dir}/candles_by_time", f"{out_dir}/stats"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.add_batch(windows.per_candle_time(batch).withColumn("month", _month("time")), by_time, batch_id, ["month"])
+        tables.add_batch(windows.timed_closes(batch).withColumn("month", _month("time")), by_time, batch_id, ["month"])
         arrived = tables.read_batch(spark, by_time, schemas.CANDLES_BY_TIME, batch_id)
         stored = tables.read_rows(spark, by_time, schemas.CANDLES_BY_TIME).where(F.col("batch") <= batch_id)
         revised = [_revised_stats(arrived, stored, instruments, kind, batch_id, date_from, date_to) for kind in SPECS]

@@ -104,7 +104,7 @@ def test_all_tick_windows_take_two_shuffles(spark):
     from quotepanel.plans import schedule
     plan = _plan(schedule.scheduled_etf_stats_job(spark, data_dir("sf0.01")))
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(shuffles) == 2, shuffles
+    assert len(shuffles) == 1, shuffles  # one serves the latest deliveries and the windows
     assert "GreaterThanOrEqual(time," in plan and "ReadSchema: struct<figi:string,resolution:string" in plan
 
 
