@@ -3,7 +3,9 @@
 Each run takes the deliveries of one or more months and the days stored
 before, and never reads a delivery again.  It adds two folders: the days that
 it brought, and one log row for each instrument and month with deliveries.  A
-run that is repeated after a stop writes the same folders again.
+run that is repeated after a stop writes the same folders again.  Deliveries and
+stored days are dealt out by figi over a fixed number of tasks, so that more
+data doesn't end in fewer, larger ones.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quotepanel import schemas
 from quotepanel.functions.columns import utc_date
-from quotepanel.operators import ingest
+from quotepanel.operators import ingest, windows
 from quotepanel.streaming import tables
 
 
@@ -32,6 +34,7 @@ def _statistics(closes: np.ndarray) -> tuple[float | None, float | None]:
 
 def _replay(stored: pd.DataFrame, arrived: pd.DataFrame) -> pd.DataFrame:
     """Log rows of one instrument, month after month on top of its stored days."""
+    stored = stored.sort_values("batch", ascending=False)  # the last run to bring a day comes first
     days, closes = stored["dt"].to_numpy("datetime64[D]"), stored["closed"].to_numpy(float)
     rows = []
     for month, new in arrived.groupby("month", sort=True):
@@ -45,12 +48,12 @@ def _replay(stored: pd.DataFrame, arrived: pd.DataFrame) -> pd.DataFrame:
 
 def add_deliveries(spark: SparkSession, deliveries: DataFrame, state_dir: str, run: int) -> None:
     """Bring the statistics up to date with the deliveries of whole months; ``run`` counts up from one call to the next."""
-    month = F.trunc(utc_date("fetched_at"), "month")
-    latest = ingest.latest_delivery(ingest.day_rows(deliveries).withColumn("month", month), ["figi", "month", "dt"], ["c"])
-    latest = latest.select("figi", "month", "dt", F.col("c").alias("closed"))
-    days = ingest.latest_delivery(ingest.day_rows(deliveries), ["figi", "dt"], ["c"]).select("figi", "dt", F.col("c").alias("closed"))
-    before = tables.read_rows(spark, f"{state_dir}/days", schemas.RUNNING_DAYS).where(F.col("batch") < run)
-    known = before.join(latest.select("figi").distinct(), "figi", "left_semi").groupBy("figi", "dt").agg(F.max_by("closed", "batch").alias("closed"))
+    closes = windows.timed_closes(deliveries).select("figi", "dt", "c", "fetched_at", "load_id")
+    dealt = windows.by_instrument(closes).withColumn("month", F.trunc(utc_date("fetched_at"), "month"))
+    latest = ingest.latest_delivery(dealt, ["figi", "month", "dt"], ["c"]).select("figi", "month", "dt", F.col("c").alias("closed"))
+    days = ingest.latest_delivery(dealt, ["figi", "dt"], ["c"]).select("figi", "dt", F.col("c").alias("closed"))
+    before = windows.by_instrument(tables.read_rows(spark, f"{state_dir}/days", schemas.RUNNING_DAYS).where(F.col("batch") < run))
+    known = before.join(closes.select("figi").distinct(), "figi", "left_semi")
     log = known.groupBy("figi").cogroup(latest.groupBy("figi")).applyInPandas(_replay, schemas.RUNNING_STATS)
     tables.add_batch(log, f"{state_dir}/log", run)
     tables.add_batch(days, f"{state_dir}/days", run)

@@ -97,6 +97,12 @@ def test_running_statistics_for_any_division_into_runs(spark, cuts):
     assert sorted(got, key=repr) == _log(rows)
 
 
+def test_running_statistics_keep_instruments_apart(spark):
+    state = scratch_dir(spark, "test-running")
+    running_stats.add_deliveries(spark, b.candles(spark, [b.candle(f"F{n}", b.DAY0, 5, n) for n in range(40)]), state, 0)
+    assert len(spark.read.parquet(f"{state}/log/batches/batch=0").inputFiles()) > 1  # one for each task with instruments
+
+
 # ---- sessions and request rates ----
 
 def test_sessions_go_on_over_midnight_and_end_at_a_gap(spark):
