@@ -75,10 +75,11 @@ TICK_REPORT = _schema(
     ("total_incr", DoubleType()), ("count", LongType()),
 )
 
-CANDLES_BY_TIME = _schema(
+TIMED_CLOSES = _schema(
     ("figi", StringType()), ("time", TimestampType()), ("dt", DateType()),
-    ("c", DoubleType()), ("fetched_at", TimestampType()), ("load_id", LongType()), ("month", IntegerType()),
+    ("c", DoubleType()), ("fetched_at", TimestampType()), ("load_id", LongType()),
 )
+CANDLES_BY_TIME = _schema(*((field.name, field.dataType) for field in TIMED_CLOSES.fields), ("month", IntegerType()))
 
 WINDOW_STATS = _schema(
     ("kind", StringType()), ("window_start", TimestampType()), ("window_end", TimestampType()),

@@ -172,17 +172,18 @@ def price_fall_stream(spark: SparkSession, stream_dir: str, out_dir: str, checkp
                       max_bytes_per_trigger: int = BATCH_BYTES) -> None:
     """Keep one alert for each time an instrument has fallen by ``share`` from a high.
 
-    Per micro-batch: store its days, and find the alerts of the instruments
+    Per micro-batch: store its closes, and find the alerts of the instruments
     among them anew from their stored days.  So a late or revised candle adds,
     changes or withdraws alerts, and others stay as they are.
     """
     days_dir, alerts_dir = f"{out_dir}/days", f"{out_dir}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.add_batch(ingest.trusted_day_candles(batch), days_dir, batch_id)
-        touched = tables.read_batch(spark, days_dir, schemas.DAILY_CANDLES, batch_id).select("figi").distinct()
-        stored = tables.read_rows(spark, days_dir, schemas.DAILY_CANDLES).where(F.col("batch") <= batch_id)
-        alerts = returns.falls_from_highs(ingest.latest_days(stored.join(touched, "figi", "left_semi")), share)
+        tables.add_batch(windows.timed_closes(batch), days_dir, batch_id)
+        touched = tables.read_batch(spark, days_dir, schemas.TIMED_CLOSES, batch_id).select("figi").distinct()
+        stored = tables.read_rows(spark, days_dir, schemas.TIMED_CLOSES).where(F.col("batch") <= batch_id).drop("batch")
+        ours = windows.by_instrument(stored).join(touched, "figi", "left_semi")  # dealt out once for all that follows
+        alerts = returns.falls_from_highs(ingest.latest_delivery(ours, ["figi", "dt"], ["time", "c"]), share)
         # The row without an alert replaces those of an instrument that has none left.
         tables.add_batch(alerts.unionByName(touched, allowMissingColumns=True), alerts_dir, batch_id)
 

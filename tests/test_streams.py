@@ -165,3 +165,9 @@ def test_price_fall_alerts_follow_late_and_revised_candles(spark, parts):
                 expected.add((r.figi, high[0], high[1], r.dt, r.c, 1 - r.c / high[1]))
         assert found == expected != set()
     assert seen[0] - seen[-1]  # a later delivery withdrew or changed an alert
+
+
+def test_price_falls_store_only_what_closes_need(spark, parts):
+    out, progress = scratch_dir(spark, "test-falls"), scratch_dir(spark, "test-progress")
+    _arrive(spark, parts[:1], lambda stream: streams.price_fall_stream(spark, stream, out, progress))
+    assert spark.read.parquet(f"{out}/days/batches/batch=0").columns == schemas.TIMED_CLOSES.fieldNames()
