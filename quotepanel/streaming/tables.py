@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from quotepanel import schemas
 
@@ -48,6 +49,6 @@ def write_plain(rows: DataFrame, target: str, cluster_by) -> None:
 
 
 def newest(rows: DataFrame, keys) -> DataFrame:
-    """The rows that the last batch to write a key brought for it."""
-    last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return rows.join(last, [*keys, "batch"], "left_semi")
+    """The rows that the last batch to write a key brought for it; each row is shuffled once."""
+    last = F.max("batch").over(Window.partitionBy(*keys))
+    return rows.withColumn("_last", last).where(F.col("batch") == F.col("_last")).drop("_last")

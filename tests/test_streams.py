@@ -15,6 +15,7 @@ from quotepanel.operators import ingest
 from quotepanel.plans import schedule
 from quotepanel.session import scratch_dir
 from quotepanel.streaming import candles as streams
+from quotepanel.streaming import tables
 
 UTC = dt.timezone.utc
 START = dt.datetime(2024, 1, 1, 7, tzinfo=UTC)
@@ -114,6 +115,16 @@ def test_window_statistics_and_boards_equal_the_scheduled_ones(spark, listing, p
     assert on_boards.exceptAll(expected.select(F.col("window_end").alias("as_of"), "figi", *expected.columns[-3:])).count() == 0
 
 
+def test_newest_rows_are_shuffled_once(spark):
+    path = scratch_dir(spark, "test-newest")
+    for batch, rows in enumerate([[("a", 1), ("a", 2), ("b", 3)], [("a", 4)], []]):
+        tables.add_batch(spark.createDataFrame(rows, "key string, value int"), path, batch)
+    stored = tables.read_rows(spark, path, spark.createDataFrame([], "key string, value int").schema)
+    found = tables.newest(stored, ["key"])
+    assert _rows(found.select("key", "value")) == [("a", 4), ("b", 3)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("kind", ["etf", "stock"])
 def test_watermarked_windows_ignore_candles_behind_the_watermark(spark, listing, parts, kind):
     out, progress = scratch_dir(spark, "test-watermark"), scratch_dir(spark, "test-progress")
