@@ -86,13 +86,16 @@ def _revised_stats(arrived: DataFrame, stored: DataFrame, instruments: DataFrame
     """Statistics of every (window, figi) that the arrived candles change, from the stored candles."""
     spec = SPECS[kind]
     tag = windows.sliding_ticks(spec["window_days"], spec["slide"], spec["offset"], date_from, date_to)
-    ours = arrived.select("figi", "time").join(universe(instruments, kind).select("figi"), "figi", "left_semi")
+    figis = universe(instruments, kind).select("figi")
     reach = F.expr(f"INTERVAL {spec['window_days']} DAYS")
     around = F.explode(F.sequence(_month(F.col("time") - reach), _month(F.col("time") + reach)))
-    months = [row[0] for row in ours.select(around).distinct().collect()]  # at most those of the whole history
-    near = stored.where(F.col("month").isin(months)).join(ours.select("figi").distinct(), "figi", "left_semi")
-    candles = ingest.latest_delivery(near, ["figi", "time"], ["dt", "c", "batch"])
-    closes = windows.latest_per_window_day(tag(windows.by_instrument(candles)), WINDOW, ["batch"])
+    touched = arrived.join(figis, "figi", "left_semi").select("figi", around.alias("month")).distinct()
+    months = [row[0] for row in touched.select("month").distinct().collect()]  # at most those of the whole history
+    near = windows.by_instrument(stored.where(F.col("month").isin(months)).join(figis, "figi", "left_semi"))
+    # Joined by figi alone, the candles stay where they were dealt to.
+    near = near.join(touched.groupBy("figi").agg(F.collect_set("month").alias("months")), "figi")
+    candles = ingest.latest_delivery(near.where(F.array_contains("months", F.col("month"))), ["figi", "time"], ["dt", "c", "batch"])
+    closes = windows.latest_per_window_day(tag(candles), WINDOW, ["batch"])
     newest = F.max("batch").over(Window.partitionBy(*WINDOW, "figi"))
     changed = closes.withColumn("_newest", newest).where(F.col("_newest") == batch_id).drop("batch", "_newest")
     stats = windows.windowed_stats(changed, WINDOW, instruments, kind)
