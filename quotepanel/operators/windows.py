@@ -80,8 +80,8 @@ def windowed_stats(closes: DataFrame, keys, instruments: DataFrame, kind: str) -
     return stats.join(universe(instruments, kind), "figi")
 
 
-def sliding_ticks(duration_days: int, slide: str, offset: str, date_from: _dt.date, date_to: _dt.date):
-    """Tag candles with every window [T - duration, T) whose tick T falls in the span.
+def sliding_ticks(duration_days: int, slide: str, offset: str, date_from: _dt.date | None = None, date_to: _dt.date | None = None):
+    """Tag candles with every window [T - duration, T) whose tick T falls in the span, if one is given.
 
     Window starts are aligned to the epoch plus ``offset``; a start of
     T - duration for every tick T makes the windows end on the ticks
@@ -98,7 +98,8 @@ def sliding_ticks(duration_days: int, slide: str, offset: str, date_from: _dt.da
             "*", F.timestamp_seconds("_start").alias("window_start"),
             F.timestamp_seconds(F.col("_start") + length).alias("window_end")).drop("_start")
         end_day = utc_date("window_end")
-        return out.where((end_day >= F.lit(date_from)) & (end_day <= F.lit(date_to)))
+        out = out.where(end_day >= F.lit(date_from)) if date_from else out
+        return out.where(end_day <= F.lit(date_to)) if date_to else out
     return tag
 
 

@@ -85,6 +85,10 @@ WINDOW_STATS = _schema(
     ("kind", StringType()), ("window_start", TimestampType()), ("window_end", TimestampType()),
     *((field.name, field.dataType) for field in STATS.fields),
 )
+EMITTED_STATS = _schema(  # names and currencies join on reading
+    ("window_start", TimestampType()), ("window_end", TimestampType()), ("figi", StringType()),
+    ("std_incr_rate", DoubleType()), ("total_incr", DoubleType()), ("count", LongType()),
+)
 
 FORECAST = _schema(
     ("figi", StringType()), ("ds", DateType()), ("yhat", DoubleType()),

@@ -18,8 +18,7 @@ from pyspark.sql.window import Window
 
 from quotepanel import schemas
 from quotepanel.functions import calendar
-from quotepanel.functions.arrays import with_closes_stats
-from quotepanel.functions.columns import nan_to_null, utc_date
+from quotepanel.functions.columns import utc_date
 from quotepanel.operators import ingest, returns, windows
 from quotepanel.operators.universe import universe
 from quotepanel.plans import defaults as D
@@ -201,49 +200,50 @@ def read_price_falls(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- watermarked windows: emitted once, late rows dropped ---------------------------------
 
+def _behind(newest, delay: str) -> F.Column:
+    """The watermark ``delay`` behind the newest candle; before any candle, the epoch."""
+    return F.greatest(F.timestamp_seconds(F.lit(0)), newest - F.expr(f"INTERVAL {delay}"))
+
+
 def watermarked_window_stats(spark: SparkSession, stream_dir: str, instruments: DataFrame, kind: str,
                              out_dir: str, checkpoint_dir: str, delay: str = "1 day",
-                             max_bytes_per_trigger: int = BATCH_BYTES, state_partitions: int | None = None) -> None:
-    """Window statistics with an event-time watermark, in append mode.
-
-    A window's state is one delivery per day, the latest, however often the
-    feed repeats it.  The window is emitted once, when the watermark passes its
-    end, and dropped.  Candles arriving behind the watermark are discarded.
+                             max_bytes_per_trigger: int = BATCH_BYTES) -> None:
+    """Window statistics behind an event-time watermark, each window emitted once.
+
+    The watermark trails the newest candle by ``delay``.  A micro-batch emits
+    the windows whose end it passes, from the batch and the candles kept for
+    them, and keeps the latest deliveries that windows still open can hold: a
+    candle is kept once, however many windows hold it.  Candles of windows
+    already emitted are discarded.
     """
     spec = SPECS[kind]
-    uni = universe(instruments, kind)
-    rows = (candle_stream(spark, stream_dir, max_bytes_per_trigger)
-            .where(F.col("resolution") == "day")
-            .join(uni.select("figi"), "figi", "left_semi")
-            .withColumn("c", nan_to_null("c"))
-            .withWatermark("time", delay))
-    w = F.window("time", f"{spec['window_days']} days", spec["slide"], spec["offset"])
-    latest = F.max(F.struct("fetched_at", "load_id", "c"))["c"]
-    days = rows.groupBy(w.alias("w"), "figi", utc_date("time").alias("dt")).agg(latest.alias("c"))
-    series = days.groupBy("w", "figi").agg(F.array_sort(F.collect_list(F.struct("dt", "c"))).alias("days"))
-    closes = series.withColumn("closes", F.transform("days", lambda p: p["c"]))
-    stats = with_closes_stats(closes.where(F.size("closes") > 1), "closes")
-    out = stats.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "figi",
-                       "std_incr_rate", "total_incr", "count")
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", out_dir)
-              .trigger(availableNow=True))
-    # The state store's partition count is fixed when the query first starts
-    # (a restart reads it back from the checkpoint); size it to the cluster's
-    # cores rather than to the session's shuffle setting, for this query only.
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set(key, previous)
-    query.awaitTermination()
+    figis = universe(instruments, kind).select("figi")
+    tag = windows.sliding_ticks(spec["window_days"], spec["slide"], spec["offset"])
+    open_dir, stats_dir = f"{out_dir}/open", f"{out_dir}/stats"
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return ingest.latest_delivery(windows.by_instrument(rows), ["figi", "time"], ["dt", "c"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = windows.timed_closes(batch).join(figis, "figi", "left_semi")
+        kept = (tables.read_batch(spark, open_dir, schemas.TIMED_CLOSES, batch_id - 1) if batch_id
+                else spark.createDataFrame([], schemas.TIMED_CLOSES))
+        marks = kept.agg(F.max("time").alias("old")).crossJoin(rows.agg(F.max("time").alias("new")))
+        passed, reached = marks.select(*[F.unix_seconds(_behind(newest, delay)) for newest in (F.col("old"), F.greatest("old", "new"))]).first()
+        passed, reached = (F.timestamp_seconds(F.lit(second).cast("long")) for second in (passed, reached))
+        rows = rows.unionByName(kept)
+        closed = tag(latest(rows)).where((F.col("window_end") > passed) & (F.col("window_end") <= reached))
+        days = ingest.latest_delivery(closed, [*WINDOW, "figi", "dt"], ["c"]).withColumnRenamed("c", "closed")
+        stats = returns.series_stats(days, [*WINDOW, "figi"], carry=()).where(F.col("count") > 1)
+        tables.add_batch(stats, stats_dir, batch_id)
+        still_open = F.col("time") > reached - F.expr(f"INTERVAL {spec['window_days']} DAYS")
+        tables.add_batch(latest(rows.where(still_open)), open_dir, batch_id)
+
+    _run(candle_stream(spark, stream_dir, max_bytes_per_trigger), handle, checkpoint_dir)
 
 
 def read_watermarked(spark: SparkSession, out_dir: str, instruments: DataFrame, kind: str) -> DataFrame:
-    ddl = ("window_start TIMESTAMP, window_end TIMESTAMP, figi STRING, std_incr_rate DOUBLE, "
-           "total_incr DOUBLE, count BIGINT")
-    stored = spark.read.schema(ddl).parquet(out_dir)
+    """The windows that ``watermarked_window_stats`` has emitted."""
+    stored = tables.read_rows(spark, f"{out_dir}/stats", schemas.EMITTED_STATS)
     return stored.join(universe(instruments, kind), "figi").select(
         F.lit(kind).alias("kind"), "window_start", "window_end", *returns.STAT_COLUMNS)

@@ -156,6 +156,16 @@ def test_watermarked_windows_ignore_candles_behind_the_watermark(spark, listing,
     assert set(_rows(early)) <= set(_rows(scheduled))
 
 
+def test_watermarked_windows_keep_each_open_candle_once(spark, listing, parts):
+    out, progress = scratch_dir(spark, "test-watermark"), scratch_dir(spark, "test-progress")
+    _arrive(spark, parts[:2], lambda stream: streams.watermarked_window_stats(spark, stream, listing, "etf", out, progress))
+    ours = [r for rows in parts[:2] for r in rows if r[1] == "day" and r[0] in ("E1", "E2")]
+    open_from = max(r[2] for r in ours) - dt.timedelta(days=61)  # one day of delay, 60 of the window
+    kept = tables.read_batch(spark, f"{out}/open", schemas.TIMED_CLOSES, 1)
+    got = [(r[0], r[1]) for r in kept.select("figi", F.unix_seconds("time")).collect()]
+    assert sorted(got) == sorted({(r[0], int(r[2].timestamp())) for r in ours if r[2] > open_from}) != []
+
+
 def test_price_fall_alerts_follow_late_and_revised_candles(spark, parts):
     out, progress = scratch_dir(spark, "test-falls"), scratch_dir(spark, "test-progress")
     seen = []
