@@ -51,19 +51,31 @@ def windowed_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag,
     return latest_per_window_day(tag(latest_delivery(wanted, ["figi", "time"], ["dt", "c"])), keys)
 
 
-def known_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag, keys) -> DataFrame:
-    """``windowed_closes`` from only the deliveries that had arrived before each window's end.
+def _deliveries(instruments: DataFrame, candles: DataFrame, kind: str, tag) -> tuple[DataFrame, Column, Column]:
+    """All deliveries tagged with their windows, which of them a window knew at its end, and which are the last.
 
     A delivery of a candle stands from its arrival until the next one's, so
-    each window still gets one delivery per candle, however often it came.
+    each window knows one delivery per candle, however often it came.
     """
     figis = universe(instruments, kind).select("figi")
     rows = timed_closes(candles).join(figis, "figi", "left_semi")
     arrivals = Window.partitionBy("figi", "time").orderBy("fetched_at", "load_id", "c")
-    tagged = tag(by_instrument(rows).distinct().withColumn("_replaced", F.lead("fetched_at").over(arrivals)))
-    standing = (F.col("fetched_at") < F.col("window_end")) & (
-        F.col("_replaced").isNull() | (F.col("_replaced") >= F.col("window_end")))
-    return latest_per_window_day(tagged.where(standing), keys)
+    tagged = tag(by_instrument(rows).distinct().withColumn("_next", F.lead(F.struct("fetched_at")).over(arrivals)))
+    last = F.col("_next").isNull()
+    return tagged, (F.col("fetched_at") < F.col("window_end")) & (last | (F.col("_next.fetched_at") >= F.col("window_end"))), last
+
+
+def known_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag, keys) -> DataFrame:
+    """``windowed_closes`` from only the deliveries that had arrived before each window's end."""
+    tagged, known, _ = _deliveries(instruments, candles, kind, tag)
+    return latest_per_window_day(tagged.where(known), keys)
+
+
+def known_and_current_closes(instruments: DataFrame, candles: DataFrame, kind: str, tag, keys) -> DataFrame:
+    """``known_closes`` and ``windowed_closes`` from one shuffle; the key ``version`` is 'known' or 'now'."""
+    tagged, known, last = _deliveries(instruments, candles, kind, tag)
+    versions = F.array_compact(F.array(F.when(known, F.lit("known")), F.when(last, F.lit("now"))))
+    return latest_per_window_day(tagged.withColumn("version", F.explode(versions)), keys)
 
 
 def latest_per_window_day(tagged: DataFrame, keys, carry=()) -> DataFrame:

@@ -15,14 +15,13 @@ from quotepanel.sources import sinks, tables
 def boards_as_known_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every board from the deliveries that had arrived by its tick, beside the one that today's data gives."""
     instruments, candles = tables.instruments(spark, source_dir), tables.candles(spark, source_dir)
-    known = [sinks.kept(schedule.scheduled_stats(instruments, candles, kind, closes_of=windows.known_closes), f"{kind}-known-stats")
-             for kind in ("etf", "stock")]
-    place = ["job", "as_of", "caption", "figi"]
-    versions = {"known": schedule.boards_of_ticks(*known),
-                "now": schedule.materialized_tick_boards(spark, instruments, candles)}
-    then, now = (boards.select(*place, F.col("rank").alias(f"rank_{name}"), F.col("total_incr").alias(f"total_incr_{name}"))
-                 for name, boards in versions.items())
-    return then.join(now, place, "full").select(*place, "rank_known", "rank_now", "total_incr_known", "total_incr_now")
+    stats = [sinks.kept(schedule.scheduled_stats(instruments, candles, kind, closes_of=windows.known_and_current_closes,
+                                                 keys=["version", *schedule.WINDOW]), f"{kind}-version-stats")
+             for kind in schedule.JOBS]
+    boards = schedule.boards_of_ticks(*stats, keys=["version"])
+    return boards.groupBy("job", "as_of", "caption", "figi").agg(*[
+        F.max(F.when(F.col("version") == version, F.col(value))).alias(f"{value}_{version}")
+        for value in ("rank", "total_incr") for version in ("known", "now")])
 
 
 def with_growth(spans: DataFrame, closes: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from quotepanel.session import scratch_dir
 from quotepanel.streaming.tables import table_exists
 from quotepanel.sources import sinks, tables
 
-WINDOW_COLUMNS = ("window_start", "window_end", *returns.STAT_COLUMNS)
+WINDOW = ("window_start", "window_end")
 TICK_COLUMNS = tuple(schemas.TICK_REPORT.fieldNames())
 JOBS = {
     "etf": (D.ETF_JOB, calendar.ETF_TICK),
@@ -34,11 +34,13 @@ JOBS = {
 
 def scheduled_stats(instruments: DataFrame, candles: DataFrame, kind: str,
                     date_from: _dt.date = D.SPAN_FROM, date_to: _dt.date = D.SPAN_TO,
-                    only_ticks: DataFrame | None = None, closes_of=windows.windowed_closes) -> DataFrame:
+                    only_ticks: DataFrame | None = None, closes_of=windows.windowed_closes,
+                    keys=WINDOW) -> DataFrame:
     """period_stats of every tick of a job's calendar, keyed by its window.
 
     ``only_ticks`` (a column ``tick``) restricts the work to some ticks;
-    ``closes_of`` picks the deliveries that a window sees.
+    ``closes_of`` picks the deliveries that a window sees, and can give
+    several versions of a window by more ``keys``.
     """
     _, spec = JOBS[kind]
     tag = windows.sliding_ticks(spec["window_days"], spec["slide"], spec["offset"], date_from, date_to)
@@ -55,8 +57,8 @@ def scheduled_stats(instruments: DataFrame, candles: DataFrame, kind: str,
         candles = candles.where((F.col("time") >= F.lit(earliest)) & (F.col("time") < F.lit(span[-1])))
     else:
         candles = candles.where(F.lit(False))
-    closes = closes_of(instruments, candles, kind, tag, ["window_start", "window_end"])
-    return windows.windowed_stats(closes, ["window_start", "window_end"], instruments, kind).select(*WINDOW_COLUMNS)
+    closes = closes_of(instruments, candles, kind, tag, keys)
+    return windows.windowed_stats(closes, keys, instruments, kind).select(*keys, *returns.STAT_COLUMNS)
 
 
 def scheduled_etf_stats_job(spark: SparkSession, source_dir: str, date_from: _dt.date = D.SPAN_FROM,
@@ -73,12 +75,12 @@ def scheduled_stock_stats_job(spark: SparkSession, source_dir: str, date_from: _
                            "stock", date_from, date_to)
 
 
-def boards_of_ticks(etf_stats: DataFrame, stock_stats: DataFrame) -> DataFrame:
-    """Boards of every tick from the per-window statistics of both jobs."""
-    etf = build_boards(etf_stats.withColumnRenamed("window_end", "as_of"), etf_layout(), ["as_of"])
-    stock = build_boards(stock_stats.withColumnRenamed("window_end", "as_of"), stock_layout(), ["as_of"])
+def boards_of_ticks(etf_stats: DataFrame, stock_stats: DataFrame, keys=()) -> DataFrame:
+    """Boards of every tick from the per-window statistics of both jobs, apart for each value of further ``keys``."""
+    etf = build_boards(etf_stats.withColumnRenamed("window_end", "as_of"), etf_layout(), [*keys, "as_of"])
+    stock = build_boards(stock_stats.withColumnRenamed("window_end", "as_of"), stock_layout(), [*keys, "as_of"])
     return (etf.withColumn("job", F.lit(D.ETF_JOB)).unionByName(stock.withColumn("job", F.lit(D.STOCK_JOB)))
-            .select(*TICK_COLUMNS))
+            .select(*keys, *TICK_COLUMNS))
 
 
 def tick_boards(instruments: DataFrame, candles: DataFrame, date_from: _dt.date = D.SPAN_FROM,

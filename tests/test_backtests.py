@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotepanel.operators import forecast, windows
 from quotepanel.plans import backtest, forecasting, schedule
+from quotepanel.sources import tables
 from tests.builders import at, candle, candles, consecutive, instruments
 
 SPAN = (dt.date(2024, 1, 2), dt.date(2024, 1, 20))
@@ -32,6 +33,25 @@ def test_a_tick_knows_only_what_had_arrived(spark):
     assert after["01-07", "A"] == (round(13 / 22, 9), 3)              # the revision had arrived, the late one had not
 
 
+def test_both_versions_of_a_window_come_from_one_shuffle(spark, sample_dir):
+    def both_versions(listing, deliveries):
+        return schedule.scheduled_stats(listing, deliveries, "stock", *SPAN, closes_of=windows.known_and_current_closes,
+                                        keys=["version", *schedule.WINDOW])
+    stored = both_versions(tables.instruments(spark, sample_dir), tables.candles(spark, sample_dir))
+    assert stored._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+    listing = instruments(spark, [("A", "Share", "usd", "stock"), ("B", "Other", "usd", "stock")])
+    rows = [*consecutive("A", [10, 11, 12, 13]), *consecutive("B", [5, 4, 3]),
+            candle("A", dt.date(2024, 1, 2), 22, load_id=2, fetched=at(dt.date(2024, 1, 5), 3)),
+            candle("A", dt.date(2024, 1, 3), 6, load_id=3, fetched=at(dt.date(2024, 1, 30)))]
+    deliveries = candles(spark, rows + rows[-1:])
+    both = both_versions(listing, deliveries)
+    for version, alone in (("known", windows.known_closes), ("now", windows.windowed_closes)):
+        expected = schedule.scheduled_stats(listing, deliveries, "stock", *SPAN, closes_of=alone).collect()
+        found = both.where(F.col("version") == version).drop("version").collect()
+        assert sorted(map(tuple, found), key=repr) == sorted(map(tuple, expected), key=repr) != []
+
+
 def test_known_and_current_boards_cover_the_same_ticks(spark, sample_dir):
     both = backtest.boards_as_known_job(spark, sample_dir).checkpoint(eager=True)
     now = schedule.tick_boards_job(spark, sample_dir)
