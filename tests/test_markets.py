@@ -226,6 +226,11 @@ def test_similar_stretches_equal_a_full_search(spark, block):
     assert rows == [pytest.approx(x) for x in sorted(expected)]
 
 
+def test_long_series_are_sent_to_few_blocks():
+    assert [comparisons._stretch_blocks(n) for n in (0, 300, 8000, 100_000)] == [(1, 1), (1, 19), (1, 64), (13, 98)]
+    assert comparisons._stretch_blocks(16, 5) == (4, 4)
+
+
 # ---- regimes ----
 
 def test_segments_are_the_cheapest_of_all_divisions():
