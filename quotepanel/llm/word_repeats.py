@@ -90,7 +90,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, text: str = "text", id
 
     spans = repeated_words(docs, window, text, id, group_rows)
     marked = docs.select("*", *repeats.row_key(id, text)).join(spans.withColumnRenamed("spans", "_spans"), ["_a", "_b"], "left").drop("_a", "_b")
-    return python_columns(marked, (text, "_spans"), f"n_words long, n_removed long, {'kept_sha256' if digest else text} string", cut)
+    return python_columns(marked, (text, "_spans"), f"n_words long, n_removed long, {'kept_sha256' if digest else text} string", cut,
+                          part_bytes=repeats.PART_BYTES)
 
 
 def repeated_passage_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from quotepanel.llm.shared import BLOCK, joined_spans, running
+from quotepanel.llm.shared import BLOCK, joined_spans, python_columns, running
 
 
 def test_running_values_over_several_blocks(spark):
@@ -31,3 +31,17 @@ def test_spans_are_joined_where_they_meet(spark):
             else:
                 expected.append([start, end])
         assert [list(x) for x in row.joined] == expected
+
+
+def test_long_texts_reach_a_worker_in_parts(spark):
+    texts = ["", "a" * 30_000, None, *("b" * n for n in range(700, 1_000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string").coalesce(1)
+
+    def together(found):
+        size = sum(len(t or "") for t in found)
+        return [[len(t or "") for t in found], [size] * len(found), [len(found)] * len(found)]
+
+    rows = python_columns(docs, "text", "length int, size int, n int", together, part_bytes=10_000).collect()
+    assert [(row.i, row.length) for row in rows] == [(i, len(t or "")) for i, t in enumerate(texts)]
+    assert all(row.size <= 10_000 or row.n == 1 for row in rows)
+    assert max(row.n for row in rows) > 1
